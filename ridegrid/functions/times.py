@@ -135,3 +135,8 @@ def epoch_window(ts, seconds: int) -> Column:
     Rows with a null time are dropped by ``F.window``.
     """
     return F.window(_col(ts), f"{int(seconds)} seconds")
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A wall-clock literal as ``timestamp_ntz``, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegrid.session import checkpoint_ready
+
 # Bits of monotonically_increasing_id() that hold the row's position in its partition.
 _ROW_BITS = 33
 
@@ -62,6 +64,7 @@ def global_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq", p
     partition. ``order`` must be a total order (end it with a unique key).
     """
     spark = df.sparkSession
+    checkpoint_ready(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order)

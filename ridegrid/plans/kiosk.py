@@ -42,9 +42,25 @@ def kiosk_replay_week(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     df = tables.kiosk_trips(spark, folder).withColumn(
         "timestamp", times.shift_years(times.utc_wallclock("start_time"), REPLAY_SHIFT_YEARS)
     )
-    df = df.where((F.col("timestamp") > F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    df = df.where((F.col("timestamp") > times.ntz_literal(lo)) & (F.col("timestamp") < times.ntz_literal(hi)))
     df = df.select("trip_id", "subscriber_type", "bikeid", "timestamp", "start_station_id", "start_station_name")
     numbered = rel.global_sequence(df, ["timestamp", "trip_id"], "seq")
     return numbered.select(
         "seq", "trip_id", "subscriber_type", "bikeid", "timestamp", "start_station_id", "start_station_name"
     )
+
+
+# --- reference SQL (DuckDB, over a view named kiosk_trips) ------------------------
+
+KIOSK_DAILY_TRIPS_SQL = """
+SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, count(*) AS trips,
+       CAST(coalesce(sum(duration_minutes), 0) AS BIGINT) AS minutes
+FROM kiosk_trips GROUP BY 1
+"""
+
+KIOSK_TOP_STATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, start_station_name) AS INTEGER) AS rank,
+       start_station_name AS station, count(*) AS trips
+FROM kiosk_trips WHERE start_station_name IS NOT NULL GROUP BY start_station_name
+QUALIFY rank <= 10
+"""

@@ -102,7 +102,7 @@ def replay_week(
     df = df.withColumn("start_ts", times.parse_wallclock("starttime")).withColumn(
         "shifted_start", times.shift_years("start_ts", years)
     )
-    cond = (F.col("shifted_start") > F.lit(lo)) & (F.col("shifted_start") < F.lit(hi))
+    cond = (F.col("shifted_start") > times.ntz_literal(lo)) & (F.col("shifted_start") < times.ntz_literal(hi))
     if complete:
         cond = cond & F.col("tripduration").isNotNull()
     return rel.one_per_key(df.where(cond), "trip_id")
@@ -568,3 +568,127 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("name") != F.col("canonical")).select(
         F.col("name").alias("variant"), "canonical", "uses"
     )
+
+
+# --- reference SQL -------------------------------------------------------------
+# DuckDB statements of what some of the jobs above return, over views named after
+# the tables. Used as independent checks of the Spark plans.
+
+_WALLCLOCK_SQL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?'"
+_UNIQUE_TRIPS_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(starttime, {_WALLCLOCK_SQL})
+                 THEN try_cast(starttime AS TIMESTAMP) END AS start_ts
+  FROM t
+),
+week AS (
+  SELECT *, start_ts + INTERVAL 6 YEAR AS shifted_start FROM p
+  WHERE tripduration IS NOT NULL
+    AND start_ts + INTERVAL 6 YEAR > TIMESTAMP '{DEFAULT_AS_OF.isoformat()} 00:00:00' - INTERVAL 7 DAY
+    AND start_ts + INTERVAL 6 YEAR < TIMESTAMP '{DEFAULT_AS_OF.isoformat()} 00:00:00'
+)
+"""
+
+DAILY_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT strftime(start_ts, '%Y-%m-%d') AS day, count(*) AS trips FROM week GROUP BY 1
+"""
+
+BUSIEST_PEAK_STATIONS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, start_station_name) AS INTEGER) AS rank,
+       start_station_name AS station, count(*) AS trips
+FROM week
+WHERE hour(start_ts) IN (7, 8, 17, 18) AND start_station_name IS NOT NULL
+GROUP BY start_station_name
+QUALIFY rank <= 10
+"""
+
+POPULAR_STATION_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT best.station, best.trips
+FROM (SELECT 1 AS one) AS o
+LEFT JOIN (
+  SELECT start_station_name AS station, count(*) AS trips FROM week
+  WHERE start_station_name IS NOT NULL GROUP BY 1 ORDER BY trips DESC, station LIMIT 1
+) AS best ON true
+"""
+
+REPLAY_WEEK_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, start_ts AS starttime, shifted_start FROM week
+"""
+
+TRIPS_IN_TIME_ORDER_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT row_number() OVER (ORDER BY shifted_start, trip_id) AS seq, trip_id, shifted_start FROM week
+"""
+
+SAMPLE_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY start_ts + INTERVAL 1 YEAR, trip_id) AS INTEGER) AS position,
+       trip_id, start_ts + INTERVAL 1 YEAR AS shifted_start, tripduration, starttime,
+       start_station_name, end_station_name
+FROM p WHERE start_ts IS NOT NULL
+QUALIFY position <= 100
+"""
+
+TRIPS_PER_STATION_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT start_station_name AS station, count(*) AS trips FROM t GROUP BY 1
+"""
+
+TOP_STATIONS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, start_station_name) AS INTEGER) AS rank,
+       start_station_name AS station, count(*) AS trips
+FROM t WHERE start_station_name IS NOT NULL GROUP BY start_station_name
+QUALIFY rank <= 10
+"""
+
+HOURLY_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT strftime(start_ts, '%Y-%m-%dT%H') AS hour_label, count(*) AS trips
+FROM p WHERE start_ts IS NOT NULL GROUP BY 1
+"""
+
+AVG_DURATION_PER_MONTH_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT strftime(start_ts, '%Y-%m') AS month, count(*) AS trips, avg(tripduration) AS average_duration
+FROM p WHERE start_ts IS NOT NULL AND tripduration IS NOT NULL GROUP BY 1
+"""
+
+USERTYPE_DAILY_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT CAST(start_ts AS DATE) AS day, usertype, count(*) AS trips
+FROM p WHERE start_ts IS NOT NULL AND tripduration IS NOT NULL GROUP BY 1, 2
+"""
+
+ROUND_TRIP_SHARE_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT CAST(start_ts AS DATE) AS day, count(*) AS trips,
+       count(*) FILTER (WHERE start_station_id = end_station_id) AS round_trips,
+       CAST(count(*) FILTER (WHERE start_station_id = end_station_id) AS DOUBLE) / count(*) AS share
+FROM p WHERE start_ts IS NOT NULL GROUP BY 1
+"""
+
+PEAK_SHARE_PER_STATION_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT start_station_name AS station, count(*) AS trips,
+       count(*) FILTER (WHERE hour(start_ts) IN (7, 8, 17, 18)) AS peak_trips,
+       CAST(count(*) FILTER (WHERE hour(start_ts) IN (7, 8, 17, 18)) AS DOUBLE) / count(*) AS peak_share
+FROM p WHERE start_ts IS NOT NULL GROUP BY 1
+"""
+
+BIKE_DAILY_USAGE_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT CAST(start_ts AS DATE) AS day, count(*) AS trips, count(DISTINCT bikeid) AS bikes,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT bikeid) AS trips_per_bike
+FROM p WHERE start_ts IS NOT NULL GROUP BY 1
+"""
+
+COMPLETE_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, tripduration FROM t WHERE tripduration IS NOT NULL
+"""
+
+PROJECT_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, tripduration, starttime, stoptime, start_station_latitude, start_station_longitude,
+       end_station_latitude, end_station_longitude
+FROM t
+"""
+
+PEAK_HOUR_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, start_ts AS starttime FROM p WHERE hour(start_ts) IN (7, 8, 17, 18)
+"""
+
+SHIFT_TRIP_TIMES_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, start_ts + INTERVAL 1 YEAR AS plus_1y, start_ts + INTERVAL 6 YEAR AS plus_6y
+FROM p WHERE start_ts IS NOT NULL
+"""

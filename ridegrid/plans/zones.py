@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,3 +108,110 @@ def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     pairs = spatial.locate(pairs, "start_station_longitude", "start_station_latitude", z, out="start_zone", index=index)
     pairs = spatial.locate(pairs, "end_station_longitude", "end_station_latitude", z, out="end_zone", index=index)
     return pairs.groupBy("start_zone", "end_zone").agg(F.sum("trips").cast("bigint").alias("trips"))
+
+
+# --- overlaps --------------------------------------------------------------------
+
+# Grid cell (degrees) for pairing zones whose bounding boxes meet.
+PAIR_CELL_DEGREES = 0.01
+# Overlaps smaller than this (square degrees) are rounding noise of touching zones.
+MIN_OVERLAP_AREA = 1e-12
+
+
+def _x_at(edges: np.ndarray, y: float) -> np.ndarray:
+    x1, y1, x2, y2 = edges[:, 0], edges[:, 1], edges[:, 2], edges[:, 3]
+    return x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+
+
+def _covered(xs_a: np.ndarray, xs_b: np.ndarray) -> float:
+    """Length of the overlap of two even-odd interval sets given as sorted crossings."""
+    a_lo, a_hi = xs_a[0::2], xs_a[1::2]
+    b_lo, b_hi = xs_b[0::2], xs_b[1::2]
+    return float(np.clip(np.minimum.outer(a_hi, b_hi) - np.maximum.outer(a_lo, b_lo), 0, None).sum())
+
+
+def intersection_area(edges_a: np.ndarray, edges_b: np.ndarray) -> float:
+    """Exact-by-construction area of the intersection of two even-odd regions.
+
+    The plane is cut into horizontal slabs at every vertex height and at every
+    height where an edge of one region crosses an edge of the other. Inside a
+    slab no edge order changes, so the covered width is linear in y and the
+    trapezoid rule integrates it exactly.
+    """
+    ea = edges_a[edges_a[:, 1] != edges_a[:, 3]]
+    eb = edges_b[edges_b[:, 1] != edges_b[:, 3]]
+    if len(ea) == 0 or len(eb) == 0:
+        return 0.0
+    lo = max(min(ea[:, 1].min(), ea[:, 3].min()), min(eb[:, 1].min(), eb[:, 3].min()))
+    hi = min(max(ea[:, 1].max(), ea[:, 3].max()), max(eb[:, 1].max(), eb[:, 3].max()))
+    ys = np.unique(np.concatenate([ea[:, [1, 3]].ravel(), eb[:, [1, 3]].ravel()]))
+    ys = ys[(ys >= lo) & (ys <= hi)]
+    a_lo, a_hi = np.minimum(ea[:, 1], ea[:, 3]), np.maximum(ea[:, 1], ea[:, 3])
+    b_lo, b_hi = np.minimum(eb[:, 1], eb[:, 3]), np.maximum(eb[:, 1], eb[:, 3])
+    total = 0.0
+    for y0, y1 in zip(ys[:-1], ys[1:]):
+        act_a = ea[(a_lo <= y0) & (a_hi >= y1)]
+        act_b = eb[(b_lo <= y0) & (b_hi >= y1)]
+        if len(act_a) < 2 or len(act_b) < 2:
+            continue
+        d0 = _x_at(act_a, y0)[:, None] - _x_at(act_b, y0)[None, :]
+        d1 = _x_at(act_a, y1)[:, None] - _x_at(act_b, y1)[None, :]
+        swap = (d0 * d1) < 0
+        cuts = y0 + (y1 - y0) * d0[swap] / (d0[swap] - d1[swap])
+        heights = np.unique(np.concatenate([[y0, y1], cuts]))
+        for s0, s1 in zip(heights[:-1], heights[1:]):
+            mid = (s0 + s1) / 2
+            oa = np.argsort(_x_at(act_a, mid))
+            ob = np.argsort(_x_at(act_b, mid))
+            w0 = _covered(_x_at(act_a, s0)[oa], _x_at(act_b, s0)[ob])
+            w1 = _covered(_x_at(act_a, s1)[oa], _x_at(act_b, s1)[ob])
+            total += (s1 - s0) * (w0 + w1) / 2
+    return total
+
+
+def _pair_overlap(pdf: pd.DataFrame) -> pd.DataFrame:
+    ord_a, ord_b = int(pdf["ord_a"].iloc[0]), int(pdf["ord_b"].iloc[0])
+    cols = ["x1", "y1", "x2", "y2"]
+    a = pdf.loc[pdf["ord"] == ord_a, cols].to_numpy(dtype="float64")
+    b = pdf.loc[pdf["ord"] == ord_b, cols].to_numpy(dtype="float64")
+    return pd.DataFrame({"ord_a": [ord_a], "ord_b": [ord_b], "overlap_area": [intersection_area(a, b)]})
+
+
+def zone_overlap_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Area where two zones overlap, and the share of the later zone it covers.
+
+    Candidate pairs are zones whose bounding boxes share a grid cell (an
+    equi-join on the cell). Each pair's edges are grouped into one task, which
+    integrates the intersection exactly over horizontal slabs.
+    """
+    z = zones.zones_table(tables.zone_shapes(spark, folder))
+    edges = spatial.zone_edges(z)
+    boxes = edges.groupBy("ord").agg(
+        F.min(F.least("x1", "x2")).alias("x0"),
+        F.max(F.greatest("x1", "x2")).alias("x1"),
+        F.min(F.least("y1", "y2")).alias("y0"),
+        F.max(F.greatest("y1", "y2")).alias("y1"),
+    )
+    cell = F.lit(PAIR_CELL_DEGREES)
+    cells = boxes.select(
+        "ord",
+        F.explode(F.sequence(F.floor(F.col("x0") / cell), F.floor(F.col("x1") / cell))).alias("cx"),
+        F.col("y0"),
+        F.col("y1"),
+    ).select("ord", "cx", F.explode(F.sequence(F.floor(F.col("y0") / cell), F.floor(F.col("y1") / cell))).alias("cy"))
+    pairs = (
+        cells.alias("a")
+        .join(cells.alias("b"), ["cx", "cy"])
+        .where(F.col("a.ord") < F.col("b.ord"))
+        .select(F.col("a.ord").alias("ord_a"), F.col("b.ord").alias("ord_b"))
+        .distinct()
+    )
+    pair_edges = pairs.join(edges.withColumnRenamed("ord", "ord_a"), "ord_a").withColumn("ord", F.col("ord_a")).unionByName(
+        pairs.join(edges.withColumnRenamed("ord", "ord_b"), "ord_b").withColumn("ord", F.col("ord_b"))
+    )
+    overlaps = pair_edges.select("ord_a", "ord_b", "ord", "x1", "y1", "x2", "y2").groupBy("ord_a", "ord_b").applyInPandas(
+        _pair_overlap, "ord_a int, ord_b int, overlap_area double"
+    )
+    areas = z.select(F.col("ord").alias("ord_b"), planar_area(F.col("polygons")).alias("area_b"))
+    out = overlaps.where(F.col("overlap_area") > MIN_OVERLAP_AREA).join(areas, "ord_b")
+    return out.select("ord_a", "ord_b", "overlap_area", (F.col("overlap_area") / F.col("area_b")).alias("share_of_b"))

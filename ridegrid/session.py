@@ -29,3 +29,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return value.rstrip("/")
+
+
+def checkpoint_ready(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write below ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
