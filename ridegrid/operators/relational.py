@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridegrid.session import checkpoint_ready
 
@@ -13,13 +14,29 @@ from ridegrid.session import checkpoint_ready
 _ROW_BITS = 33
 
 
-def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keep one row per key. Used where copies of a key are identical rows.
+def _groupable(dt: T.DataType) -> bool:
+    if isinstance(dt, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dt, T.StructType):
+        return all(_groupable(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _groupable(dt.elementType)
+    return True
+
 
-    Planned as a hash aggregate with a map-side partial step, so only one copy
-    per key and map task crosses the shuffle. Select the needed columns first:
-    the shuffle then carries nothing else.
+def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Keep one row per key, where the rows sharing a key are identical copies.
+
+    Identical copies make this a ``distinct`` over the selected columns, which
+    plans as a hash aggregate with a map-side partial step (only one copy per
+    map task crosses the shuffle) and no sort. Keeping one row per key with
+    ``dropDuplicates`` would plan a sort-based aggregate for text columns. Select
+    the needed columns first: the shuffle then carries nothing else. Frames with
+    map or variant columns, which cannot be grouped, fall back to
+    ``dropDuplicates`` on the key.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 

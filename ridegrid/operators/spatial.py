@@ -107,8 +107,9 @@ def index_size(index: DataFrame) -> int:
 
 
 def prepare_index(zones: DataFrame, band_height: float = BAND_HEIGHT) -> tuple[DataFrame, bool]:
-    """Band table and whether it is small enough to broadcast."""
-    index = band_index(zones, band_height)
+    """Band table (cached: it is built once and probed by every lookup) and
+    whether it is small enough to broadcast."""
+    index = band_index(zones, band_height).cache()
     return index, index_size(index) <= BROADCAST_EDGE_LIMIT
 
 

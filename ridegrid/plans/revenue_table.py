@@ -17,7 +17,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.operators import relational as rel
 from ridegrid.operators import spatial
 from ridegrid.plans.taxi import zone_revenue
 from ridegrid.session import checkpoint_ready
@@ -51,7 +50,7 @@ def merge_revenue(spark: SparkSession, seen: DataFrame, run: DataFrame, zones: D
         .select(F.window("event_ts", "300 seconds").start.cast("timestamp_ntz").alias("window_start"))
         .distinct()
     )
-    valid_seen = messages.valid_messages(rel.one_per_key(seen, "message_id"))
+    valid_seen = messages.decode_unique(seen).where(F.col("outcome") == "valid")
     located = spatial.locate(valid_seen, "longitude", "latitude", zones)
     totals = zone_revenue(located).join(F.broadcast(touched), "window_start", "left_semi")
     totals = totals.withColumn("day", F.to_date("window_start")).select(*COLUMNS, "day")

@@ -26,13 +26,23 @@ def zone_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log with one row per ``message_id``."""
-    return rel.one_per_key(tables.taxi_messages(spark, folder), "message_id")
+    """The message log with one row per ``message_id``.
+
+    Copies are identical, so the attribute map is compared as its sorted
+    entries and the copies collapse in a hash aggregate.
+    """
+    raw = tables.taxi_messages(spark, folder)
+    entries = raw.select(
+        "message_id", "publish_time", F.array_sort(F.map_entries("attributes")).alias("_attrs"), "data"
+    )
+    return entries.distinct().select(
+        "message_id", "publish_time", F.map_from_entries("_attrs").alias("attributes"), "data"
+    )
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """One decoded row per ``message_id`` (all outcomes)."""
-    return messages.decode(unique_messages(spark, folder))
+    """One decoded row per ``message_id`` (all outcomes), typed columns only."""
+    return messages.decode_unique(tables.taxi_messages(spark, folder))
 
 
 def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +77,8 @@ def decode_taxi_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def taxi_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid messages, once each: ``message_id``, raw ``data``, ``reason``."""
-    df = decoded_messages(spark, folder).where(F.col("outcome") != "valid")
-    return df.select("message_id", "data", messages.reject_reason(F.col("outcome")).alias("reason"))
+    df = messages.decode(tables.taxi_messages(spark, folder)).where(F.col("outcome") != "valid")
+    return df.select("message_id", "data", messages.reject_reason(F.col("outcome")).alias("reason")).distinct()
 
 
 def message_reject_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +91,9 @@ def message_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_event_times(spark: SparkSession, folder: str) -> DataFrame:
-    df = unique_messages(spark, folder).withColumn(
-        "event_ts", times.parse_event_instant(F.col("attributes")["ts"])
-    )
+    df = tables.taxi_messages(spark, folder).select(
+        "message_id", "publish_time", times.parse_event_instant(F.col("attributes")["ts"]).alias("event_ts")
+    ).distinct()
     return df.select(
         "message_id",
         times.utc_wallclock("event_ts").alias("event_time"),
@@ -101,7 +111,7 @@ def dedupe_taxi_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Zone of every message whose body is a JSON object (ts need not be valid)."""
-    df = decoded_messages(spark, folder).where(F.col("body").isNotNull())
+    df = decoded_messages(spark, folder).where(F.col("is_object"))
     located = spatial.locate(df, "longitude", "latitude", zone_table(spark, folder))
     return located.select("message_id", "latitude", "longitude", "borough")
 
@@ -169,7 +179,9 @@ def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
 def message_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Publishing delay per 5-minute event-time window: exact nearest-rank p50/p95,
     maximum and the count beyond the lateness allowance."""
-    df = unique_messages(spark, folder).withColumn("event_ts", times.parse_event_instant(F.col("attributes")["ts"]))
+    df = tables.taxi_messages(spark, folder).select(
+        "message_id", "publish_time", times.parse_event_instant(F.col("attributes")["ts"]).alias("event_ts")
+    ).distinct()
     df = revenue_windows(df.where(F.col("event_ts").isNotNull())).withColumn(
         "lag", times.seconds_between("publish_time", "event_ts")
     )

@@ -13,6 +13,10 @@ from ridegrid.plans import trips as trip_plans
 from ridegrid.sources import tables, zones
 
 
+# Largest located-position table joined to trips by broadcast.
+POSITION_BROADCAST_LIMIT = 5_000_000
+
+
 def load_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered polygon table ``ord, name, polygons``; fails on a non-polygon geometry."""
     return zones.load_zones(spark, folder)
@@ -85,8 +89,9 @@ def station_zones(spark: SparkSession, folder: str) -> DataFrame:
 def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Complete trips counted from start zone to end zone.
 
-    Trips are first reduced to distinct (start, end) position pairs with their
-    trip counts, so each distinct position pair is located once, not each trip.
+    Stations are few and trips many, so each distinct station position is
+    located once and the trips join to the located positions on their start
+    and end coordinates.
     """
     df = rel.one_per_key(
         trip_plans.trips(
@@ -103,11 +108,25 @@ def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     pairs = df.groupBy(
         "start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"
     ).agg(F.count(F.lit(1)).alias("trips"))
+    positions = (
+        pairs.select(F.col("start_station_latitude").alias("lat"), F.col("start_station_longitude").alias("lon"))
+        .union(pairs.select(F.col("end_station_latitude").alias("lat"), F.col("end_station_longitude").alias("lon")))
+        .distinct()
+    )
     z = zones.zones_table(tables.zone_shapes(spark, folder))
-    index = spatial.prepare_index(z)
-    pairs = spatial.locate(pairs, "start_station_longitude", "start_station_latitude", z, out="start_zone", index=index)
-    pairs = spatial.locate(pairs, "end_station_longitude", "end_station_latitude", z, out="end_zone", index=index)
-    return pairs.groupBy("start_zone", "end_zone").agg(F.sum("trips").cast("bigint").alias("trips"))
+    located = spatial.locate(positions, "lon", "lat", z, out="zone").cache()
+    # One row per distinct station position: broadcast only below a checked size.
+    small = located.count() <= POSITION_BROADCAST_LIMIT
+    side = F.broadcast(located) if small else located
+
+    def with_zone(df: DataFrame, lat: str, lon: str, out: str) -> DataFrame:
+        zone = side.select(F.col("lat").alias(lat), F.col("lon").alias(lon), F.col("zone").alias(out))
+        cond = [df[lat].eqNullSafe(zone[lat]), df[lon].eqNullSafe(zone[lon])]
+        return df.join(zone, cond, "left").drop(zone[lat]).drop(zone[lon])
+
+    flows = with_zone(pairs, "start_station_latitude", "start_station_longitude", "start_zone")
+    flows = with_zone(flows, "end_station_latitude", "end_station_longitude", "end_zone")
+    return flows.groupBy("start_zone", "end_zone").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
 # --- overlaps --------------------------------------------------------------------

@@ -54,3 +54,17 @@ def reject_reason(outcome: F.Column) -> F.Column:
 def valid_messages(raw: DataFrame) -> DataFrame:
     """Decoded valid messages (duplicates not removed)."""
     return decode(raw).where(F.col("outcome") == "valid")
+
+
+DECODED_COLUMNS = ["message_id", "publish_time", "event_ts", *[name for name, _ in METER_FIELDS], "outcome"]
+
+
+def decode_unique(raw: DataFrame) -> DataFrame:
+    """One decoded row per ``message_id`` (all outcomes), typed columns only.
+
+    Decoding is a function of the message, so redelivered copies decode
+    identically; they are collapsed after decoding, when rows are narrow and
+    hashable, by a hash aggregate rather than a sort.
+    """
+    dec = decode(raw)
+    return dec.select(*DECODED_COLUMNS, F.col("body").isNotNull().alias("is_object")).distinct()
