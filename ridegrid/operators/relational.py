@@ -106,3 +106,17 @@ def global_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq", p
 def most_frequent(value: Column) -> Column:
     """Most frequent non-null value of a group; ties go to the smallest value."""
     return F.mode(value, deterministic=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON decoding) at least one partition per core.
+
+    A scan yields one partition per file split; a few large row groups can leave
+    most cores idle. Below the cluster's default parallelism the rows are
+    spread round-robin; at scale the scan already has more splits and this is
+    a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

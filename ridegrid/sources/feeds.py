@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import json as J
 from ridegrid.functions import times
+from ridegrid.operators.relational import spread
 from ridegrid.sources.schemas import FEED_TRIP_FIELDS
 
 LINE_OUTCOMES = ("valid", "blank", "not_json", "bad_starttime", "bad_tripduration")
@@ -44,7 +45,7 @@ def object_outcome(obj: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` and the typed trip fields to feed lines (batch or stream)."""
     obj = J.parse_object(F.col("line"))
-    df = lines.withColumn("_obj", obj)
+    df = (lines if lines.isStreaming else spread(lines)).withColumn("_obj", obj)
     outcome = F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank")).otherwise(
         object_outcome(F.col("_obj"))
     )
@@ -68,7 +69,7 @@ def export_elements(exports: DataFrame) -> DataFrame:
     """
     arr = J.parse_array(F.col("content"))
     elems = F.try_variant_get(arr, "$", "array<variant>")
-    df = exports.select("export_id", "file_name", elems.alias("_elems")).where(F.col("_elems").isNotNull())
+    df = spread(exports).select("export_id", "file_name", elems.alias("_elems")).where(F.col("_elems").isNotNull())
     df = df.select("export_id", "file_name", F.posexplode("_elems").alias("_pos", "elem"))
     return df.select(
         "export_id",

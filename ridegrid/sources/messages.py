@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import json as J
 from ridegrid.functions import times
+from ridegrid.operators.relational import spread
 from ridegrid.sources.schemas import METER_FIELDS
 
 OUTCOMES = ("bad_ts", "bad_json", "no_meter_increment", "valid")
@@ -66,5 +67,5 @@ def decode_unique(raw: DataFrame) -> DataFrame:
     identically; they are collapsed after decoding, when rows are narrow and
     hashable, by a hash aggregate rather than a sort.
     """
-    dec = decode(raw)
+    dec = decode(spread(raw))
     return dec.select(*DECODED_COLUMNS, F.col("body").isNotNull().alias("is_object")).distinct()
