@@ -1,28 +1,98 @@
 """Exact nearest-rank percentiles per group without gathering a group in one task.
 
-For each group and quantile q, the answer is the value at rank ceil(q * n) in
-ascending order. A quantile sketch (``percentile_approx``, rank error at most
-n / accuracy) gives a value bracket around that rank; one more pass counts the
-values below the bracket and gathers only the values inside it (about
-6 n / accuracy per group and quantile), and the exact value is read from the
-sorted bracket. Memory per group is bounded by the sketch and the bracket, not
-by the group's size.
+For a group of n values and quantile q, the answer is the value at rank
+r = ceil(q * n) in ascending order. Each group's answer is narrowed to a value
+bracket ``[lo, hi]`` together with ``below``, the number of the group's values
+under ``lo``:
+
+1. A quantile sketch (``percentile_approx``, rank error at most n / accuracy)
+   gives a first bracket around rank r.
+2. While a bracket holds more than ``gather_limit`` values (a hot group) and
+   ``lo < hi``, the values inside it are counted in ``HISTOGRAM_BUCKETS``
+   equal-width buckets; the bucket holding rank r becomes the new bracket.
+   Bucketing is monotone in the value, so each bucket is a contiguous run of
+   the sorted values and its minimum and maximum bound it exactly.
+3. The values inside each bracket (at most ``gather_limit``) are gathered,
+   sorted, and the answer is the (r - below)-th of them.
+
+Every pass is an aggregation with a map-side partial step; per-group memory is
+bounded by the sketch, the histogram and ``gather_limit``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
+GATHER_LIMIT = 100_000
+HISTOGRAM_BUCKETS = 1_000
+MAX_REFINEMENTS = 8
 # Broadcast the per-group bracket table only up to this many groups.
 BROADCAST_GROUP_LIMIT = 1_000_000
 
 
-def nearest_rank(df: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float], names: Sequence[str],
-                 accuracy: int = ACCURACY) -> DataFrame:
+def _side(brackets: DataFrame, groups: int) -> DataFrame:
+    return F.broadcast(brackets) if groups <= BROADCAST_GROUP_LIMIT else brackets
+
+
+def _counts(data: DataFrame, br: DataFrame, group: list[str], groups: int) -> DataFrame:
+    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
+    joined = data.join(_side(br, groups), group)
+    stats = joined.groupBy(*group).agg(
+        F.count(F.when(v < lo, 1)).alias("below"), F.count(F.when((v >= lo) & (v <= hi), 1)).alias("inside")
+    )
+    return br.join(stats, group)
+
+
+def _refine(data: DataFrame, wide: DataFrame, group: list[str], groups: int) -> DataFrame:
+    """New brackets for ``wide`` groups: the histogram bucket that holds rank r."""
+    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
+    inside = data.join(_side(wide.select(*group, "lo", "hi"), groups), group).where((v >= lo) & (v <= hi))
+    bucket = F.least(F.floor((v - lo) / (hi - lo) * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))
+    hist = inside.groupBy(*group, bucket.alias("b")).agg(
+        F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
+    )
+    order = Window.partitionBy(*group).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.join(wide.select(*group, "r", "below"), group).withColumn("cum", F.sum("c").over(order))
+    hit = hist.where(F.col("below") + F.col("cum") >= F.col("r"))
+    first = hit.groupBy(*group).agg(F.min_by(F.struct("bmin", "bmax"), "b").alias("nb"))
+    return wide.select(*group, "n", "r").join(first, group).select(
+        *group, "n", "r", F.col("nb.bmin").alias("lo"), F.col("nb.bmax").alias("hi")
+    )
+
+
+def _one_quantile(data: DataFrame, first: DataFrame, group: list[str], groups: int, gather_limit: int) -> DataFrame:
+    br = first
+    for _ in range(MAX_REFINEMENTS):
+        stats = _counts(data, br, group, groups).cache()
+        wide = stats.where((F.col("inside") > gather_limit) & (F.col("lo") < F.col("hi")))
+        if wide.isEmpty():
+            break
+        narrow = stats.join(wide.select(*group), group, "left_anti").select(*group, "n", "r", "lo", "hi")
+        br = narrow.unionByName(_refine(data, wide, group, groups))
+    stats = stats.select(*group, "n", "r", "lo", "hi", "below")
+    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
+    gathered = data.join(_side(stats, groups), group).where((v >= lo) & (v <= hi) & (lo < hi))
+    picked = gathered.groupBy(*group).agg(F.array_sort(F.collect_list("_v")).alias("_in"))
+    out = stats.join(picked, group, "left")
+    value = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
+        F.element_at("_in", (F.col("r") - F.col("below")).cast("int"))
+    )
+    return out.select(*group, "n", value.alias("_q"))
+
+
+def nearest_rank(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = ACCURACY,
+    gather_limit: int = GATHER_LIMIT,
+) -> DataFrame:
     """One row per group: ``group`` columns, ``n`` and one column per quantile.
 
     Null values are ignored.
@@ -35,33 +105,20 @@ def nearest_rank(df: DataFrame, group: Sequence[str], value: str, quantiles: Seq
     for q in quantiles:
         probes += [max(0.0, q - eps), min(1.0, q + eps)]
     data = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    brackets = data.groupBy(*group).agg(
+    sketch = data.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", probes, accuracy).alias("_b"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
-    )
-    for i, name in enumerate(names):
-        lo = F.when(F.lit(quantiles[i] - eps) <= 0, F.col("_min")).otherwise(F.col("_b")[2 * i])
-        hi = F.when(F.lit(quantiles[i] + eps) >= 1, F.col("_max")).otherwise(F.col("_b")[2 * i + 1])
-        brackets = brackets.withColumn(f"_lo{i}", lo).withColumn(f"_hi{i}", hi).withColumn(
-            # Decimal arithmetic: 0.95 * 20 must give rank 19, not 20.
-            f"_r{i}", F.ceil(F.lit(str(quantiles[i])).cast("decimal(12,9)") * F.col("n")).cast("bigint")
-        )
-    brackets = brackets.drop("_b", "_min", "_max")
-    groups = brackets.count()
-    side = F.broadcast(brackets) if groups <= BROADCAST_GROUP_LIMIT else brackets
-    joined = data.join(side, group, "inner")
-    aggs = [F.first("n").alias("n")]
-    for i in range(len(names)):
-        v, lo, hi = F.col("_v"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs += [
-            F.first(f"_r{i}").alias(f"_r{i}"),
-            F.count(F.when(v < lo, 1)).alias(f"_below{i}"),
-            F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_in{i}"),
-        ]
-    picked = joined.groupBy(*group).agg(*aggs)
-    out = [*group, "n"]
-    for i, name in enumerate(names):
-        out.append(F.element_at(F.col(f"_in{i}"), (F.col(f"_r{i}") - F.col(f"_below{i}")).cast("int")).alias(name))
-    return picked.select(*out)
+    ).cache()
+    groups = sketch.count()
+    result = sketch.select(*group, "n")
+    for i, (q, name) in enumerate(zip(quantiles, names)):
+        lo = F.col("_min") if q - eps <= 0 else F.col("_b")[2 * i]
+        hi = F.col("_max") if q + eps >= 1 else F.col("_b")[2 * i + 1]
+        # Decimal arithmetic: 0.95 * 20 must give rank 19, not 20.
+        r = F.ceil(F.lit(str(q)).cast("decimal(12,9)") * F.col("n")).cast("bigint")
+        first = sketch.select(*group, "n", r.alias("r"), lo.alias("lo"), hi.alias("hi"))
+        picked = _one_quantile(data, first, group, groups, gather_limit)
+        result = result.join(picked.select(*group, F.col("_q").alias(name)), group)
+    return result

@@ -44,6 +44,10 @@ def line_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def trip_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return line_rejects(tables.trip_lines(spark, folder))
+
+
 def ingest_trip_lines(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Typed trips from the line feed; ``strict`` fails on the first invalid line."""
     lines = tables.trip_lines(spark, folder)

@@ -56,6 +56,21 @@ def test_nearest_rank_is_exact(spark):
         assert got[g]["n"] == len(vals)
 
 
+def test_nearest_rank_refines_hot_groups(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0, float(v)) for v in np.round(rng.normal(0, 1, 20_000), 4)]
+    rows += [(1, 7.0)] * 5_000 + [(1, 8.0)] * 10  # heavy ties: the bracket collapses to one value
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r for r in quantiles.nearest_rank(df, ["g"], "v", [0.5, 0.95], ["p50", "p95"],
+                                                     accuracy=50, gather_limit=40).collect()}
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    for g, vals in by_group.items():
+        assert got[g]["p50"] == _nearest_rank(vals, 0.5)
+        assert got[g]["p95"] == _nearest_rank(vals, 0.95)
+
+
 def test_global_sequence_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.col("id"))
     out = relational.global_sequence(df, ["k", "id"], "seq", partitions=5).orderBy("seq").collect()
