@@ -50,7 +50,7 @@ def kiosk_replay_week(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     )
 
 
-# --- reference SQL (DuckDB, over a view named kiosk_trips) ------------------------
+# --- expected results in SQL (DuckDB, over a view named kiosk_trips) --------------
 
 KIOSK_DAILY_TRIPS_SQL = """
 SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, count(*) AS trips,

@@ -520,7 +520,7 @@ def approx_top_stations(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("rank", F.col("start_station_name").alias("station"), F.col("count").alias("trips"))
 
 
-# --- station reference data ---------------------------------------------------
+# --- station directory and names -----------------------------------------------
 
 
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -570,7 +570,7 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected results in SQL ----------------------------------------------------
 # DuckDB statements of what some of the jobs above return, over views named after
 # the tables. Used as independent checks of the Spark plans.
 

@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Spark jobs against SQL statements of their results, run by DuckDB over the same tables."""
 
 import collections
 import datetime as dt
@@ -51,7 +51,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tables, name, job, sql):
+def test_job_matches_sql_statement(spark, tables, name, job, sql):
     folder, con = tables
     df = job(spark, folder)
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
