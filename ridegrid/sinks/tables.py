@@ -40,7 +40,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    # Partition discovery infers the batch number as int; it is a bigint.
+    return reader.parquet(path).withColumn("batch", F.col("batch").cast("bigint"))
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
