@@ -12,7 +12,8 @@ event-time watermark passes the day's end plus a lateness allowance.
 batch replaces its own partition):
 
 * ``trips``    - the typed trips table (incremental load) and ``rejects``;
-* ``panes``    - discarding panes of trips per station and 2-hour window;
+* ``panes``    - discarding panes of trips per station and 2-hour window, also
+  published as one JSON message per pane;
 * ``peak``     - peak-hour station counts per 2-hour window, and after each
   batch the current top-10 ranking of every window the batch touched, computed
   from running counts and published as one message per window;
@@ -95,6 +96,19 @@ class FeedWriter:
                     "window_start", "window_end", F.col("start_station_name").alias("station")
                 ).agg(F.count(F.lit(1)).alias("trips"))
                 write_batch(panes, self.path("panes"), batch_id)
+                body = F.to_json(
+                    F.struct(
+                        F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss").alias("window_start"),
+                        F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ss").alias("window_end"),
+                        "station",
+                        "trips",
+                    ),
+                    {"ignoreNullFields": "false"},
+                )
+                topic.publish_batch(
+                    panes.select("window_start", body.alias("message")), "message", self.path("panes_topic"), batch_id,
+                    event_time="window_start",
+                )
             if "peak" in self.outputs:
                 self._peak(spark, valid, batch_id)
             if "duration" in self.outputs:
