@@ -44,7 +44,7 @@ def _counts(data: DataFrame, br: DataFrame, group: list[str], groups: int) -> Da
     stats = joined.groupBy(*group).agg(
         F.count(F.when(v < lo, 1)).alias("below"), F.count(F.when((v >= lo) & (v <= hi), 1)).alias("inside")
     )
-    return br.join(stats, group)
+    return br.join(_side(stats, groups), group)
 
 
 def _refine(data: DataFrame, wide: DataFrame, group: list[str], groups: int) -> DataFrame:
@@ -77,7 +77,7 @@ def _one_quantile(data: DataFrame, first: DataFrame, group: list[str], groups: i
     v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
     gathered = data.join(_side(stats, groups), group).where((v >= lo) & (v <= hi) & (lo < hi))
     picked = gathered.groupBy(*group).agg(F.array_sort(F.collect_list("_v")).alias("_in"))
-    out = stats.join(picked, group, "left")
+    out = stats.join(_side(picked, groups), group, "left")
     value = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
         F.element_at("_in", (F.col("r") - F.col("below")).cast("int"))
     )
@@ -120,5 +120,5 @@ def nearest_rank(
         r = F.ceil(F.lit(str(q)).cast("decimal(12,9)") * F.col("n")).cast("bigint")
         first = sketch.select(*group, "n", r.alias("r"), lo.alias("lo"), hi.alias("hi"))
         picked = _one_quantile(data, first, group, groups, gather_limit)
-        result = result.join(picked.select(*group, F.col("_q").alias(name)), group)
+        result = result.join(_side(picked.select(*group, F.col("_q").alias(name)), groups), group)
     return result

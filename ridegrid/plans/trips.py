@@ -158,10 +158,9 @@ def popular_station(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The start station with the most replay-week trips; one row of nulls when none."""
     df = replay_week(spark, folder, as_of, "start_station_name")
     counts = df.groupBy(F.col("start_station_name").alias("station")).agg(F.count(F.lit(1)).alias("trips"))
-    best = rel.rank_top(counts, "trips", "station", 1).select("station", "trips")
-    # Exactly one row: a right join to a single-row frame yields nulls when empty.
-    one = df.sparkSession.range(1).select(F.lit(1).alias("_k"))
-    return best.withColumn("_k", F.lit(1)).join(one, "_k", "right").select("station", "trips")
+    best = rel.rank_top(counts, "trips", "station", 1)
+    # A global aggregate yields exactly one row: the winner, or nulls when empty.
+    return best.agg(F.max("station").alias("station"), F.max("trips").alias("trips"))
 
 
 def replay_payload() -> F.Column:
@@ -390,11 +389,9 @@ def trip_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "end_station_latitude",
         "end_station_longitude",
     )
-    # One group per trip: its copies are identical, so any() of a column is the column.
-    per_trip = raw.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in raw.columns if c != "trip_id"],
-    )
+    # Copies are identical rows: grouping by every column gives one group per
+    # trip with its number of copies, in a hash aggregate.
+    per_trip = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     start = times.parse_wallclock("starttime")
     stop = times.parse_wallclock("stoptime")
     mismatch = (

@@ -96,10 +96,11 @@ def element_object(elem: Column) -> Column:
 def valid_export_trips(exports: DataFrame) -> DataFrame:
     """Valid trip objects of valid files, identical elements of a file kept once."""
     els = export_elements(exports)
-    els = els.withColumn("_obj", element_object(F.col("elem")))
-    els = els.where(object_outcome(F.col("_obj")) == "valid")
-    els = els.dropDuplicates(["export_id", "elem_text"])
-    return els.select("export_id", *trip_fields(F.col("_obj")))
+    valid = els.where(object_outcome(element_object(F.col("elem"))) == "valid")
+    # Identical elements of a file have the same JSON text; compare that
+    # (hashable) text, then read the kept elements again.
+    unique = valid.select("export_id", "elem_text").distinct()
+    return unique.select("export_id", *trip_fields(F.parse_json("elem_text")))
 
 
 def export_element_rejects(exports: DataFrame) -> DataFrame:
