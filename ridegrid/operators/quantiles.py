@@ -39,6 +39,7 @@ def _side(brackets: DataFrame, groups: int) -> DataFrame:
 
 
 def _counts(data: DataFrame, br: DataFrame, group: list[str], groups: int) -> DataFrame:
+    """Add ``below`` and ``inside`` to one quantile's brackets."""
     v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
     joined = data.join(_side(br, groups), group)
     stats = joined.groupBy(*group).agg(
@@ -64,24 +65,15 @@ def _refine(data: DataFrame, wide: DataFrame, group: list[str], groups: int) ->
     )
 
 
-def _one_quantile(data: DataFrame, first: DataFrame, group: list[str], groups: int, gather_limit: int) -> DataFrame:
-    br = first
+def _narrow(data: DataFrame, stats: DataFrame, group: list[str], groups: int, gather_limit: int) -> DataFrame:
+    """Refine one quantile's brackets until each holds at most ``gather_limit`` values."""
     for _ in range(MAX_REFINEMENTS):
-        stats = _counts(data, br, group, groups).cache()
         wide = stats.where((F.col("inside") > gather_limit) & (F.col("lo") < F.col("hi")))
         if wide.isEmpty():
             break
         narrow = stats.join(wide.select(*group), group, "left_anti").select(*group, "n", "r", "lo", "hi")
-        br = narrow.unionByName(_refine(data, wide, group, groups))
-    stats = stats.select(*group, "n", "r", "lo", "hi", "below")
-    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
-    gathered = data.join(_side(stats, groups), group).where((v >= lo) & (v <= hi) & (lo < hi))
-    picked = gathered.groupBy(*group).agg(F.array_sort(F.collect_list("_v")).alias("_in"))
-    out = stats.join(_side(picked, groups), group, "left")
-    value = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
-        F.element_at("_in", (F.col("r") - F.col("below")).cast("int"))
-    )
-    return out.select(*group, "n", value.alias("_q"))
+        stats = _counts(data, narrow.unionByName(_refine(data, wide, group, groups)), group, groups).cache()
+    return stats.select(*group, "r", "lo", "hi", "below")
 
 
 def nearest_rank(
@@ -95,7 +87,8 @@ def nearest_rank(
 ) -> DataFrame:
     """One row per group: ``group`` columns, ``n`` and one column per quantile.
 
-    Null values are ignored.
+    Null values are ignored. In the common case this is three passes over the
+    values (sketch, counts, gather), shared by all quantiles.
     """
     group = list(group)
     if not group:
@@ -110,15 +103,56 @@ def nearest_rank(
         F.percentile_approx("_v", probes, accuracy).alias("_b"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
-    ).cache()
-    groups = sketch.count()
-    result = sketch.select(*group, "n")
-    for i, (q, name) in enumerate(zip(quantiles, names)):
+    )
+    cols = [*group, "n"]
+    for i, q in enumerate(quantiles):
         lo = F.col("_min") if q - eps <= 0 else F.col("_b")[2 * i]
         hi = F.col("_max") if q + eps >= 1 else F.col("_b")[2 * i + 1]
         # Decimal arithmetic: 0.95 * 20 must give rank 19, not 20.
         r = F.ceil(F.lit(str(q)).cast("decimal(12,9)") * F.col("n")).cast("bigint")
-        first = sketch.select(*group, "n", r.alias("r"), lo.alias("lo"), hi.alias("hi"))
-        picked = _one_quantile(data, first, group, groups, gather_limit)
-        result = result.join(_side(picked.select(*group, F.col("_q").alias(name)), groups), group)
-    return result
+        cols += [r.alias(f"r{i}"), lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
+    brackets = sketch.select(*cols).cache()
+    groups = brackets.count()
+
+    # One pass counts, for every quantile, the values below and inside its bracket.
+    v = F.col("_v")
+    counts = data.join(_side(brackets, groups), group).groupBy(*group).agg(
+        *[
+            agg
+            for i in range(len(quantiles))
+            for agg in (
+                F.count(F.when(v < F.col(f"lo{i}"), 1)).alias(f"below{i}"),
+                F.count(F.when((v >= F.col(f"lo{i}")) & (v <= F.col(f"hi{i}")), 1)).alias(f"inside{i}"),
+            )
+        ]
+    )
+    stats = brackets.join(_side(counts, groups), group).cache()
+    final = stats.select(*group, "n")
+    for i in range(len(quantiles)):
+        one = stats.select(
+            *group, "n", F.col(f"r{i}").alias("r"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"),
+            F.col(f"below{i}").alias("below"), F.col(f"inside{i}").alias("inside"),
+        )
+        one = _narrow(data, one, group, groups, gather_limit)
+        final = final.join(
+            _side(one.select(*group, *[F.col(c).alias(f"{c}{i}") for c in ("r", "lo", "hi", "below")]), groups), group
+        )
+    final = final.cache()
+
+    # One pass gathers, for every quantile, the values inside its (small) bracket.
+    gathered = data.join(_side(final, groups), group).groupBy(*group).agg(
+        *[
+            F.array_sort(
+                F.collect_list(F.when((v >= F.col(f"lo{i}")) & (v <= F.col(f"hi{i}")) & (F.col(f"lo{i}") < F.col(f"hi{i}")), v))
+            ).alias(f"in{i}")
+            for i in range(len(quantiles))
+        ]
+    )
+    out = final.join(_side(gathered, groups), group, "left")
+    picks = [
+        F.when(F.col(f"lo{i}") == F.col(f"hi{i}"), F.col(f"lo{i}"))
+        .otherwise(F.element_at(f"in{i}", (F.col(f"r{i}") - F.col(f"below{i}")).cast("int")))
+        .alias(name)
+        for i, name in enumerate(names)
+    ]
+    return out.select(*group, "n", *picks)
