@@ -128,12 +128,16 @@ def replay_text_range(as_of: _dt.date, years: int, days: int = 7) -> tuple[str,
     return lo_text, hi_text
 
 
-def epoch_window(ts, seconds: int) -> Column:
-    """Epoch-aligned tumbling window of ``seconds`` as ``struct<start, end>``.
+def epoch_window(ts, seconds: int, offset_seconds: int = 0) -> Column:
+    """Tumbling window of ``seconds`` as ``struct<start, end>``.
 
-    Half-open: a time on a boundary belongs to the window that begins there.
-    Rows with a null time are dropped by ``F.window``.
+    Windows are aligned to 1970-01-01T00:00 plus ``offset_seconds`` (epoch
+    alignment by default, so 2-hour windows split 07:00-09:00 at 08:00; an
+    offset of 3600 s aligns them to odd hours). Half-open: a time on a boundary
+    belongs to the window that begins there. Rows with a null time are dropped.
     """
+    if offset_seconds:
+        return F.window(_col(ts), f"{int(seconds)} seconds", startTime=f"{int(offset_seconds)} seconds")
     return F.window(_col(ts), f"{int(seconds)} seconds")
 
 

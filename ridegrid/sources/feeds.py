@@ -110,3 +110,29 @@ def export_element_rejects(exports: DataFrame) -> DataFrame:
         line_reason(F.col("_outcome"))
     )
     return els.where(F.col("_outcome") != "valid").select("export_id", "position", reason.alias("reason"))
+
+
+def read_json_lines(spark, path: str) -> DataFrame:
+    """A folder of JSON-lines files as feed lines: ``file_name, line_no, line``.
+
+    Each file is read by one task (``wholetext``) so line numbers are exact;
+    feed files are small (one per half hour of writing), and files are read in
+    parallel across tasks.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("text")
+    )
+    # A final newline leaves one empty trailing piece, which is not a line.
+    last = F.size(F.split(F.col("text"), "\\r?\\n"))
+    return (
+        files.select("file_name", "text", F.posexplode(F.split("text", "\\r?\\n")).alias("pos", "line"))
+        .where(~((F.col("pos") == last - 1) & (F.col("line") == "")))
+        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    )
+
+
+def read_json_array_files(spark, path: str) -> DataFrame:
+    """A folder of JSON-array export files: ``file_name, content`` (one row per file)."""
+    return spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("content")
+    )
