@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import times
 from ridegrid.operators import quantiles
-from ridegrid.operators import relational as rel
 from ridegrid.operators import spatial
 from ridegrid.sources import messages, tables, zones
 
