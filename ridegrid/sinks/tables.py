@@ -24,13 +24,17 @@ def require_not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataF
     return df
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows as partition ``batch=<batch_id>`` of ``path``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows as partition ``batch=<batch_id>`` of ``path``.
+
+    ``by`` names columns that partition the table above the batch number (for
+    example a day), so readers can list only the folders they need.
+    """
     (
         df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", *extra_partitions)
+        .partitionBy(*by, "batch")
         .parquet(path)
     )
 
@@ -49,3 +53,14 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_days(spark: SparkSession, path: str, days, day_col: str = "wday") -> DataFrame:
+    """The ``day_col=<day>`` folders of a table written with ``by=[day_col]``.
+
+    Only the named folders are listed and read, so the cost follows the days
+    asked for, not the age of the table.
+    """
+    paths = [f"{path}/{day_col}={d}" for d in days]
+    df = spark.read.option("basePath", path).parquet(*paths)
+    return df.withColumn("batch", F.col("batch").cast("bigint")).withColumn(day_col, F.col(day_col).cast("date"))

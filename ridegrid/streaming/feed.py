@@ -38,7 +38,7 @@ from ridegrid.plans.feeds import TYPED_TRIP_COLUMNS
 from ridegrid.plans.trips import DURATION_WINDOW_SECONDS, PEAK_RANKING_SIZE, STATION_WINDOW_SECONDS
 from ridegrid.session import ensure_utc
 from ridegrid.sinks import messages as topic
-from ridegrid.sinks.tables import read_batches, write_batch
+from ridegrid.sinks.tables import read_batches, read_days, write_batch
 from ridegrid.sources import feeds
 from ridegrid.sources.schemas import TRIP_LINES
 
@@ -59,10 +59,19 @@ def _windowed(df: DataFrame, seconds: int) -> DataFrame:
     ).withColumn("window_end", F.col("w.end"))
 
 
-def _touched_running(spark: SparkSession, path: str, batch_id: int, touched: DataFrame, keys: list[str],
-                     sums: list[str]) -> DataFrame:
-    """Running sums over batches <= ``batch_id`` for the windows in ``touched``."""
-    parts = read_batches(spark, path).where(F.col("batch") <= batch_id)
+def _write_partials(df: DataFrame, path: str, batch_id: int) -> list:
+    """Write a batch's partial results by window day; return the days written."""
+    df = df.withColumn("wday", F.to_date("window_start"))
+    write_batch(df, path, batch_id, by=["wday"])
+    # One row per touched day: a handful of dates per micro-batch.
+    return [r["wday"] for r in df.select("wday").distinct().collect()]
+
+
+def _touched_running(spark: SparkSession, path: str, batch_id: int, days: list, touched: DataFrame,
+                     keys: list[str], sums: list[str]) -> DataFrame:
+    """Running sums over batches <= ``batch_id`` for the windows in ``touched``,
+    reading only the day folders this batch wrote to."""
+    parts = read_days(spark, path, days).where(F.col("batch") <= batch_id)
     parts = parts.join(F.broadcast(touched), "window_start", "left_semi")
     return parts.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
 
@@ -123,10 +132,13 @@ class FeedWriter:
         counts = peak.groupBy("window_start", "window_end", F.col("start_station_name").alias("station")).agg(
             F.count(F.lit(1)).alias("trips")
         )
-        write_batch(counts, self.path("peak_counts"), batch_id)
+        days = _write_partials(counts, self.path("peak_counts"), batch_id)
+        if not days:
+            return
         touched = counts.select("window_start").distinct()
         running = _touched_running(
-            spark, self.path("peak_counts"), batch_id, touched, ["window_start", "window_end", "station"], ["trips"]
+            spark, self.path("peak_counts"), batch_id, days, touched, ["window_start", "window_end", "station"],
+            ["trips"],
         )
         ranked = rel.rank_top(running, "trips", "station", PEAK_RANKING_SIZE, by=["window_start"])
         ranked = ranked.select("window_start", "window_end", "rank", "station", "trips").persist()
@@ -144,10 +156,13 @@ class FeedWriter:
         partial = rows.groupBy("window_start", "window_end").agg(
             F.count(F.lit(1)).alias("trips"), F.sum("tripduration").alias("total")
         )
-        write_batch(partial, self.path("duration_parts"), batch_id)
+        days = _write_partials(partial, self.path("duration_parts"), batch_id)
+        if not days:
+            return
         touched = partial.select("window_start")
         running = _touched_running(
-            spark, self.path("duration_parts"), batch_id, touched, ["window_start", "window_end"], ["trips", "total"]
+            spark, self.path("duration_parts"), batch_id, days, touched, ["window_start", "window_end"],
+            ["trips", "total"],
         )
         body = F.to_json(
             F.struct(
