@@ -39,18 +39,22 @@ def unique_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
+POSITION = ("latitude", "longitude")
+
+
+def decoded_messages(spark: SparkSession, folder: str, fields=messages.ALL_FIELDS) -> DataFrame:
     """One decoded row per ``message_id`` (all outcomes), typed columns only."""
-    return messages.decode_unique(tables.taxi_messages(spark, folder))
+    return messages.decode_unique(tables.taxi_messages(spark, folder), fields)
 
 
-def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return decoded_messages(spark, folder).where(F.col("outcome") == "valid")
+def valid_messages(spark: SparkSession, folder: str, fields=messages.ALL_FIELDS) -> DataFrame:
+    return decoded_messages(spark, folder, fields).where(F.col("outcome") == "valid")
 
 
-def located_valid_messages(spark: SparkSession, folder: str) -> DataFrame:
+def located_valid_messages(spark: SparkSession, folder: str, fields=messages.ALL_FIELDS) -> DataFrame:
     """Valid messages, one per id, with their zone in ``borough``."""
-    return spatial.locate(valid_messages(spark, folder), "longitude", "latitude", zone_table(spark, folder))
+    df = valid_messages(spark, folder, (*POSITION, *fields))
+    return spatial.locate(df, "longitude", "latitude", zone_table(spark, folder))
 
 
 # --- decoding ------------------------------------------------------------------
@@ -82,7 +86,7 @@ def taxi_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per validation outcome; all four outcomes always present."""
-    counts = decoded_messages(spark, folder).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
+    counts = decoded_messages(spark, folder, ()).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
     every = spark.createDataFrame([(o,) for o in messages.OUTCOMES], "outcome string")
     return every.join(counts, "outcome", "left").select(
         "outcome", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")
@@ -110,7 +114,7 @@ def dedupe_taxi_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Zone of every message whose body is a JSON object (ts need not be valid)."""
-    df = decoded_messages(spark, folder).where(F.col("is_object"))
+    df = decoded_messages(spark, folder, POSITION).where(F.col("is_object"))
     located = spatial.locate(df, "longitude", "latitude", zone_table(spark, folder))
     return located.select("message_id", "latitude", "longitude", "borough")
 
@@ -136,7 +140,7 @@ def zone_revenue(located: DataFrame) -> DataFrame:
 
 def zone_revenue_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per zone and 5-minute window over the whole log, however late."""
-    return zone_revenue(located_valid_messages(spark, folder))
+    return zone_revenue(located_valid_messages(spark, folder, ()))
 
 
 def on_time(lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> Column:
@@ -149,7 +153,7 @@ def zone_revenue_on_time(spark: SparkSession, folder: str) -> DataFrame:
 
     The batch equivalent of the revenue stream's final table content.
     """
-    df = revenue_windows(located_valid_messages(spark, folder))
+    df = revenue_windows(located_valid_messages(spark, folder, ()))
     df = df.where(on_time())
     out = df.groupBy("borough", "w").agg(F.sum("meter_increment").alias("value"))
     return out.select(
@@ -159,7 +163,7 @@ def zone_revenue_on_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per window, the valid messages the lateness allowance drops and their revenue."""
-    df = revenue_windows(valid_messages(spark, folder))
+    df = revenue_windows(valid_messages(spark, folder, ()))
     late = df.where(~on_time())
     out = late.groupBy("w").agg(
         F.count(F.lit(1)).alias("late_messages"),
@@ -200,7 +204,7 @@ def message_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_ride_summary(spark: SparkSession, folder: str) -> DataFrame:
-    df = located_valid_messages(spark, folder)
+    df = located_valid_messages(spark, folder, ("ride_id",))
     return df.groupBy("borough").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("ride_id").alias("rides"),
@@ -209,14 +213,14 @@ def zone_ride_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    df = located_valid_messages(spark, folder)
+    df = located_valid_messages(spark, folder, ())
     return df.groupBy("borough", F.to_date(times.utc_wallclock("event_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("meter_increment").alias("revenue")
     )
 
 
 def pickup_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
-    df = located_valid_messages(spark, folder).where(F.col("ride_status") == "pickup")
+    df = located_valid_messages(spark, folder, ("ride_status",)).where(F.col("ride_status") == "pickup")
     return df.groupBy("borough", F.date_trunc("hour", times.utc_wallclock("event_ts")).cast("timestamp_ntz").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("pickups")
     )
@@ -224,7 +228,9 @@ def pickup_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ride_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ride: time span, points, fare, peak meter, pickup and dropoff zones."""
-    df = located_valid_messages(spark, folder).where(F.col("ride_id").isNotNull())
+    df = located_valid_messages(spark, folder, ("ride_id", "point_idx", "meter_reading")).where(
+        F.col("ride_id").isNotNull()
+    )
     has_idx = F.col("point_idx").isNotNull()
     first_key = F.when(has_idx, F.struct(F.col("point_idx"), F.col("message_id")))
     last_key = F.when(has_idx, F.struct(F.col("point_idx"), -F.col("message_id")))

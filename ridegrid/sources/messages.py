@@ -24,17 +24,23 @@ def body_object(data) -> F.Column:
     return F.when(F.is_valid_utf8(text), J.parse_object(text))
 
 
-def decode(raw: DataFrame) -> DataFrame:
+ALL_FIELDS = tuple(name for name, _ in METER_FIELDS)
+
+
+def decode(raw: DataFrame, fields=ALL_FIELDS) -> DataFrame:
     """Add the decoded columns to raw messages.
 
-    Adds ``event_ts`` (instant), ``body`` (variant), the typed body fields of
-    ``METER_FIELDS`` and ``outcome``. Works on batch and streaming frames.
+    Adds ``event_ts`` (instant), ``body`` (variant), the typed body ``fields``
+    (``meter_increment`` always, as validity depends on it) and ``outcome``.
+    Works on batch and streaming frames.
     """
     df = raw.withColumn("event_ts", times.parse_event_instant(F.col("attributes")["ts"])).withColumn(
         "body", body_object("data")
     )
+    wanted = set(fields) | {"meter_increment"}
     for name, kind in METER_FIELDS:
-        df = df.withColumn(name, J.typed_field(F.col("body"), name, kind))
+        if name in wanted:
+            df = df.withColumn(name, J.typed_field(F.col("body"), name, kind))
     outcome = (
         F.when(F.col("event_ts").isNull(), F.lit("bad_ts"))
         .when(F.col("body").isNull(), F.lit("bad_json"))
@@ -57,15 +63,15 @@ def valid_messages(raw: DataFrame) -> DataFrame:
     return decode(raw).where(F.col("outcome") == "valid")
 
 
-DECODED_COLUMNS = ["message_id", "publish_time", "event_ts", *[name for name, _ in METER_FIELDS], "outcome"]
-
-
-def decode_unique(raw: DataFrame) -> DataFrame:
+def decode_unique(raw: DataFrame, fields=ALL_FIELDS) -> DataFrame:
     """One decoded row per ``message_id`` (all outcomes), typed columns only.
 
     Decoding is a function of the message, so redelivered copies decode
     identically; they are collapsed after decoding, when rows are narrow and
-    hashable, by a hash aggregate rather than a sort.
+    hashable, by a hash aggregate rather than a sort. Decode only the
+    ``fields`` a job uses: the de-duplication keeps every decoded column.
     """
-    dec = decode(spread(raw))
-    return dec.select(*DECODED_COLUMNS, F.col("body").isNotNull().alias("is_object")).distinct()
+    wanted = [name for name in ALL_FIELDS if name in set(fields) | {"meter_increment"}]
+    dec = decode(spread(raw), wanted)
+    cols = ["message_id", "publish_time", "event_ts", *wanted, "outcome"]
+    return dec.select(*cols, F.col("body").isNotNull().alias("is_object")).distinct()
