@@ -64,3 +64,11 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, start_station_name) AS IN
 FROM kiosk_trips WHERE start_station_name IS NOT NULL GROUP BY start_station_name
 QUALIFY rank <= 10
 """
+
+KIOSK_REPLAY_WEEK_SQL = f"""
+SELECT row_number() OVER (ORDER BY "timestamp", trip_id) AS seq, trip_id, subscriber_type, bikeid, "timestamp",
+       start_station_id, start_station_name
+FROM (SELECT *, timezone('UTC', start_time) + INTERVAL 1 YEAR AS "timestamp" FROM kiosk_trips)
+WHERE "timestamp" > TIMESTAMP '{DEFAULT_AS_OF.isoformat()} 00:00:00' - INTERVAL 7 DAY
+  AND "timestamp" < TIMESTAMP '{DEFAULT_AS_OF.isoformat()} 00:00:00'
+"""

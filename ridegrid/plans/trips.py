@@ -689,3 +689,73 @@ SHIFT_TRIP_TIMES_SQL = _UNIQUE_TRIPS_SQL + """
 SELECT trip_id, start_ts + INTERVAL 1 YEAR AS plus_1y, start_ts + INTERVAL 6 YEAR AS plus_6y
 FROM p WHERE start_ts IS NOT NULL
 """
+
+_BUCKET_SQL = "make_timestamp(CAST(floor(epoch_us(start_ts) / {us}) AS BIGINT) * {us})"
+
+STATION_TRIPS_PER_WINDOW_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT {_BUCKET_SQL.format(us=7_200_000_000)} AS window_start,
+       {_BUCKET_SQL.format(us=7_200_000_000)} + INTERVAL 2 HOUR AS window_end,
+       start_station_name AS station, count(*) AS trips
+FROM p WHERE start_ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_STATIONS_PER_WINDOW_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY trips DESC, station) AS INTEGER) AS rank,
+       station, trips
+FROM (
+  SELECT {_BUCKET_SQL.format(us=7_200_000_000)} AS window_start,
+         {_BUCKET_SQL.format(us=7_200_000_000)} + INTERVAL 2 HOUR AS window_end,
+         start_station_name AS station, count(*) AS trips
+  FROM p WHERE start_ts IS NOT NULL AND start_station_name IS NOT NULL GROUP BY 1, 2, 3
+)
+QUALIFY rank <= 10
+"""
+
+AVG_DURATION_PER_WINDOW_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT {_BUCKET_SQL.format(us=600_000_000)} AS window_start,
+       {_BUCKET_SQL.format(us=600_000_000)} + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS trips, avg(tripduration) AS average_duration
+FROM p WHERE start_ts IS NOT NULL AND tripduration IS NOT NULL GROUP BY 1, 2
+"""
+
+TUMBLING_WINDOW_TRIP_COUNTS_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT {_BUCKET_SQL.format(us=3_600_000_000)} AS window_start,
+       {_BUCKET_SQL.format(us=3_600_000_000)} + INTERVAL 1 HOUR AS window_end, count(*) AS trips
+FROM p WHERE start_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+TRIP_CALENDAR_KEYS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, CAST(start_ts AS DATE) AS day, strftime(start_ts, '%Y-%m-%d') AS day_label,
+       strftime(start_ts, '%Y-%m-%dT%H') AS hour_label, CAST(hour(start_ts) AS INTEGER) AS hour,
+       CAST(month(start_ts) AS INTEGER) AS month
+FROM p WHERE start_ts IS NOT NULL
+"""
+
+TRIP_EPOCH_SECONDS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT trip_id, epoch_us(start_ts) / 1000000.0 AS start_epoch FROM p WHERE start_ts IS NOT NULL
+"""
+
+PARSE_TRIP_TIMES_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT trip_id, start_ts,
+       CASE WHEN regexp_full_match(stoptime, {_WALLCLOCK_SQL}) THEN try_cast(stoptime AS TIMESTAMP) END AS stop_ts,
+       start_ts IS NOT NULL AS start_ok,
+       coalesce(regexp_full_match(stoptime, {_WALLCLOCK_SQL}) AND try_cast(stoptime AS TIMESTAMP) IS NOT NULL,
+                false) AS stop_ok
+FROM p
+"""
+
+DURATION_MISMATCH_TRIPS_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT trip_id, tripduration, elapsed_seconds, tripduration - elapsed_seconds AS difference
+FROM (
+  SELECT trip_id, tripduration,
+         (epoch_us(CASE WHEN regexp_full_match(stoptime, {_WALLCLOCK_SQL}) THEN try_cast(stoptime AS TIMESTAMP) END)
+          - epoch_us(start_ts)) / 1000000.0 AS elapsed_seconds
+  FROM p WHERE start_ts IS NOT NULL AND tripduration IS NOT NULL
+)
+WHERE elapsed_seconds IS NOT NULL AND abs(tripduration - elapsed_seconds) > 60
+"""
+
+DEDUPE_BIKE_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT * FROM t
+"""

@@ -28,6 +28,16 @@ CASES = [
     ("project_trips", trips.project_trips, trips.PROJECT_TRIPS_SQL),
     ("peak_hour_trips", trips.peak_hour_trips, trips.PEAK_HOUR_TRIPS_SQL),
     ("shift_trip_times", trips.shift_trip_times, trips.SHIFT_TRIP_TIMES_SQL),
+    ("station_trips_per_window", trips.station_trips_per_window, trips.STATION_TRIPS_PER_WINDOW_SQL),
+    ("top_stations_per_window", trips.top_stations_per_window, trips.TOP_STATIONS_PER_WINDOW_SQL),
+    ("avg_duration_per_window", trips.avg_duration_per_window, trips.AVG_DURATION_PER_WINDOW_SQL),
+    ("tumbling_window_trip_counts", trips.tumbling_window_trip_counts, trips.TUMBLING_WINDOW_TRIP_COUNTS_SQL),
+    ("trip_calendar_keys", trips.trip_calendar_keys, trips.TRIP_CALENDAR_KEYS_SQL),
+    ("trip_epoch_seconds", trips.trip_epoch_seconds, trips.TRIP_EPOCH_SECONDS_SQL),
+    ("parse_trip_times", trips.parse_trip_times, trips.PARSE_TRIP_TIMES_SQL),
+    ("duration_mismatch_trips", trips.duration_mismatch_trips, trips.DURATION_MISMATCH_TRIPS_SQL),
+    ("dedupe_bike_trips", trips.dedupe_bike_trips, trips.DEDUPE_BIKE_TRIPS_SQL),
+    ("kiosk_replay_week", kiosk.kiosk_replay_week, kiosk.KIOSK_REPLAY_WEEK_SQL),
     ("kiosk_daily_trips", kiosk.kiosk_daily_trips, kiosk.KIOSK_DAILY_TRIPS_SQL),
     ("kiosk_top_stations", kiosk.kiosk_top_stations, kiosk.KIOSK_TOP_STATIONS_SQL),
 ]
