@@ -108,3 +108,31 @@ def daily_estimate_from_exports(spark: SparkSession, folder: str) -> DataFrame:
         sketches.distinct_estimate(F.col("starttime_text")).alias("estimate"),
     )
     return out.withColumn("ratio_pct", F.lit(100.0) * F.col("estimate") / F.col("trips"))
+
+
+# --- expected results in SQL (DuckDB, over a view named trip_lines) ----------------
+
+FEED_REJECT_REPORT_SQL = """
+WITH l AS (
+  SELECT file_name,
+         CASE
+           WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+           WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT' THEN 'not_json'
+           WHEN coalesce(json_type(line, '$.starttime'), '') <> 'VARCHAR'
+                OR NOT regexp_full_match(json_extract_string(line, '$.starttime'),
+                       '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                OR try_cast(json_extract_string(line, '$.starttime') AS TIMESTAMP) IS NULL THEN 'bad_starttime'
+           WHEN coalesce(json_type(line, '$.tripduration'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+                THEN 'bad_tripduration'
+           ELSE 'valid'
+         END AS outcome
+  FROM trip_lines
+)
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE outcome = 'valid') AS valid,
+       count(*) FILTER (WHERE outcome = 'blank') AS blank,
+       count(*) FILTER (WHERE outcome = 'not_json') AS not_json,
+       count(*) FILTER (WHERE outcome = 'bad_starttime') AS bad_starttime,
+       count(*) FILTER (WHERE outcome = 'bad_tripduration') AS bad_tripduration
+FROM l GROUP BY file_name
+"""

@@ -253,3 +253,21 @@ def ride_summaries(spark: SparkSession, folder: str) -> DataFrame:
         F.col("pickup.borough").alias("pickup_zone"),
         F.col("dropoff.borough").alias("dropoff_zone"),
     )
+
+
+# --- expected results in SQL (DuckDB, over a view named taxi_messages) -------------
+
+MESSAGE_EVENT_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT message_id, publish_time, attributes['ts'] AS ts FROM taxi_messages),
+e AS (
+  SELECT message_id, timezone('UTC', publish_time) AS publish_time,
+         CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z')
+              THEN try_cast(replace(ts, 'Z', '') AS TIMESTAMP)
+              WHEN regexp_full_match(ts, '-?[0-9]{1,18}')
+              THEN try(make_timestamp(CAST(ts AS BIGINT) * 1000)) END AS event_time
+  FROM m
+)
+SELECT message_id, event_time, publish_time,
+       (epoch_us(publish_time) - epoch_us(event_time)) / 1000000.0 AS lag_seconds
+FROM e
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from ridegrid.plans import kiosk, trips
+from ridegrid.plans import feeds, kiosk, taxi, trips
 
 CASES = [
     ("daily_trips", trips.daily_trips, trips.DAILY_TRIPS_SQL),
@@ -39,6 +39,8 @@ CASES = [
     ("dedupe_bike_trips", trips.dedupe_bike_trips, trips.DEDUPE_BIKE_TRIPS_SQL),
     ("kiosk_replay_week", kiosk.kiosk_replay_week, kiosk.KIOSK_REPLAY_WEEK_SQL),
     ("kiosk_daily_trips", kiosk.kiosk_daily_trips, kiosk.KIOSK_DAILY_TRIPS_SQL),
+    ("message_event_times", taxi.message_event_times, taxi.MESSAGE_EVENT_TIMES_SQL),
+    ("feed_reject_report", feeds.feed_reject_report, feeds.FEED_REJECT_REPORT_SQL),
     ("kiosk_top_stations", kiosk.kiosk_top_stations, kiosk.KIOSK_TOP_STATIONS_SQL),
 ]
 
@@ -55,7 +57,7 @@ def _norm(v):
 def tables(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
-    for t in ("bike_trips", "kiosk_trips"):
+    for t in ("bike_trips", "kiosk_trips", "taxi_messages", "trip_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
