@@ -271,3 +271,59 @@ SELECT message_id, event_time, publish_time,
        (epoch_us(publish_time) - epoch_us(event_time)) / 1000000.0 AS lag_seconds
 FROM e
 """
+
+_DECODED_SQL = """
+WITH m AS (SELECT DISTINCT message_id, publish_time, attributes['ts'] AS ts, data FROM taxi_messages),
+d AS (
+  SELECT message_id, timezone('UTC', publish_time) AS publish_time,
+         CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z')
+              THEN try_cast(replace(ts, 'Z', '') AS TIMESTAMP)
+              WHEN regexp_full_match(ts, '-?[0-9]{1,18}')
+              THEN try(make_timestamp(CAST(ts AS BIGINT) * 1000)) END AS event_time,
+         try(decode(data)) AS body
+  FROM m
+),
+v AS (
+  SELECT * EXCLUDE (body), CASE WHEN coalesce(json_valid(body), false) THEN body END AS valid_json FROM d
+),
+o AS (
+  SELECT * EXCLUDE (valid_json), CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS body FROM v
+),
+f AS (
+  SELECT *,
+    CASE WHEN json_type(body, '$.meter_increment') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(body, '$.meter_increment') AS DOUBLE) END AS meter_increment,
+    CASE WHEN event_time IS NULL THEN 'bad_ts'
+         WHEN body IS NULL THEN 'bad_json'
+         WHEN NOT coalesce(json_type(body, '$.meter_increment') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+              THEN 'no_meter_increment'
+         ELSE 'valid' END AS outcome
+  FROM o
+)
+"""
+
+DECODE_TAXI_MESSAGES_SQL = _DECODED_SQL + """
+SELECT message_id, event_time, publish_time,
+       CASE WHEN json_type(body, '$.ride_id') = 'VARCHAR' THEN json_extract_string(body, '$.ride_id') END AS ride_id,
+       CASE WHEN json_type(body, '$.point_idx') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.point_idx') AS BIGINT) END AS point_idx,
+       CASE WHEN json_type(body, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(body, '$.latitude') AS DOUBLE) END AS latitude,
+       CASE WHEN json_type(body, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(body, '$.longitude') AS DOUBLE) END AS longitude,
+       CASE WHEN json_type(body, '$.meter_reading') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(body, '$.meter_reading') AS DOUBLE) END AS meter_reading,
+       meter_increment,
+       CASE WHEN json_type(body, '$.ride_status') = 'VARCHAR'
+            THEN json_extract_string(body, '$.ride_status') END AS ride_status,
+       CASE WHEN json_type(body, '$.passenger_count') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.passenger_count') AS BIGINT) END AS passenger_count
+FROM f WHERE outcome = 'valid'
+"""
+
+MESSAGE_REJECT_REPORT_SQL = _DECODED_SQL + """
+SELECT o.outcome, count(f.message_id) AS messages
+FROM (VALUES ('bad_ts'), ('bad_json'), ('no_meter_increment'), ('valid')) AS o(outcome)
+LEFT JOIN f ON f.outcome = o.outcome
+GROUP BY o.outcome
+"""
