@@ -39,7 +39,13 @@ def kiosk_replay_week(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     """Last week's kiosk trips shifted one year forward, numbered in time order."""
     as_of = _dt.date.fromisoformat(str(as_of)) if as_of is not None else DEFAULT_AS_OF
     lo, hi = times.replay_bounds(as_of)
-    df = tables.kiosk_trips(spark, folder).withColumn(
+    # A padded range on the stored instant, which Parquet can use to skip row
+    # groups; the exact predicate on the shifted wall-clock time follows.
+    lo_text, hi_text = times.replay_text_range(as_of, REPLAY_SHIFT_YEARS)
+    df = tables.kiosk_trips(spark, folder).where(
+        (F.col("start_time") >= F.lit(lo_text).cast("timestamp")) & (F.col("start_time") < F.lit(hi_text).cast("timestamp"))
+    )
+    df = df.withColumn(
         "timestamp", times.shift_years(times.utc_wallclock("start_time"), REPLAY_SHIFT_YEARS)
     )
     df = df.where((F.col("timestamp") > times.ntz_literal(lo)) & (F.col("timestamp") < times.ntz_literal(hi)))

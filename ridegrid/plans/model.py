@@ -120,6 +120,12 @@ def station_demand_forecast(spark: SparkSession, folder: str, start=None) -> Dat
     else:
         start = _dt.datetime.fromisoformat(str(start))
     begin = start - _dt.timedelta(weeks=FORECAST_HISTORY_WEEKS)
+    # The stored text of a valid start sorts like the time it names, so this
+    # range reaches the Parquet scan.
+    trips = trips.where(
+        (F.col("starttime") >= F.lit(begin.date().isoformat()))
+        & (F.col("starttime") < F.lit((start.date() + _dt.timedelta(days=1)).isoformat()))
+    )
     recent = trips.where((F.col("start_ts") >= times.ntz_literal(begin)) & (F.col("start_ts") < times.ntz_literal(start)))
     counts = recent.groupBy("start_station_id", _hour_of_week(F.col("start_ts")).alias("how")).agg(
         F.count(F.lit(1)).alias("n")

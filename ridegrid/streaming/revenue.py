@@ -45,6 +45,8 @@ from ridegrid.sources.schemas import TAXI_MESSAGES
 REDELIVERY_HORIZON = "10 minutes"
 EARLY_PANE_INTERVAL = "5 seconds"
 REVENUE_COLUMNS = ("borough", "value", "window_start", "window_end")
+# Body fields the revenue jobs read.
+STREAM_FIELDS = ("ride_id", "latitude", "longitude", "meter_increment")
 REQUIRED_REVENUE_COLUMNS = ("value", "window_start", "window_end")
 
 
@@ -61,7 +63,7 @@ def message_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies, then decode (event time, body fields, outcome)."""
     unique = stream.withWatermark("publish_time", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["message_id"])
-    return messages.decode(unique)
+    return messages.decode(unique, STREAM_FIELDS)
 
 
 def counted(decoded: DataFrame, index: tuple[DataFrame, bool], lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
