@@ -121,11 +121,14 @@ def locate(
     out: str = "borough",
     band_height: float = BAND_HEIGHT,
     index: tuple[DataFrame, bool] | None = None,
+    ord_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: name of the lowest-``ord`` zone strictly containing (lon, lat).
 
     ``unknown`` when no zone contains the point or a coordinate is null; null
     when the winning zone has no name. Every input row gives one output row.
+    ``ord_out``, when given, also adds the winning zone's ``ord`` (null when no
+    zone contains the point), a fixed-width key for later aggregation.
     """
     band_table, small = index or prepare_index(zones, band_height)
     if small:
@@ -139,4 +142,7 @@ def locate(
     hit = F.filter(F.col(zcol), lambda z: zone_contains(z, x, y))
     first = F.get(hit, 0)
     label = F.when(first.isNull(), F.lit(UNKNOWN_ZONE)).otherwise(first["name"])
-    return joined.withColumn(out, label).drop(key, zcol)
+    joined = joined.withColumn(out, label)
+    if ord_out:
+        joined = joined.withColumn(ord_out, first["ord"])
+    return joined.drop(key, zcol)

@@ -227,31 +227,56 @@ def pickup_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ride: time span, points, fare, peak meter, pickup and dropoff zones."""
-    df = located_valid_messages(spark, folder, ("ride_id", "point_idx", "meter_reading")).where(
+    """One row per ride: time span, points, fare, peak meter, pickup and dropoff zones.
+
+    Two hash aggregations: per ride and point index (the zone of that index's
+    lowest message id), then per ride (the zones at the lowest and highest point
+    index). Zones travel as their integer ``ord`` and are named at the end from
+    the fixed-size zone table.
+    """
+    z = zone_table(spark, folder)
+    df = valid_messages(spark, folder, (*POSITION, "ride_id", "point_idx", "meter_reading")).where(
         F.col("ride_id").isNotNull()
     )
-    has_idx = F.col("point_idx").isNotNull()
-    first_key = F.when(has_idx, F.struct(F.col("point_idx"), F.col("message_id")))
-    last_key = F.when(has_idx, F.struct(F.col("point_idx"), -F.col("message_id")))
-    out = df.groupBy("ride_id").agg(
+    df = spatial.locate(df, "longitude", "latitude", z, ord_out="zone_ord")
+    # Unknown zones get ord -1 so that min_by/max_by can carry them.
+    zone_key = F.coalesce(F.col("zone_ord"), F.lit(-1))
+    per_point = df.groupBy("ride_id", "point_idx").agg(
         F.min("event_ts").alias("first_event"),
         F.max("event_ts").alias("last_event"),
         F.count(F.lit(1)).alias("points"),
         F.sum("meter_increment").alias("fare"),
         F.max("meter_reading").alias("max_meter"),
-        F.min_by(F.struct("borough"), first_key).alias("pickup"),
-        F.max_by(F.struct("borough"), last_key).alias("dropoff"),
+        F.min_by(zone_key, F.col("message_id")).alias("zone_key"),
     )
+    has_idx = F.col("point_idx").isNotNull()
+    per_ride = per_point.groupBy("ride_id").agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.sum("points").alias("points"),
+        F.sum("fare").alias("fare"),
+        F.max("max_meter").alias("max_meter"),
+        F.min_by(F.col("zone_key"), F.when(has_idx, F.col("point_idx"))).alias("pickup_key"),
+        F.max_by(F.col("zone_key"), F.when(has_idx, F.col("point_idx"))).alias("dropoff_key"),
+    )
+    # One row per zone feature: a fixed-size table, broadcast to name the keys.
+    names = F.broadcast(z.select(F.col("ord").alias("_k"), F.col("name").alias("_n")))
+
+    def named(df: DataFrame, key: str, out: str) -> DataFrame:
+        joined = df.join(names, F.col(key) == F.col("_k"), "left")
+        label = F.when(F.col(key).isNull() | (F.col(key) == -1), F.lit(spatial.UNKNOWN_ZONE)).otherwise(F.col("_n"))
+        return joined.withColumn(out, label).drop("_k", "_n")
+
+    out = named(named(per_ride, "pickup_key", "pickup_zone"), "dropoff_key", "dropoff_zone")
     return out.select(
         "ride_id",
         times.utc_wallclock("first_event").alias("first_event"),
         times.utc_wallclock("last_event").alias("last_event"),
-        "points",
+        F.col("points").cast("bigint").alias("points"),
         "fare",
         "max_meter",
-        F.col("pickup.borough").alias("pickup_zone"),
-        F.col("dropoff.borough").alias("dropoff_zone"),
+        "pickup_zone",
+        "dropoff_zone",
     )
 
 
