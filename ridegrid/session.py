@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, staged inputs and intermediate tables go below it so
-    they survive the loss of any executor. Raises when the setting is absent:
-    the caller (a job launcher or a test) must name a shared folder.
+    they survive the loss of any executor. When the setting is absent, a
+    single-machine (``local``) session gets a fresh temporary folder; any other
+    session must name a shared folder, and this raises.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        value = tempfile.mkdtemp(prefix="ridegrid-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
