@@ -52,12 +52,12 @@ def merge_revenue(spark: SparkSession, seen: DataFrame, run: DataFrame, zones: D
     )
     valid_seen = messages.decode_unique(seen).where(F.col("outcome") == "valid")
     located = spatial.locate(valid_seen, "longitude", "latitude", zones)
-    totals = zone_revenue(located).join(F.broadcast(touched), "window_start", "left_semi")
+    totals = zone_revenue(located).join(touched, "window_start", "left_semi")
     totals = totals.withColumn("day", F.to_date("window_start")).select(*COLUMNS, "day")
     if _exists(spark, table_dir):
         current = spark.read.parquet(table_dir)
         days = totals.select("day").distinct()
-        kept = _null_safe_key_join(current.join(F.broadcast(days), "day", "left_semi"), totals.select(*KEY), "left_anti")
+        kept = _null_safe_key_join(current.join(days, "day", "left_semi"), totals.select(*KEY), "left_anti")
         merged = kept.select(*COLUMNS, "day").unionByName(totals)
     else:
         merged = totals

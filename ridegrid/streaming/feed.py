@@ -72,7 +72,8 @@ def _touched_running(spark: SparkSession, path: str, batch_id: int, days: list,
     """Running sums over batches <= ``batch_id`` for the windows in ``touched``,
     reading only the day folders this batch wrote to."""
     parts = read_days(spark, path, days).where(F.col("batch") <= batch_id)
-    parts = parts.join(F.broadcast(touched), "window_start", "left_semi")
+    # The touched windows are few; Spark broadcasts them when its size estimate allows.
+    parts = parts.join(touched, "window_start", "left_semi")
     return parts.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
 
 
