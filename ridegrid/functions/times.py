@@ -17,6 +17,8 @@ WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 UTC_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
 # Integer epoch milliseconds.
 EPOCH_MILLIS_TEXT = r"^-?[0-9]{1,18}$"
+# Largest epoch milliseconds whose value in microseconds fits in a signed 64-bit integer.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 # Peak periods as [start hour, end hour) pairs: morning and evening.
 PEAK_HOURS = ((7, 9), (17, 19))
@@ -48,8 +50,11 @@ def parse_event_instant(text) -> Column:
     or integer epoch milliseconds. Anything else is null.
     """
     text = _col(text)
+    millis = text.try_cast("bigint")
+    # Milliseconds whose microseconds overflow 64 bits name no representable time.
+    representable = millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
     return F.when(text.rlike(UTC_INSTANT_TEXT), text.try_cast("timestamp")).when(
-        text.rlike(EPOCH_MILLIS_TEXT), F.timestamp_millis(text.try_cast("bigint"))
+        text.rlike(EPOCH_MILLIS_TEXT) & representable, F.timestamp_millis(millis)
     )
 
 

@@ -54,12 +54,12 @@ def test_peak_hours_boundaries(spark):
 
 def test_event_instant_forms(spark):
     values = ["2024-06-10T03:36:37.000000Z", "2024-06-10T03:36:37Z", "1718086766686", "yesterday",
-              "2024-06-10T03:36:37", None]
+              "2024-06-10T03:36:37", None, "999999999999999999", "-999999999999999999"]
     got = _eval(spark, values, lambda c: times.utc_wallclock(times.parse_event_instant(c)))
     assert got[0] == dt.datetime(2024, 6, 10, 3, 36, 37)
     assert got[1] == dt.datetime(2024, 6, 10, 3, 36, 37)
     assert got[2] == dt.datetime(2024, 6, 11, 6, 19, 26, 686000)
-    assert got[3:] == [None, None, None]
+    assert got[3:] == [None] * 5
 
 
 def test_epoch_seconds_reads_wallclock_as_utc(spark):
