@@ -759,3 +759,31 @@ WHERE elapsed_seconds IS NOT NULL AND abs(tripduration - elapsed_seconds) > 60
 DEDUPE_BIKE_TRIPS_SQL = _UNIQUE_TRIPS_SQL + """
 SELECT * FROM t
 """
+
+STATION_DIRECTORY_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips WHERE start_station_id IS NOT NULL),
+counts AS (SELECT start_station_id, count(*) AS trips FROM t GROUP BY 1),
+names AS (
+  SELECT start_station_id, start_station_name AS name, count(*) AS c FROM t
+  WHERE start_station_name IS NOT NULL GROUP BY 1, 2
+),
+best_name AS (
+  SELECT start_station_id, name FROM names
+  QUALIFY row_number() OVER (PARTITION BY start_station_id ORDER BY c DESC, name) = 1
+),
+variants AS (SELECT start_station_id, count(*) AS name_variants FROM names GROUP BY 1),
+positions AS (
+  SELECT start_station_id, start_station_latitude AS latitude, start_station_longitude AS longitude, count(*) AS c
+  FROM t WHERE start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL GROUP BY 1, 2, 3
+),
+best_position AS (
+  SELECT start_station_id, latitude, longitude FROM positions
+  QUALIFY row_number() OVER (PARTITION BY start_station_id ORDER BY c DESC, latitude, longitude) = 1
+)
+SELECT c.start_station_id AS station_id, n.name, coalesce(v.name_variants, 0) AS name_variants,
+       p.latitude, p.longitude, c.trips
+FROM counts c
+LEFT JOIN best_name n USING (start_station_id)
+LEFT JOIN variants v USING (start_station_id)
+LEFT JOIN best_position p USING (start_station_id)
+"""
