@@ -2,9 +2,10 @@
 
 Run ``python -m ridegrid.jobs <job> --help``. Every job reads the table folder
 (``--tables``, one ``<table>.parquet`` per table) and writes to the named
-destination: a topic folder of message envelopes or a Parquet table. The
-session's ``spark.checkpoint.dir`` must name a shared folder for jobs that
-checkpoint.
+destination: a topic folder of message envelopes or a Parquet table. Table
+outputs must not exist yet (nothing at a given destination is replaced);
+topics are appended to. The session's ``spark.checkpoint.dir`` must name a
+shared folder for jobs that checkpoint.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ def kiosk_replay(spark, args):
 
 def ingest_trips(spark, args):
     """Typed, de-duplicated trips and their rejects."""
-    trips.ingest_bike_trips(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/trips")
-    trips.bike_trip_rejects(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/rejects")
+    trips.ingest_bike_trips(spark, args.tables).write.parquet(f"{args.dest}/trips")
+    trips.bike_trip_rejects(spark, args.tables).write.parquet(f"{args.dest}/rejects")
 
 
 def decode_messages(spark, args):
@@ -88,20 +89,20 @@ def decode_messages(spark, args):
         bad = taxi.taxi_message_rejects(spark, args.tables).orderBy("message_id").first()
         if bad is not None:
             raise SystemExit(f"invalid message {bad['message_id']}: {bad['reason']}")
-    taxi.decode_taxi_messages(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/messages")
-    taxi.taxi_message_rejects(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/rejects")
+    taxi.decode_taxi_messages(spark, args.tables).write.parquet(f"{args.dest}/messages")
+    taxi.taxi_message_rejects(spark, args.tables).write.parquet(f"{args.dest}/rejects")
 
 
 def ingest_lines(spark, args):
     lines = tables.trip_lines(spark, args.tables)
-    feeds.ingest_trip_lines(spark, args.tables, strict=args.strict).write.mode("overwrite").parquet(f"{args.dest}/trips")
-    feeds.line_rejects(lines).write.mode("overwrite").parquet(f"{args.dest}/rejects")
+    feeds.ingest_trip_lines(spark, args.tables, strict=args.strict).write.parquet(f"{args.dest}/trips")
+    feeds.line_rejects(lines).write.parquet(f"{args.dest}/rejects")
 
 
 def ingest_exports(spark, args):
-    feeds.ingest_trip_exports(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/trips")
-    feeds.export_file_rejects(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/file_rejects")
-    feeds.export_element_rejects(spark, args.tables).write.mode("overwrite").parquet(f"{args.dest}/element_rejects")
+    feeds.ingest_trip_exports(spark, args.tables).write.parquet(f"{args.dest}/trips")
+    feeds.export_file_rejects(spark, args.tables).write.parquet(f"{args.dest}/file_rejects")
+    feeds.export_element_rejects(spark, args.tables).write.parquet(f"{args.dest}/element_rejects")
 
 
 def revenue_stream(spark, args):
