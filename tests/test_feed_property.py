@@ -1,4 +1,8 @@
-"""Feed line validation against a plain-Python classifier on generated lines."""
+"""Feed line validation against a plain-Python classifier on generated lines.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 import json

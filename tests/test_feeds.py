@@ -1,4 +1,8 @@
-"""JSON line feed and JSON-array export parsing on made-up lines."""
+"""JSON line feed and JSON-array export parsing on made-up lines.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 import json

@@ -1,4 +1,8 @@
-"""Command-line jobs, raw feed file readers and window alignment."""
+"""Command-line jobs, raw feed file readers and window alignment.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 import json

@@ -1,4 +1,8 @@
-"""Meter message validation against a plain-Python classifier on generated messages."""
+"""Meter message validation against a plain-Python classifier on generated messages.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 import json

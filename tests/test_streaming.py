@@ -1,4 +1,8 @@
-"""Streaming jobs over landing folders written file by file, with restarts."""
+"""Streaming jobs over landing folders written file by file, with restarts.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 import json

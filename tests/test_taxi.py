@@ -1,4 +1,8 @@
-"""Meter message decoding and revenue rules on made-up messages."""
+"""Meter message decoding and revenue rules on made-up messages.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,8 @@
-"""Trip-history jobs on small made-up tables with odd rows."""
+"""Trip-history jobs on small made-up tables with odd rows.
+
+All rows are made up for the test; the truncated, mistyped or otherwise corrupted
+ones are deliberate.
+"""
 
 import datetime as dt
 import json
