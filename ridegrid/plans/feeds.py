@@ -136,3 +136,47 @@ SELECT file_name, count(*) AS lines,
        count(*) FILTER (WHERE outcome = 'bad_tripduration') AS bad_tripduration
 FROM l GROUP BY file_name
 """
+
+_WALLCLOCK_SQL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?'"
+
+
+def _typed_sql(field: str, kind: str) -> str:
+    path = f"'$.{field}'"
+    if kind == "integer":
+        return f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, {path}) AS BIGINT) END"
+    if kind == "number":
+        return (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN CAST(json_extract(j, {path}) AS DOUBLE) END")
+    return f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) END"
+
+
+def _time_sql(field: str) -> str:
+    text = _typed_sql(field, "string")
+    return f"CASE WHEN regexp_full_match({text}, {_WALLCLOCK_SQL}) THEN try_cast({text} AS TIMESTAMP) END"
+
+
+INGEST_TRIP_LINES_SQL = f"""
+WITH v AS (
+  SELECT line_id, file_name,
+         CASE WHEN coalesce(json_valid(line), false) AND NOT regexp_full_match(line, '\\s*') THEN line END AS valid_json
+  FROM trip_lines
+),
+o AS (SELECT line_id, file_name, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS j FROM v)
+SELECT line_id, file_name,
+       {_typed_sql("tripduration", "integer")} AS tripduration,
+       {_time_sql("starttime")} AS starttime,
+       {_time_sql("stoptime")} AS stoptime,
+       {_typed_sql("start_station_id", "integer")} AS start_station_id,
+       {_typed_sql("start_station_name", "string")} AS start_station_name,
+       {_typed_sql("start_station_latitude", "number")} AS start_station_latitude,
+       {_typed_sql("start_station_longitude", "number")} AS start_station_longitude,
+       {_typed_sql("end_station_id", "integer")} AS end_station_id,
+       {_typed_sql("end_station_name", "string")} AS end_station_name,
+       {_typed_sql("end_station_latitude", "number")} AS end_station_latitude,
+       {_typed_sql("end_station_longitude", "number")} AS end_station_longitude,
+       {_typed_sql("bikeid", "integer")} AS bikeid
+FROM o
+WHERE j IS NOT NULL
+  AND {_time_sql("starttime")} IS NOT NULL
+  AND coalesce(json_type(j, '$.tripduration'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+"""

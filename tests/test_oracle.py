@@ -44,6 +44,7 @@ CASES = [
     ("decode_taxi_messages", taxi.decode_taxi_messages, taxi.DECODE_TAXI_MESSAGES_SQL),
     ("message_reject_report", taxi.message_reject_report, taxi.MESSAGE_REJECT_REPORT_SQL),
     ("feed_reject_report", feeds.feed_reject_report, feeds.FEED_REJECT_REPORT_SQL),
+    ("ingest_trip_lines", feeds.ingest_trip_lines, feeds.INGEST_TRIP_LINES_SQL),
     ("kiosk_top_stations", kiosk.kiosk_top_stations, kiosk.KIOSK_TOP_STATIONS_SQL),
 ]
 
