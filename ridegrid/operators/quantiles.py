@@ -127,16 +127,25 @@ def nearest_rank(
         ]
     )
     stats = brackets.join(_side(counts, groups), group).cache()
-    final = stats.select(*group, "n")
+    # One small aggregate tells which quantiles have a bracket too wide to gather.
+    wide_flags = stats.agg(
+        *[
+            F.max(F.when(F.col(f"lo{i}") < F.col(f"hi{i}"), F.col(f"inside{i}"))).alias(f"w{i}")
+            for i in range(len(quantiles))
+        ]
+    ).first()
+    final = stats.select(*group, "n", *[F.col(f"{c}{i}") for i in range(len(quantiles)) for c in ("r", "lo", "hi", "below")])
     for i in range(len(quantiles)):
+        widest = wide_flags[f"w{i}"]
+        if widest is None or widest <= gather_limit:
+            continue
         one = stats.select(
             *group, "n", F.col(f"r{i}").alias("r"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"),
             F.col(f"below{i}").alias("below"), F.col(f"inside{i}").alias("inside"),
         )
         one = _narrow(data, one, group, groups, gather_limit)
-        final = final.join(
-            _side(one.select(*group, *[F.col(c).alias(f"{c}{i}") for c in ("r", "lo", "hi", "below")]), groups), group
-        )
+        refined = one.select(*group, *[F.col(c).alias(f"{c}{i}") for c in ("r", "lo", "hi", "below")])
+        final = final.drop(*[f"{c}{i}" for c in ("r", "lo", "hi", "below")]).join(_side(refined, groups), group)
     final = final.cache()
 
     # One pass gathers, for every quantile, the values inside its (small) bracket.
