@@ -787,3 +787,19 @@ LEFT JOIN best_name n USING (start_station_id)
 LEFT JOIN variants v USING (start_station_id)
 LEFT JOIN best_position p USING (start_station_id)
 """
+
+PUBLISH_DAILY_COUNTS_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT strftime(start_ts, '%Y-%m-%d') AS day, printf('["%s", %d]', strftime(start_ts, '%Y-%m-%d'), count(*)) AS message
+FROM week GROUP BY 1
+"""
+
+PEAK_STATION_MESSAGE_SQL = _UNIQUE_TRIPS_SQL + """
+SELECT coalesce(string_agg(station, ', ' ORDER BY rank), '') AS message
+FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, start_station_name) AS rank, start_station_name AS station
+  FROM week
+  WHERE hour(start_ts) IN (7, 8, 17, 18) AND start_station_name IS NOT NULL
+  GROUP BY start_station_name
+  QUALIFY rank <= 10
+)
+"""

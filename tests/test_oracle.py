@@ -13,6 +13,8 @@ CASES = [
     ("daily_trips", trips.daily_trips, trips.DAILY_TRIPS_SQL),
     ("busiest_peak_stations", trips.busiest_peak_stations, trips.BUSIEST_PEAK_STATIONS_SQL),
     ("popular_station", trips.popular_station, trips.POPULAR_STATION_SQL),
+    ("publish_daily_counts", trips.publish_daily_counts, trips.PUBLISH_DAILY_COUNTS_SQL),
+    ("peak_station_message", trips.peak_station_message, trips.PEAK_STATION_MESSAGE_SQL),
     ("replay_week_trips", trips.replay_week_trips, trips.REPLAY_WEEK_TRIPS_SQL),
     ("trips_in_time_order", trips.trips_in_time_order, trips.TRIPS_IN_TIME_ORDER_SQL),
     ("sample_trips", trips.sample_trips, trips.SAMPLE_TRIPS_SQL),
