@@ -180,3 +180,20 @@ WHERE j IS NOT NULL
   AND {_time_sql("starttime")} IS NOT NULL
   AND coalesce(json_type(j, '$.tripduration'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
 """
+
+DAILY_TRIPS_FROM_EXPORTS_SQL = f"""
+WITH files AS (
+  SELECT export_id, content FROM trip_exports
+  WHERE coalesce(json_valid(content), false) AND json_type(content) = 'ARRAY'
+),
+elements AS (
+  SELECT DISTINCT export_id, CAST(e AS VARCHAR) AS j
+  FROM files, unnest(json_extract(content, '$[*]')) AS u(e)
+),
+objects AS (SELECT export_id, j FROM elements WHERE json_type(j) = 'OBJECT')
+SELECT strftime({_time_sql("starttime")}, '%Y-%m-%d') AS day, count(*) AS trips
+FROM objects
+WHERE {_time_sql("starttime")} IS NOT NULL
+  AND coalesce(json_type(j, '$.tripduration'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+GROUP BY 1
+"""

@@ -803,3 +803,24 @@ FROM (
   QUALIFY rank <= 10
 )
 """
+
+TRIP_QUALITY_REPORT_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+p AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(starttime, {_WALLCLOCK_SQL}) THEN try_cast(starttime AS TIMESTAMP) END AS s,
+         CASE WHEN regexp_full_match(stoptime, {_WALLCLOCK_SQL}) THEN try_cast(stoptime AS TIMESTAMP) END AS e
+  FROM t
+)
+SELECT 'repeated_rows' AS defect, (SELECT count(*) FROM bike_trips) - (SELECT count(*) FROM t) AS trips
+UNION ALL SELECT 'null_tripduration', count(*) FILTER (WHERE tripduration IS NULL) FROM p
+UNION ALL SELECT 'bad_starttime', count(*) FILTER (WHERE s IS NULL) FROM p
+UNION ALL SELECT 'bad_stoptime', count(*) FILTER (WHERE e IS NULL) FROM p
+UNION ALL SELECT 'duration_mismatch', count(*) FILTER (
+  WHERE s IS NOT NULL AND e IS NOT NULL AND tripduration IS NOT NULL
+    AND abs(tripduration - (epoch_us(e) - epoch_us(s)) / 1000000.0) > 60) FROM p
+UNION ALL SELECT 'missing_start_station',
+  count(*) FILTER (WHERE start_station_name IS NULL OR start_station_id IS NULL) FROM p
+UNION ALL SELECT 'zero_end_position',
+  count(*) FILTER (WHERE end_station_latitude = 0 AND end_station_longitude = 0) FROM p
+"""

@@ -47,6 +47,8 @@ CASES = [
     ("message_reject_report", taxi.message_reject_report, taxi.MESSAGE_REJECT_REPORT_SQL),
     ("feed_reject_report", feeds.feed_reject_report, feeds.FEED_REJECT_REPORT_SQL),
     ("ingest_trip_lines", feeds.ingest_trip_lines, feeds.INGEST_TRIP_LINES_SQL),
+    ("daily_trips_from_exports", feeds.daily_trips_from_exports, feeds.DAILY_TRIPS_FROM_EXPORTS_SQL),
+    ("trip_quality_report", trips.trip_quality_report, trips.TRIP_QUALITY_REPORT_SQL),
     ("kiosk_top_stations", kiosk.kiosk_top_stations, kiosk.KIOSK_TOP_STATIONS_SQL),
 ]
 
@@ -63,7 +65,7 @@ def _norm(v):
 def tables(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
-    for t in ("bike_trips", "kiosk_trips", "taxi_messages", "trip_lines"):
+    for t in ("bike_trips", "kiosk_trips", "taxi_messages", "trip_lines", "trip_exports"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
