@@ -352,3 +352,27 @@ FROM (VALUES ('bad_ts'), ('bad_json'), ('no_meter_increment'), ('valid')) AS o(o
 LEFT JOIN f ON f.outcome = o.outcome
 GROUP BY o.outcome
 """
+
+MESSAGE_ARRIVAL_LAG_SQL = """
+WITH m AS (SELECT DISTINCT message_id, publish_time, attributes['ts'] AS ts FROM taxi_messages),
+e AS (
+  SELECT timezone('UTC', publish_time) AS publish_time,
+         CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z')
+              THEN try_cast(replace(ts, 'Z', '') AS TIMESTAMP)
+              WHEN regexp_full_match(ts, '-?[0-9]{1,18}')
+              THEN try(make_timestamp(CAST(ts AS BIGINT) * 1000)) END AS event_time
+  FROM m
+),
+w AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) * 300000000) AS window_start,
+         (epoch_us(publish_time) - epoch_us(event_time)) / 1000000.0 AS lag,
+         publish_time
+  FROM e WHERE event_time IS NOT NULL
+)
+SELECT window_start, count(*) AS messages,
+       list_sort(list(lag))[CAST((50 * count(*) + 99) // 100 AS BIGINT)] AS lag_p50,
+       list_sort(list(lag))[CAST((95 * count(*) + 99) // 100 AS BIGINT)] AS lag_p95,
+       max(lag) AS lag_max,
+       count(*) FILTER (WHERE publish_time >= window_start + INTERVAL 10 MINUTE) AS over_allowance
+FROM w GROUP BY window_start
+"""

@@ -43,6 +43,7 @@ CASES = [
     ("kiosk_replay_week", kiosk.kiosk_replay_week, kiosk.KIOSK_REPLAY_WEEK_SQL),
     ("kiosk_daily_trips", kiosk.kiosk_daily_trips, kiosk.KIOSK_DAILY_TRIPS_SQL),
     ("message_event_times", taxi.message_event_times, taxi.MESSAGE_EVENT_TIMES_SQL),
+    ("message_arrival_lag", taxi.message_arrival_lag, taxi.MESSAGE_ARRIVAL_LAG_SQL),
     ("decode_taxi_messages", taxi.decode_taxi_messages, taxi.DECODE_TAXI_MESSAGES_SQL),
     ("message_reject_report", taxi.message_reject_report, taxi.MESSAGE_REJECT_REPORT_SQL),
     ("feed_reject_report", feeds.feed_reject_report, feeds.FEED_REJECT_REPORT_SQL),
