@@ -824,3 +824,12 @@ UNION ALL SELECT 'missing_start_station',
 UNION ALL SELECT 'zero_end_position',
   count(*) FILTER (WHERE end_station_latitude = 0 AND end_station_longitude = 0) FROM p
 """
+
+INGEST_BIKE_TRIPS_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT trip_id, tripduration, start_ts AS starttime,
+       CASE WHEN regexp_full_match(stoptime, {_WALLCLOCK_SQL}) THEN try_cast(stoptime AS TIMESTAMP) END AS stoptime,
+       start_station_id, start_station_name, start_station_latitude, start_station_longitude,
+       end_station_id, end_station_name, end_station_latitude, end_station_longitude,
+       bikeid, usertype, birth_year, gender
+FROM p WHERE start_ts IS NOT NULL
+"""
