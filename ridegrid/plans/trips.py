@@ -833,3 +833,12 @@ SELECT trip_id, tripduration, start_ts AS starttime,
        bikeid, usertype, birth_year, gender
 FROM p WHERE start_ts IS NOT NULL
 """
+
+BIKE_TRIP_REJECTS_SQL = _UNIQUE_TRIPS_SQL + f"""
+SELECT trip_id, starttime,
+       CASE WHEN starttime IS NULL THEN 'null starttime'
+            WHEN trim(starttime) = '' THEN 'empty starttime'
+            WHEN NOT regexp_full_match(starttime, {_WALLCLOCK_SQL}) THEN 'starttime not YYYY-MM-DDTHH:MM:SS[.ffffff]'
+            ELSE 'starttime is not a calendar time' END AS reason
+FROM p WHERE start_ts IS NULL
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("duration_mismatch_trips", trips.duration_mismatch_trips, trips.DURATION_MISMATCH_TRIPS_SQL),
     ("dedupe_bike_trips", trips.dedupe_bike_trips, trips.DEDUPE_BIKE_TRIPS_SQL),
     ("ingest_bike_trips", trips.ingest_bike_trips, trips.INGEST_BIKE_TRIPS_SQL),
+    ("bike_trip_rejects", trips.bike_trip_rejects, trips.BIKE_TRIP_REJECTS_SQL),
     ("station_directory", trips.station_directory, trips.STATION_DIRECTORY_SQL),
     ("kiosk_replay_week", kiosk.kiosk_replay_week, kiosk.KIOSK_REPLAY_WEEK_SQL),
     ("kiosk_daily_trips", kiosk.kiosk_daily_trips, kiosk.KIOSK_DAILY_TRIPS_SQL),
