@@ -13,6 +13,7 @@ from ridegrid.sources.tables import table_path
 
 # Texts are worked on in slices of about this many characters, to bound memory.
 SLICE_CHARS = 2 << 20
+SLICE_TEXTS = 4096
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,10 +36,10 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[slice]:
-    """Consecutive slices of ``texts``, each of about ``chars`` characters or one text."""
+    """Consecutive slices of ``texts``, of about ``chars`` characters and ``SLICE_TEXTS`` texts at most."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > chars:
+        if i > start and (size + len(text) > chars or i - start == SLICE_TEXTS):
             yield slice(start, i)
             start, size = i, 0
         size += len(text)
