@@ -57,13 +57,13 @@ def cells(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, anchor) for the anchors that occur in several documents."""
+    """(text_id, anchor) for the anchors that occur in several different texts."""
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(cells(np.frombuffer(t, np.uint8))[0]) for t in batch["data"]]
             anchor = np.concatenate(found)
-            owner = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
+            owner = np.repeat(batch["text_id"].to_numpy(), [len(f) for f in found])
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -73,19 +73,30 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         anchor = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
         owner = np.frombuffer(b"".join(rows["owners"]), np.int64)
-        order = np.argsort(anchor)
+        order = np.lexsort((owner, anchor))
         anchor, owner = anchor[order], owner[order]
+        new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))[: len(anchor)]
+        anchor, owner = anchor[new], owner[new]
         same = anchor[1:] == anchor[:-1]
-        chosen = np.append(same, False) | np.append(False, same)
-        return pd.DataFrame({"doc_id": owner[chosen], "anchor": anchor[chosen].view(np.int64)})
+        chosen = (np.append(same, False) | np.append(False, same))[: len(anchor)]
+        return pd.DataFrame({"text_id": owner[chosen], "anchor": anchor[chosen].view(np.int64)})
 
     packed = docs.mapInPandas(anchors, "bucket int, anchors binary, owners binary")
-    return packed.groupBy("bucket").applyInPandas(shared, "doc_id long, anchor long")
+    return packed.groupBy("bucket").applyInPandas(shared, "text_id long, anchor long")
 
 
 def repeats(docs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, starts, ends): the byte ranges of each document that repeat a document with a smaller id."""
-    wanted = shared_anchors(docs, buckets).groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted"))
+    """(doc_id, starts, ends): the byte ranges of each document that repeat a document with a smaller id.
+
+    A copy of a whole document repeats all of it; only the first copy is compared further.
+    """
+    text = ["text_id", "n_bytes", "check"]
+    ids = kept(docs.select("doc_id", *text), "text-ids")
+    first = ids.groupBy(*text).agg(F.min("doc_id").alias("first"))
+    copies = ids.join(first, text).where(f"doc_id > first and n_bytes >= {LENGTH}")
+    copies = copies.select("doc_id", F.array(F.lit(0)).alias("starts"), F.array("n_bytes").alias("ends"))
+    wanted = shared_anchors(docs, buckets).groupBy("text_id").agg(F.collect_list("anchor").alias("wanted"))
+    wanted = first.join(wanted, "text_id").select(F.col("first").alias("doc_id"), "wanted")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,9 +125,10 @@ def repeats(docs: DataFrame, buckets: int) -> DataFrame:
         last = np.append(breaks[1:], True)[: len(at)]
         return pd.DataFrame({"doc_id": owner[breaks], "start": at[breaks], "end": at[last] + LENGTH})
 
-    found = docs.join(wanted, "doc_id").mapInPandas(passages, "bucket int, doc_id long, start int, passage binary")
+    found = docs.select("doc_id", "data").join(wanted, "doc_id").mapInPandas(passages, "bucket int, doc_id long, start int, passage binary")
     ranges = found.groupBy("bucket").applyInPandas(later, "doc_id long, start int, end int")
-    return ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    ranges = ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return ranges.unionByName(copies)
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -132,7 +144,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     data = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), data.alias("data"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    ranges = kept(repeats(given, 1 + size // BUCKET_BYTES), "repeated-ranges")
+    texts = given.select("*", F.xxhash64("data").alias("text_id"), F.octet_length("data").alias("n_bytes"), F.crc32("data").alias("check"))
+    ranges = kept(repeats(texts, 1 + size // BUCKET_BYTES), "repeated-ranges")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
