@@ -9,10 +9,10 @@ signature. Only points earlier than the last register to fill are ever drawn, so
 the cost hardly depends on the counts. The share of equal registers is an unbiased
 estimate of the overlap.
 
-Signatures are cut into bands. Documents that share a band are candidates; they
-are compared with one document of that band, not with each other, and each
-comparison is confirmed on the whole bags. Classes found in this way are then
-compared with each other wherever they still share a band.
+Signatures are cut into bands. Each document is compared with two of those that share
+a band with it: the one with the smallest id, and its neighbour in the order of the
+registers after that band. So the number of comparisons grows with the number of
+documents, however large a group is. Each comparison is confirmed on the whole bags.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridegrid.llm.components import components
 from ridegrid.llm.corpus import SLICE_TEXTS, kept, mixed, slices, table
@@ -36,10 +35,8 @@ REGISTERS = 96
 BAND_ROWS = 4
 # Pairs whose estimate is lower are not compared in full: five standard errors below 0.8.
 LEAST_ESTIMATE = 0.6
-# Classes of one band that are compared with all others of that band at a time.
-BLOCK = 32
 
-SKETCH = "doc_id long, digest binary, bands array<long>, signature binary, bag binary"
+SKETCH = "doc_id long, digest binary, bands array<long>, signature array<int>, bag array<int>"
 _TEXT_BITS = np.uint64(SLICE_TEXTS.bit_length() - 1)
 
 
@@ -124,32 +121,25 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
                 first = np.searchsorted(np.repeat(text, count), np.arange(n + 1))
                 out = []
                 for i in range(n):
-                    bag = np.sort(entries[first[i] : first[i + 1]]).tobytes()
-                    if bag:
-                        digest = hashlib.blake2b(bag, digest_size=16).digest()
-                        out.append((ids[part.start + i], digest, keys[i].view(np.int64), registers[i].astype("<u2").tobytes(), bag))
+                    bag = np.sort(entries[first[i] : first[i + 1]])
+                    if len(bag):
+                        digest = hashlib.blake2b(bag.tobytes(), digest_size=16).digest()
+                        out.append((ids[part.start + i], digest, keys[i].view(np.int64), registers[i].astype(np.uint16).astype(np.int32), bag.view(np.int32)))
                 yield pd.DataFrame(out, columns=[c.split()[0] for c in SKETCH.split(", ")])
 
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return given.mapInPandas(rows, SKETCH)
 
 
-@F.pandas_udf(T.DoubleType())
-def estimate(a: pd.Series, b: pd.Series) -> pd.Series:
+def estimate(a: Column, b: Column) -> Column:
     """Share of equal registers of two signatures."""
-    left, right = (np.frombuffer(b"".join(x), "<u2").reshape(len(x), -1) for x in (a, b))
-    return pd.Series((left == right).mean(axis=1) if len(a) else [], dtype=float)
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
-@F.pandas_udf(T.DoubleType())
-def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of two bags."""
-
-    def of(x: bytes, y: bytes) -> float:
-        both = len(np.intersect1d(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), assume_unique=True))
-        return both / ((len(x) + len(y)) // 4 - both)
-
-    return pd.Series([of(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
+def overlap(a: Column, b: Column) -> Column:
+    """Weighted Jaccard similarity of two bags; their entries are distinct."""
+    both = F.size(F.array_intersect(a, b))
+    return both / (F.size(a) + F.size(b) - both)
 
 
 def _with(pairs: DataFrame, sketches: DataFrame, column: str) -> DataFrame:
@@ -158,11 +148,11 @@ def _with(pairs: DataFrame, sketches: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def confirmed(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, sketches: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The pairs (u, v) whose bags are similar, estimated first and then measured."""
-    likely = _with(pairs, sketches, "signature").where(estimate("signature_u", "signature_v") >= LEAST_ESTIMATE)
+    likely = _with(pairs, sketches, "signature").where(estimate(F.col("signature_u"), F.col("signature_v")) >= LEAST_ESTIMATE)
     likely = kept(likely.select("u", "v"), "likely-pairs")
-    return _with(likely, sketches, "bag").where(overlap("bag_u", "bag_v") >= similarity).select("u", "v")
+    return _with(likely, bags, "bag").where(overlap(F.col("bag_u"), F.col("bag_v")) >= similarity).select("u", "v")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -172,27 +162,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts without words, are near duplicates of nothing. A class joins all
     documents that a chain of similar pairs connects.
     """
-    sketches = kept(sketch(docs, id_col, text_col), "sketches")
+    sketches = kept(sketch(docs, id_col, text_col).drop("bag"), "sketches")
     copies = kept(sketches.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     distinct = sketches.join(copies, F.col("doc_id") == F.col("first"), "left_semi")
-    banded = kept(distinct.select("doc_id", F.explode("bands").alias("band")), "bands")
-
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("v"), F.count("doc_id").alias("n")).where("n > 1")
-    shared = kept(banded.join(centres, "band").select("band", F.col("doc_id").alias("u"), "v"), "shared-bands")
-    links = kept(confirmed(shared.where("u <> v").select("u", "v").distinct(), sketches, similarity), "links")
-    found = components(links)
-
-    # Where documents of several classes still share a band, their classes are compared too.
-    classed = shared.join(found.withColumnRenamed("node", "u"), "u", "left")
-    classed = classed.groupBy("band", F.coalesce("component", "u").alias("class")).agg(F.min("u").alias("u"))
-    rank = F.row_number().over(Window.partitionBy("band").orderBy("u")) - 1
-    ranked = kept(classed.select("band", "u", rank.alias("rank")), "classes-in-bands")
-    more = links
-    for start in range(0, ranked.agg(F.max("rank")).first()[0] or 0, BLOCK):
-        heads = ranked.where(F.col("rank").between(start, start + BLOCK - 1)).select("band", F.col("u").alias("v"), F.col("rank").alias("head"))
-        pairs = ranked.join(heads, "band").where("rank > head and head > 0").select("u", "v").distinct()
-        more = more.union(kept(confirmed(pairs, sketches, similarity), "links"))
-    found = components(more) if more is not links else found
+    # Similar documents that share a band are likely to share the registers after it too.
+    start = (F.col("number") + 1) * BAND_ROWS
+    after = F.lit(0).cast("long")
+    for i in range(BAND_ROWS):
+        after = F.shiftleft(after, 15) + F.shiftright(F.get("signature", (start + i) % REGISTERS), 1)
+    banded = distinct.select("doc_id", "signature", F.posexplode("bands").alias("number", "band"))
+    banded = kept(banded.select("doc_id", "band", after.alias("after")), "bands")
+    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("doc_id").alias("n")).where("n > 1")
+    neighbour = F.lead("doc_id").over(Window.partitionBy("band").orderBy("after", "doc_id"))
+    shared = banded.join(centres, "band").select("doc_id", "centre", neighbour.alias("neighbour"))
+    pairs = shared.select(F.col("doc_id").alias("u"), F.explode(F.array("centre", "neighbour")).alias("v")).where("u <> v")
+    pairs = kept(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "pairs")
+
+    # Bags are as large as the texts: only those of documents that share a band are kept.
+    some = pairs.select(F.explode(F.array("u", "v")).alias(id_col)).distinct()
+    bags = kept(sketch(docs.join(some, id_col, "left_semi"), id_col, text_col).select("doc_id", "bag"), "bags")
+    found = components(confirmed(pairs, sketches, bags, similarity))
 
     of_copy = sketches.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first")
     of_copy = of_copy.join(found, F.col("first") == F.col("node"), "left")
