@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = "end-of-the-only-value"
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -18,28 +19,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_object(text) -> Column:
-    """Variant of a text that is exactly one complete JSON object; null otherwise.
+def _parse_whole(text: Column, first: str) -> Column:
+    """Variant of a text that is one complete JSON value starting with ``first``; null otherwise.
 
-    Spark's parser stops after the first value, so the text must also end in the
-    object's closing brace; this rejects trailing garbage.
+    Spark's parser stops after the first value. The text is therefore parsed as an
+    array's first element with a mark after it: if anything else stands in the
+    text, the mark is not the second element.
     """
-    text = _col(text)
-    trimmed = F.trim(text)
-    return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}"),
-        F.try_parse_json(text),
-    )
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == _MARK
+    begins = F.btrim(text, F.lit(" \t\r\n")).startswith(first)
+    return F.when(begins & whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def parse_object(text) -> Column:
+    """Variant of a text that is exactly one complete JSON object, white space aside; null otherwise."""
+    return _parse_whole(_col(text), "{")
 
 
 def parse_array(text) -> Column:
-    """Variant of a text that is exactly one complete JSON array; null otherwise."""
-    text = _col(text)
-    trimmed = F.trim(text)
-    return F.when(
-        trimmed.startswith("[") & trimmed.endswith("]"),
-        F.try_parse_json(text),
-    )
+    """Variant of a text that is exactly one complete JSON array, white space aside; null otherwise."""
+    return _parse_whole(_col(text), "[")
+
+
+def once(name: str, value: Column) -> Column:
+    """``value`` as a column that later filters use but never compute again.
+
+    A filter on a plain column is moved below it together with the column's
+    expression; it cannot move below a generator.
+    """
+    return F.inline(F.array(F.struct(value.alias(name))))
 
 
 def json_kind(v, field: str) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock text accepted as a trip time: date, 'T', time, optional 1-6 digit fraction.
-WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # ISO-8601 UTC instant text: the same shape followed by 'Z'.
-UTC_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+UTC_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 # Integer epoch milliseconds.
-EPOCH_MILLIS_TEXT = r"^-?[0-9]{1,18}$"
+EPOCH_MILLIS_TEXT = r"^-?[0-9]{1,18}\z"
 # Largest epoch milliseconds whose value in microseconds fits in a signed 64-bit integer.
 MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 

@@ -45,7 +45,7 @@ def object_outcome(obj: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` and the typed trip fields to feed lines (batch or stream)."""
     obj = J.parse_object(F.col("line"))
-    df = (lines if lines.isStreaming else spread(lines)).withColumn("_obj", obj)
+    df = (lines if lines.isStreaming else spread(lines)).select("*", J.once("_obj", obj))
     outcome = F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank")).otherwise(
         object_outcome(F.col("_obj"))
     )
@@ -113,26 +113,32 @@ def export_element_rejects(exports: DataFrame) -> DataFrame:
 
 
 def read_json_lines(spark, path: str) -> DataFrame:
-    """A folder of JSON-lines files as feed lines: ``file_name, line_no, line``.
+    """A folder of JSON-lines files as feed lines: ``line_id, file_name, written_at, line_no, line``.
 
     Each file is read by one task (``wholetext``) so line numbers are exact;
     feed files are small (one per half hour of writing), and files are read in
     parallel across tasks.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("text")
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("text"),
     )
     # A final newline leaves one empty trailing piece, which is not a line.
     last = F.size(F.split(F.col("text"), "\\r?\\n"))
     return (
-        files.select("file_name", "text", F.posexplode(F.split("text", "\\r?\\n")).alias("pos", "line"))
+        files.select("file_name", "written_at", "text", F.posexplode(F.split("text", "\\r?\\n")).alias("pos", "line"))
         .where(~((F.col("pos") == last - 1) & (F.col("line") == "")))
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        .withColumn("line_no", (F.col("pos") + 1).cast("bigint"))
+        .select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "written_at", "line_no", "line")
     )
 
 
 def read_json_array_files(spark, path: str) -> DataFrame:
-    """A folder of JSON-array export files: ``file_name, content`` (one row per file)."""
+    """A folder of JSON-array export files, one row per file: ``export_id, file_name, exported_at, content``."""
     return spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("content")
+        F.xxhash64("_metadata.file_name").alias("export_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("value").alias("content"),
     )

@@ -34,9 +34,8 @@ def decode(raw: DataFrame, fields=ALL_FIELDS) -> DataFrame:
     (``meter_increment`` always, as validity depends on it) and ``outcome``.
     Works on batch and streaming frames.
     """
-    df = raw.withColumn("event_ts", times.parse_event_instant(F.col("attributes")["ts"])).withColumn(
-        "body", body_object("data")
-    )
+    df = raw.withColumn("event_ts", times.parse_event_instant(F.col("attributes")["ts"]))
+    df = df.select("*", J.once("body", body_object("data")))
     wanted = set(fields) | {"meter_increment"}
     for name, kind in METER_FIELDS:
         if name in wanted:
