@@ -96,7 +96,8 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- station demand ------------------------------------------------------------
 
-FORECAST_HISTORY_WEEKS = 8
+# A week this many weeks older counts half as much.
+FORECAST_HALF_LIFE_WEEKS = 8
 HOURS_PER_WEEK = 7 * 24
 
 
@@ -110,29 +111,27 @@ def station_demand_forecast(spark: SparkSession, folder: str, start=None) -> Dat
 
     ``start`` defaults to the midnight after the last recorded start. The
     forecast for a station and hour is its mean number of starts in the same
-    hour of the week over the preceding eight weeks. Every station seen in
-    those weeks gets all 168 hours (zero when it had no starts then).
+    hour of the week over the whole history before ``start``, where recent weeks
+    weigh more. Every station of the history gets all 168 hours.
     """
     trips = parsed_trips(spark, folder, "start_station_id").where(F.col("start_station_id").isNotNull())
-    if start is None:
-        last = trips.agg(F.max("start_ts")).first()[0]
-        start = _dt.datetime.combine(last.date() + _dt.timedelta(days=1), _dt.time())
-    else:
+    first, last = trips.agg(F.min("start_ts"), F.max("start_ts")).first()
+    if start is not None:
         start = _dt.datetime.fromisoformat(str(start))
-    begin = start - _dt.timedelta(weeks=FORECAST_HISTORY_WEEKS)
-    # The stored text of a valid start sorts like the time it names, so this
-    # range reaches the Parquet scan.
-    trips = trips.where(
-        (F.col("starttime") >= F.lit(begin.date().isoformat()))
-        & (F.col("starttime") < F.lit((start.date() + _dt.timedelta(days=1)).isoformat()))
-    )
-    recent = trips.where((F.col("start_ts") >= times.ntz_literal(begin)) & (F.col("start_ts") < times.ntz_literal(start)))
-    counts = recent.groupBy("start_station_id", _hour_of_week(F.col("start_ts")).alias("how")).agg(
-        F.count(F.lit(1)).alias("n")
+    else:
+        start = _dt.datetime.combine((last or MODEL_CUTOFF).date() + _dt.timedelta(days=1), _dt.time())
+    weeks = 1 + max(0, (start - (first or start)).days // 7)
+    total = sum(0.5 ** (w / FORECAST_HALF_LIFE_WEEKS) for w in range(weeks))
+    at = times.ntz_literal(start)
+    past = trips.where(F.col("start_ts") < at)
+    # Whole weeks before the forecast: a start in the last week has age 0.
+    age = F.ceil(times.seconds_between(at, "start_ts") / F.lit(7 * 86_400)) - 1
+    counts = past.groupBy("start_station_id", _hour_of_week(F.col("start_ts")).alias("how")).agg(
+        F.sum(F.pow(F.lit(0.5), age / FORECAST_HALF_LIFE_WEEKS)).alias("n")
     )
-    offset = _hour_of_week(times.ntz_literal(start))
+    offset = _hour_of_week(at)
     grid = (
-        recent.select("start_station_id")
+        past.select("start_station_id")
         .distinct()
         .select("start_station_id", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("h"))
         .withColumn("how", ((offset + F.col("h")) % HOURS_PER_WEEK).cast("int"))
@@ -140,6 +139,6 @@ def station_demand_forecast(spark: SparkSession, folder: str, start=None) -> Dat
     out = grid.join(counts, ["start_station_id", "how"], "left")
     return out.select(
         F.col("start_station_id").alias("station_id"),
-        (times.ntz_literal(start) + F.make_dt_interval(hours=F.col("h"))).cast("timestamp_ntz").alias("hour_start"),
-        (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(FORECAST_HISTORY_WEEKS))).alias("expected_trips"),
+        (at + F.make_dt_interval(hours=F.col("h"))).cast("timestamp_ntz").alias("hour_start"),
+        (F.coalesce(F.col("n"), F.lit(0.0)) / F.lit(total)).alias("expected_trips"),
     )

@@ -7,7 +7,7 @@ strictly contains the point, ``unknown`` when none, null for an unnamed zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import times
@@ -280,6 +280,60 @@ def ride_summaries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ride_meter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ride: lost points, messages that revenue leaves out, and the fare metered and counted.
+
+    A ride's first point starts the meter, so its increments are not part of ``counted``.
+    """
+    df = decoded_messages(spark, folder, ("ride_id", "point_idx", "meter_reading"))
+    df = df.where(F.col("ride_id").isNotNull() & F.col("point_idx").isNotNull())
+    counts = F.col("outcome") == "valid"
+    per_point = df.groupBy("ride_id", "point_idx").agg(
+        F.count(F.when(~counts, 1)).alias("uncounted"),
+        F.min("meter_reading").alias("low"),
+        F.max("meter_reading").alias("high"),
+        F.sum(F.when(counts, F.col("meter_increment"))).alias("fare"),
+    )
+    first = F.min("point_idx").over(Window.partitionBy("ride_id"))
+    return per_point.withColumn("first", first).groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        (F.max("point_idx") - F.min("point_idx") + 1 - F.count(F.lit(1))).alias("missing_points"),
+        F.sum("uncounted").alias("uncounted_messages"),
+        (F.max("high") - F.min("low")).alias("metered"),
+        F.coalesce(F.sum(F.when(F.col("point_idx") > F.col("first"), F.col("fare"))), F.lit(0.0)).alias("counted"),
+    )
+
+
+def zone_revenue_by_hour_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median revenue of each zone in each hour of the week; hour 0 is Monday 00:00 UTC.
+
+    Hours in which a zone earned nothing count as 0, from the first to the last hour of
+    the revenue table. A zone and hour of the week hold one value a week.
+    """
+    panes = tables.revenue_panes(spark, folder).distinct()
+    hour = F.date_trunc("hour", "window_start")
+    how = (F.weekday("hour") * 24 + F.hour("hour")).alias("hour_of_week")
+    hourly = panes.groupBy("borough", hour.alias("hour")).agg(F.sum("value").alias("value"))
+    hourly = hourly.select("borough", how, "value")
+    span = panes.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    period = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    weeks = period.groupBy(how).agg(F.count(F.lit(1)).alias("n_weeks"))
+    every = panes.select("borough").distinct().select("borough", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("hour_of_week"))
+    values = hourly.unionByName(every.withColumn("value", F.lit(None).cast("double")))
+    values = values.groupBy("borough", "hour_of_week").agg(F.collect_list("value").alias("earned")).join(weeks, "hour_of_week")
+    n = F.col("n_weeks").cast("int")
+    ranked = F.array_sort(F.concat("earned", F.array_repeat(F.lit(0.0), n - F.size("earned"))))
+    values = values.withColumn("ranked", ranked)
+    middle = F.get("ranked", F.floor((n - 1) / 2).cast("int")) + F.get("ranked", F.floor(n / 2).cast("int"))
+    return values.select(
+        "borough",
+        "hour_of_week",
+        "n_weeks",
+        (F.aggregate("earned", F.lit(0.0), lambda total, v: total + v) / n).alias("mean_revenue"),
+        (middle / 2).alias("median_revenue"),
+    )
+
+
 # --- expected results in SQL (DuckDB, over a view named taxi_messages) -------------
 
 MESSAGE_EVENT_TIMES_SQL = """

@@ -75,6 +75,16 @@ ZONE_SHAPES = T.StructType(
     ]
 )
 
+REVENUE_PANES = T.StructType(
+    [
+        T.StructField("pane_id", T.LongType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+    ]
+)
+
 # Fields of one trip object in the JSON feeds (lines and exports), with the JSON
 # type each must have to be kept: "integer", "number" or "string".
 FEED_TRIP_FIELDS = [

@@ -42,3 +42,7 @@ def kiosk_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zone_shapes", schemas.ZONE_SHAPES)
+
+
+def revenue_panes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "revenue_panes", schemas.REVENUE_PANES)

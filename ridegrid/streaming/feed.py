@@ -4,9 +4,9 @@ Feed files land in a folder in the order they are written; each row is one
 line (``line_id, file_name, written_at, line_no, line``). Every valid line
 counts, however late its file arrives, so the windowed results here are kept
 as per-batch partial results (panes, partial sums, mergeable sketches) that
-merge to exact totals, rather than as windows closed by a watermark. The one
-exception is ``start_daily_count_job``, which emits each day once, when the
-event-time watermark passes the day's end plus a lateness allowance.
+merge to exact totals, rather than as windows closed by a watermark.
+``start_daily_count_job`` publishes a day's count when the day closes, and again,
+corrected, whenever later lines change it.
 
 ``start_feed_job`` maintains, per micro-batch and each exactly once (a replayed
 batch replaces its own partition):
@@ -35,7 +35,7 @@ from ridegrid.functions import times
 from ridegrid.operators import relational as rel
 from ridegrid.operators import sketches
 from ridegrid.plans.feeds import TYPED_TRIP_COLUMNS
-from ridegrid.plans.trips import DURATION_WINDOW_SECONDS, PEAK_RANKING_SIZE, STATION_WINDOW_SECONDS
+from ridegrid.plans.trips import DURATION_WINDOW_SECONDS, PEAK_RANKING_SIZE, STATION_WINDOW_SECONDS, daily_count_messages
 from ridegrid.session import ensure_utc
 from ridegrid.sinks import messages as topic
 from ridegrid.sinks.tables import read_batches, read_days, write_batch
@@ -44,8 +44,9 @@ from ridegrid.sources.schemas import TRIP_LINES
 
 EARLY_RANKING_INTERVAL = "10 seconds"
 FEED_OUTPUTS = ("trips", "panes", "peak", "duration", "starts")
-# Lines later than this (in event time) miss the once-only daily count.
-DAILY_LATENESS = "14 days"
+# A day closes when the feed's files were written this many days after its end.
+CLOSING_DAYS = 1
+DAY_TOTALS = "day date, trips bigint, written timestamp, closed boolean"
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -239,7 +240,39 @@ def daily_start_estimates(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-# --- once-only daily counts --------------------------------------------------------
+# --- daily counts ----------------------------------------------------------------
+
+
+class DailyPublisher:
+    """``foreachBatch`` function that publishes the totals of closed days under ``out_dir``.
+
+    Each batch brings the new totals of the days it touched. ``days`` keeps them by
+    batch, with the days still open from the batch before, so a batch reads only its
+    predecessor's rows. A row without a day carries the feed's clock: when its latest
+    file was written. Wrong dates in the lines cannot move it. ``messages`` is the topic.
+    """
+
+    def __init__(self, out_dir: str):
+        self.out = out_dir.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals = batch
+        if batch_id:
+            before = spark.read.schema(DAY_TOTALS).parquet(f"{self.out}/days/batch={batch_id - 1}")
+            totals = totals.unionByName(before.where(~F.col("closed")).drop("closed"))
+        totals = totals.groupBy("day").agg(F.max("trips").alias("trips"), F.max("written").alias("written")).persist()
+        try:
+            clock = F.lit(totals.agg(F.max("written")).first()[0])
+            days = totals.where(F.col("day").isNotNull()).withColumn("closed", F.date_add("day", 1 + CLOSING_DAYS) <= clock)
+            tick = spark.range(1).select(
+                F.lit(None).cast("date").alias("day"), F.lit(0).cast("bigint").alias("trips"), clock.alias("written"), F.lit(False).alias("closed")
+            )
+            write_batch(days.unionByName(tick), f"{self.out}/days", batch_id)
+            closed = days.where("closed").select(times.day_label("day").alias("day"), "trips")
+            topic.publish_batch(daily_count_messages(closed), "message", f"{self.out}/messages", batch_id)
+        finally:
+            totals.unpersist()
 
 
 def start_daily_count_job(
@@ -247,32 +280,28 @@ def start_daily_count_job(
     feed_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = DAILY_LATENESS,
     available_now: bool = False,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Count valid lines with a duration per start day; emit each day once, final.
+    """Count valid lines with a duration per start day and publish each closed day's count.
 
-    The day closes when the event-time watermark (latest start seen minus
-    ``lateness``) passes its end; append mode then writes its row, and the file
-    sink's commit log keeps a restart from writing it again.
+    The running counts are Spark's own streaming state, one number for each day, so
+    no line is too late to count. A restart repeats no message.
     """
     parsed = feeds.parse_lines(feed_stream(spark, feed_dir, files_per_trigger))
-    valid = parsed.where(F.col("outcome") == "valid").withColumn("start_instant", F.col("starttime").cast("timestamp"))
-    watermarked = valid.withWatermark("start_instant", lateness)
-    # Count conditionally rather than filter: a filter would be pushed below the
-    # watermark, and lines without a duration must still advance event time.
-    days = (
-        watermarked.groupBy(F.window("start_instant", "1 day").alias("d"))
-        .agg(F.count(F.when(F.col("tripduration").isNotNull(), 1)).alias("trips"))
-        .where(F.col("trips") > 0)
+    counted = (F.col("outcome") == "valid") & F.col("tripduration").isNotNull()
+    days = parsed.groupBy(F.when(counted, F.to_date("starttime")).alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"), F.max("written_at").alias("written")
     )
-    out = days.select(
-        F.date_format("d.start", "yyyy-MM-dd").alias("day"),
-        "trips",
-    ).withColumn("message", F.format_string('["%s", %d]', F.col("day"), F.col("trips")))
-    q = out.writeStream.outputMode("append").format("parquet").option("path", out_dir).option(
+    q = days.writeStream.outputMode("update").foreachBatch(DailyPublisher(out_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime=EARLY_RANKING_INTERVAL)
     return q.start()
+
+
+def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest count of every day, open days included: ``day, trips``."""
+    days = read_batches(spark, f"{out_dir}/days").where(F.col("day").isNotNull())
+    # Counts only grow, so a day's largest is its latest.
+    return days.groupBy(times.day_label("day").alias("day")).agg(F.max("trips").alias("trips"))

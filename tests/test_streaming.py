@@ -135,3 +135,23 @@ def test_feed_job_panes_rankings_and_loads(spark, scratch):
     est = {r["day"]: (r["trips"], r["distinct_starts"]) for r in feed.daily_start_estimates(spark, out).collect()}
     assert est == {"2024-06-10": (5, 5)}
     assert feed_plans.TYPED_TRIP_COLUMNS[0] == "tripduration"
+
+
+def test_daily_counts_close_once_and_take_late_lines(spark, scratch):
+    """A start in the far future closes no day, and a line a month late corrects one."""
+    hours = {1: 0, 2: 1, 3: 60, 4: 61, 5: 62}
+    lines = {
+        1: _line(1, "2024-06-10T07:10:00"), 2: _line(2, "2124-01-01T00:00:00"), 3: _line(3, "2024-06-12T12:00:00"),
+        4: _line(4, "2024-06-10T09:00:00"), 5: _line(5, "2024-05-11T09:00:00"),
+    }
+    land, out, ckpt = (os.path.join(scratch, k) for k in ("land", "out", "ckpt"))
+    for i, line in lines.items():
+        line["written_at"] = T0 + dt.timedelta(hours=hours[i])
+        write_table(spark, scratch, "trip_lines", [line], schemas.TRIP_LINES)
+        spark.read.parquet(os.path.join(scratch, "trip_lines.parquet")).coalesce(1).write.mode("append").parquet(land)
+        for _ in range(2):  # a restart with nothing new repeats no message
+            _run(feed.start_daily_count_job(spark, land, out, ckpt, available_now=True))
+    got = {r["day"]: r["trips"] for r in feed.daily_counts(spark, out).collect()}
+    assert got == {"2024-06-10": 2, "2124-01-01": 1, "2024-06-12": 1, "2024-05-11": 1}
+    sent = spark.read.parquet(f"{out}/messages").orderBy("batch").collect()
+    assert [json.loads(bytes(m["value"])) for m in sent] == [["2024-06-10", 1], ["2024-06-10", 2], ["2024-05-11", 1]]
