@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.llm.components import components
-from ridegrid.llm.corpus import SLICE_TEXTS, kept, mixed, slices, table
+from ridegrid.llm.corpus import SLICE_TEXTS, chosen, kept, mixed, slices, table
 from ridegrid.llm.words import runs, words
 
 SHINGLE_WORDS = 5
@@ -148,10 +148,15 @@ def _with(pairs: DataFrame, sketches: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def confirmed(pairs: DataFrame, sketches: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (u, v) whose bags are similar, estimated first and then measured."""
+def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (u, v) whose bags are similar, estimated first and then measured.
+
+    Bags are as large as the texts, so they are made only for documents (doc_id, text) of likely pairs.
+    """
     likely = _with(pairs, sketches, "signature").where(estimate(F.col("signature_u"), F.col("signature_v")) >= LEAST_ESTIMATE)
     likely = kept(likely.select("u", "v"), "likely-pairs")
+    members = kept(likely.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "members")
+    bags = kept(sketch(chosen(docs, members)).select("doc_id", "bag"), "bags")
     return _with(likely, bags, "bag").where(overlap(F.col("bag_u"), F.col("bag_v")) >= similarity).select("u", "v")
 
 
@@ -178,10 +183,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pairs = shared.select(F.col("doc_id").alias("u"), F.explode(F.array("centre", "neighbour")).alias("v")).where("u <> v")
     pairs = kept(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "pairs")
 
-    # Bags are as large as the texts: only those of documents that share a band are kept.
-    some = pairs.select(F.explode(F.array("u", "v")).alias(id_col)).distinct()
-    bags = kept(sketch(docs.join(some, id_col, "left_semi"), id_col, text_col).select("doc_id", "bag"), "bags")
-    found = components(confirmed(pairs, sketches, bags, similarity))
+    given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    found = components(confirmed(pairs, sketches, given, similarity))
 
     of_copy = sketches.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first")
     of_copy = of_copy.join(found, F.col("first") == F.col("node"), "left")
