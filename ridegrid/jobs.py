@@ -107,7 +107,7 @@ def ingest_exports(spark, args):
 
 def revenue_stream(spark, args):
     """Zone revenue panes from a message landing folder, until stopped."""
-    z = zones.zones_table(tables.zone_shapes(spark, args.tables))
+    z = zones.read_geojson(spark, args.zone_file) if args.zone_file else zones.zones_table(tables.zone_shapes(spark, args.tables))
     q = revenue.start_revenue_job(
         spark, args.source, z, f"{args.dest}/revenue", f"{args.dest}/ride_sketches", f"{args.dest}/rejects",
         args.checkpoint, available_now=args.once,
@@ -148,7 +148,8 @@ JOBS = {
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="ridegrid.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder of <table>.parquet datasets")
+    parser.add_argument("--tables", help="folder of <table>.parquet datasets")
+    parser.add_argument("--zone-file", help="GeoJSON file of the zones; revenue-stream then needs no --tables")
     parser.add_argument("--dest", default=None, help="topic folder or output table")
     parser.add_argument("--as-of", type=_date, default=None, help="end of the replay week (YYYY-MM-DD)")
     parser.add_argument("--source", help="landing folder of a stream")
@@ -156,6 +157,8 @@ def main(argv=None) -> None:
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--strict", action="store_true", help="fail on the first invalid record")
     args = parser.parse_args(argv)
+    if not args.tables and not (args.job == "revenue-stream" and args.zone_file):
+        parser.error("--tables is required")
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"ridegrid-{args.job}").getOrCreate()
     ensure_utc(spark)

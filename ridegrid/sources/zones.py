@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.functions import json as J
 from ridegrid.sources import tables
 
 POLYGON = "array<array<array<double>>>"
@@ -42,3 +43,23 @@ def zones_table(shapes: DataFrame) -> DataFrame:
 def load_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The zone table: one row per feature with its polygons, ordered by ``ord``."""
     return zones_table(tables.zone_shapes(spark, folder)).orderBy("ord")
+
+
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """The zones of a GeoJSON FeatureCollection file: ``ord, code, name, shape_area, polygons``.
+
+    ``ord`` is a feature's place in the file, from 0. A file that is no
+    FeatureCollection, or has a geometry that is no polygon, fails the job.
+    """
+    whole = spark.read.text(path, wholetext=True).select(J.once("doc", J.parse_object("value")))
+    features = F.try_variant_get("doc", "$.features", "array<variant>")
+    is_collection = (F.try_variant_get("doc", "$.type", "string") == "FeatureCollection") & features.isNotNull()
+    checked = F.when(is_collection, features).otherwise(F.raise_error(F.lit("zone file is not a GeoJSON FeatureCollection")))
+    feature = F.col("feature")
+    return whole.select(F.posexplode(checked).alias("ord", "feature")).select(
+        "ord",
+        F.try_variant_get(feature, "$.properties.boro_code", "bigint").alias("code"),
+        F.try_variant_get(feature, "$.properties.boro_name", "string").alias("name"),
+        F.try_variant_get(feature, "$.properties.shape_area", "double").alias("shape_area"),
+        polygons_of(F.to_json(F.try_variant_get(feature, "$.geometry", "variant"))).alias("polygons"),
+    )

@@ -1,8 +1,11 @@
 """Zone geometry jobs on made-up polygons with known areas."""
 
+import json
+
 import pytest
 
 from ridegrid.plans import zones as Z
+from ridegrid.sources.zones import read_geojson
 from tests.helpers import square, write_zones
 
 
@@ -43,3 +46,27 @@ def test_load_zones_rejects_other_geometry(spark, scratch):
     write_zones(spark, scratch, [("line", {"type": "LineString", "coordinates": [[0, 0], [1, 1]]})])
     with pytest.raises(Exception, match="Polygon"):
         Z.load_zones(spark, scratch).collect()
+
+
+def test_zones_from_a_geojson_file(spark, tmp_path):
+    ring = square(0, 0, 4, 4)
+    features = [
+        {"geometry": {"coordinates": [ring], "type": "Polygon"}, "type": "Feature", "properties": {"boro_code": 3, "boro_name": " a\nb", "shape_area": 1.5}},
+        {"type": "Feature", "properties": {"boro_name": None}, "geometry": {"type": "MultiPolygon", "coordinates": [[ring], [ring]]}},
+    ]
+    path = tmp_path / "zones.geojson"
+    path.write_text(json.dumps({"features": features, "type": "FeatureCollection"}, indent=1) + "\n")
+    rows = sorted(read_geojson(spark, str(path)).collect())
+    assert [r[:4] for r in rows] == [(0, 3, " a\nb", 1.5), (1, None, None, None)]
+    assert [r["polygons"] for r in rows] == [[[ring]], [[ring], [ring]]]
+
+
+@pytest.mark.parametrize("text", [
+    '{"type": "Feature"}', "[]", '{"type": "FeatureCollection"}', "",
+    '{"type": "FeatureCollection", "features": [{"geometry": {"type": "Point", "coordinates": [1, 2]}}]}',
+])
+def test_other_files_are_no_zone_files(spark, tmp_path, text):
+    path = tmp_path / "zones.geojson"
+    path.write_text(text + "\n")
+    with pytest.raises(Exception, match="not a GeoJSON"):
+        read_geojson(spark, str(path)).collect()
