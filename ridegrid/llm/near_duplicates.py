@@ -11,8 +11,10 @@ estimate of the overlap.
 
 Signatures are cut into bands. Each document is compared with two of those that share
 a band with it: the one with the smallest id, and its neighbour in the order of the
-registers after that band. So the number of comparisons grows with the number of
-documents, however large a group is. Each comparison is confirmed on the whole bags.
+registers after that band, which joins most classes at the cost of two comparisons for
+each document. Each comparison is confirmed on the whole bags. Then the documents of
+bands that still hold several classes are all compared with each other, in blocks of a
+bounded size: first by their signatures, then those that look alike by their bags.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ REGISTERS = 96
 BAND_ROWS = 4
 # Pairs whose estimate is lower are not compared in full: five standard errors below 0.8.
 LEAST_ESTIMATE = 0.6
+# Documents of a group that are compared at once, in one matrix: twice as many.
+BLOCK_DOCS = 512
 
 SKETCH = "doc_id long, digest binary, bands array<long>, signature array<int>, bag array<int>"
 _TEXT_BITS = np.uint64(SLICE_TEXTS.bit_length() - 1)
@@ -160,6 +164,90 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, similarity
     return _with(likely, bags, "bag").where(overlap(F.col("bag_u"), F.col("bag_v")) >= similarity).select("u", "v")
 
 
+def in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """``members`` (doc_id, class, ``group``) with a column ``block``: any two classes of a group meet, document by document.
+
+    A block has about twice ``BLOCK_DOCS`` rows at most. The largest class of a group needs no
+    comparison within itself, so its rows are repeated only if the others are many.
+    """
+    classes = members.groupBy(group, "class").agg(F.count("doc_id").alias("n"))
+    sizes = classes.groupBy(group).agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"))
+    parts = F.ceil(F.col("main.n") / BLOCK_DOCS), F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCS)
+    sizes = sizes.select(group, F.col("main.class").alias("main"), parts[0].alias("of_main"), F.greatest(parts[1], F.lit(1)).alias("of_rest"))
+    main, every, number = F.col("class") == F.col("main"), F.col("of_main") + F.col("of_rest"), F.xxhash64("doc_id")
+    part = F.when(main, F.pmod(number, "of_main")).otherwise(F.col("of_main") + F.pmod(number, "of_rest"))
+    others = F.sequence(F.when(main, F.col("of_main")).otherwise(0), every - 1)
+    both = members.join(sizes, group).withColumn("part", part).withColumn("other", F.explode(others)).where("part <> other")
+    return both.select(*members.columns, (F.least("part", "other") * every + F.greatest("part", "other")).alias("block"))
+
+
+def chained(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that a chain of true cells connects it to."""
+    first = np.arange(len(alike))
+    while True:
+        nearer = np.minimum(first, np.where(alike, first, len(alike)).min(axis=1, initial=len(alike)))
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def equal_registers(signatures: np.ndarray) -> np.ndarray:
+    """How many registers each two rows have in common."""
+    same = np.zeros((len(signatures),) * 2, np.uint8)
+    for register in signatures.astype(np.uint16).T:
+        same += register[:, None] == register
+    return same
+
+
+def overlaps(bags: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """The weighted Jaccard similarity of each two bags."""
+    sizes = np.array([len(b) for b in bags])
+    entries, place, count = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    shared = count > 1
+    column, several = (np.cumsum(shared) - 1)[place], shared[place]
+    order = np.flatnonzero(several)[np.argsort(column[several], kind="stable")]
+    column, owner = column[order], owner[order]
+    both = np.zeros((len(bags),) * 2, np.float32)
+    for start in range(0, int(shared.sum()), columns):
+        a, b = np.searchsorted(column, [start, start + columns])
+        has = np.zeros((len(bags), columns), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        both += has @ has.T
+    return both / (sizes[:, None] + sizes - both)
+
+
+def remaining(banded: DataFrame, found: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (u, v) of similar documents that share a band but are not of one class in ``found`` (node, component)."""
+    classed = banded.select("doc_id", "band").join(found, F.col("doc_id") == F.col("node"), "left")
+    classed = classed.select("doc_id", "band", F.coalesce("component", "doc_id").alias("class"))
+    # Of two documents, each has been compared with the other.
+    mixed_bands = classed.groupBy("band").agg(F.count("doc_id").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+    open_bands = mixed_bands.where("n > 2 and least < most").select("band")
+    members = kept(classed.join(open_bands, "band"), "open-bands")
+
+    def lookalikes(rows: pd.DataFrame) -> pd.DataFrame:
+        alike = equal_registers(np.stack(rows["signature"])) >= LEAST_ESTIMATE * REGISTERS
+        group = rows["class"].to_numpy()
+        alike &= group[:, None] != group
+        ids, some = rows["doc_id"].to_numpy(), alike.any(axis=1)
+        return pd.DataFrame({"u": ids[some], "v": ids[chained(alike)][some]})
+
+    def similar(rows: pd.DataFrame) -> pd.DataFrame:
+        first = chained(overlaps([np.asarray(b) for b in rows["bag"]]) >= similarity)
+        ids = rows["doc_id"].to_numpy()
+        return pd.DataFrame({"u": ids, "v": ids[first]})[first != np.arange(len(ids))]
+
+    signed = in_blocks(members, "band").join(sketches.select("doc_id", "signature"), "doc_id")
+    likely = kept(signed.groupBy("band", "block").applyInPandas(lookalikes, "u long, v long").distinct(), "lookalikes")
+    groups = components(likely)
+    groups = groups.union(groups.select("component", "component")).distinct().toDF("doc_id", "group")
+    groups = kept(groups.join(members.select("doc_id", "class").distinct(), "doc_id"), "lookalike-groups")
+    bags = kept(sketch(chosen(docs, groups.select("doc_id"))).select("doc_id", "bag"), "bags")
+    return in_blocks(groups, "group").join(bags, "doc_id").groupBy("group", "block").applyInPandas(similar, "u long, v long")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of every document; the class is its smallest id, a document without near duplicates its own.
 
@@ -184,7 +272,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pairs = kept(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "pairs")
 
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = components(confirmed(pairs, sketches, given, similarity))
+    links = kept(confirmed(pairs, sketches, given, similarity), "similar")
+    more = kept(remaining(banded, components(links), sketches, given, similarity), "more-similar")
+    found = components(links.union(more))
 
     of_copy = sketches.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first")
     of_copy = of_copy.join(found, F.col("first") == F.col("node"), "left")

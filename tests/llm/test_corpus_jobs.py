@@ -70,6 +70,20 @@ def test_near_duplicates_join_copies_and_small_edits_only(docs):
     assert near_duplicates.near_duplicate_classes(empty(docs)).count() == 0
 
 
+def test_near_duplicates_join_copies_that_only_resemble_their_original(spark, monkeypatch):
+    words = prose(11, 404).split()
+
+    def copy(i):
+        # Overlap 0.88 with the original and about 0.78 with the other copies.
+        at = range(4 + i % 60, 400, 80)
+        return " ".join(f"x{i}" if k in at else w for k, w in enumerate(words))
+
+    rows = [(i, " ".join(words) if i == 60 else copy(i)) for i in range(120)]
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 40)
+    assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(given).collect()} == {0}
+
+
 def test_signatures_estimate_the_weighted_overlap():
     a, b = "a b c d e f g h " * 9 + prose(5, 60), "a b c d e f g h " * 6 + prose(5, 60)
     bags = [collections.Counter(zip(*(t.split()[i:] for i in range(5)))) for t in (a, b)]
