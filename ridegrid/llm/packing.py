@@ -10,6 +10,7 @@ bitmaps, of the sources and of the groups in it, so a test is one operation.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -17,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm.corpus import table
+from ridegrid.llm.corpus import kept, table
+from ridegrid.llm.token_planes import pieces
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 4096
@@ -90,9 +92,21 @@ def pack(docs: DataFrame, n_tokens: Column, source: Column, group: Column, capac
     return pieces.select(shard.alias("shard"), "doc_id", "piece", "start", "n_tokens", "source", "group").groupBy("shard").applyInPandas(fill, PACKED)
 
 
-def count_tokens(text: Column) -> Column:
-    """Words and single marks of a text, plus one for the end of the document."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]")) + 1
+def count_tokens(text: Column, tokenizer: str | None = None) -> Column:
+    """The number of a text's token ids, plus one for the end of the document; a null text has the end alone.
+
+    ``tokenizer`` is a tokenizer file; by default the word vocabulary in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        shared = SparkSession.active().sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("int")
+    def count(texts: pd.Series) -> pd.Series:
+        known = pieces(shared.value)
+        return pd.Series([len(known.encode(t or "")) // 4 + 1 for t in texts], dtype="int32")
+
+    return count(text)
 
 
 def copies(text: Column) -> Column:
@@ -101,7 +115,11 @@ def copies(text: Column) -> Column:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    return pack(docs, count_tokens(F.col("text")), F.col("source"), F.when(F.length("text") > 0, copies(F.col("text"))))
+    text = F.col("text")
+    sized = docs.select("doc_id", "source", count_tokens(text).alias("n_tokens"), F.when(F.length(text) > 0, copies(text)).alias("copies"))
+    # Texts are encoded once, though their sizes are read twice.
+    sized = kept(sized, "token-counts")
+    return pack(sized, F.col("n_tokens"), F.col("source"), F.col("copies"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

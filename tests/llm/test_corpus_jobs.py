@@ -142,6 +142,19 @@ def test_packing_places_every_token_once_without_conflicts(docs):
     assert packing.pack_documents(empty(docs)).count() == 0
 
 
+def test_packing_counts_token_ids(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    import os
+
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["qzx" * 3000, "Plain words, and 1234567890 marks.", "", None]
+    given = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    total = collections.Counter()
+    for r in packing.pack_documents(given).collect():
+        total[r["doc_id"]] += r["n_tokens"]
+    assert total == {i: len(whole.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 3], [1, 2, 1, 4], [0, 0, 0, 0], 10) == [0, 1, 1, 0]
 
