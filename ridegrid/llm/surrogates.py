@@ -49,13 +49,14 @@ def _any(*kinds: str) -> str:
     return "(?:" + "|".join(KINDS[k] for k in kinds) + ")"
 
 
+# Names may follow an underscore, as in text set in italics.
+NAME = r"(?=\p{Lu})" + _any("given", "surname")
 # The kinds by how an entity begins, so that most places in a text are ruled out at once.
 ENTITY = (
-    r"(?<!\w)(?:(?=\w)" + _any("email", "secret")
+    r"(?:(?<!\w)(?:(?=\w)" + _any("email", "secret")
     + r"|(?=[\d+(])" + _any("ip", "card", "social", "phone")
-    + r"|(?=\p{Lu})" + _any("account", "given", "surname") + ")"
+    + r"|(?=\p{Lu})" + _any("account") + ")|" + NAME + ")"
 )
-NAME = r"(?=\p{Lu})" + _any("given", "surname")
 
 _ONSETS, _VOWELS = "b d f g k l m n p r s t v z".split(), "a e i o u".split()
 _ONSETS_CYRILLIC, _VOWELS_CYRILLIC = "б в г д з к л м н п р с т".split(), "а е и о у".split()

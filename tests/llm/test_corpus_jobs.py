@@ -127,6 +127,13 @@ def test_surrogates_keep_identity_and_shape(spark, docs):
     assert surrogates.replace_personal_data(empty(docs), "key").count() == 0
 
 
+def test_names_in_underscores_are_replaced_in_place(spark):
+    given = spark.createDataFrame([(1, "by _Mary Smith_ and"), (2, "in 1999 by _Mary Smith_ and")], "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal_data(given, "key").orderBy("doc_id").collect()]
+    first, last = re.fullmatch(r"by _(\w+) ([^\W_]+)_ and", got[0]).groups()
+    assert first != "Mary" and last != "Smith" and got[1] == "in 1999 " + got[0]
+
+
 def test_packing_places_every_token_once_without_conflicts(docs):
     size = packing.count_tokens(F.col("text"))
     rows = packing.pack(docs, size, F.col("source"), packing.copies(F.col("text")), capacity=512).collect()
