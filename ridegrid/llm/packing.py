@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm.corpus import kept, table
+from ridegrid.llm.near_duplicates import near_duplicate_classes
 from ridegrid.llm.token_planes import pieces
 
 SEQUENCE_TOKENS = 2048
@@ -114,14 +115,25 @@ def copies(text: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.trim(text)), r"\s+", " "))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """Pack whole documents; ``classes`` (doc_id, class_id) names near duplicates to keep apart.
+
+    Without it, and for texts without words, which have no near duplicates, equal texts are kept apart.
+    """
     text = F.col("text")
-    sized = docs.select("doc_id", "source", count_tokens(text).alias("n_tokens"), F.when(F.length(text) > 0, copies(text)).alias("copies"))
+    sized = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "source", count_tokens(text).alias("n_tokens"),
+        F.when(F.length(text) > 0, copies(text)).alias("copies"), text.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]").alias("has_words"),
+    )
     # Texts are encoded once, though their sizes are read twice.
-    sized = kept(sized, "token-counts")
-    return pack(sized, F.col("n_tokens"), F.col("source"), F.col("copies"))
+    sized, group = kept(sized, "token-counts"), F.col("copies")
+    if classes is not None:
+        sized = sized.join(kept(classes.distinct(), "classes"), "doc_id", "left")
+        group = F.when(F.col("has_words"), F.col("class_id")).otherwise(group)
+    return pack(sized, F.col("n_tokens"), F.col("source"), group)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the training sequences."""
-    return pack_documents(table(spark, folder, "documents"))
+    docs = table(spark, folder, "documents")
+    return pack_documents(docs, near_duplicate_classes(docs))

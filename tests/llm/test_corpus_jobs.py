@@ -162,6 +162,14 @@ def test_packing_counts_token_ids(spark):
     assert total == {i: len(whole.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
 
 
+def test_near_copies_of_different_sources_never_share_a_sequence(spark, scratch):
+    text = prose(21, 150)
+    rows = [(1, text, "a"), (2, text.replace("w1", "v1", 1), "b"), (3, "?!", "c"), (4, "?!", "d"), (5, prose(22, 20), "e")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    place = {r["doc_id"]: r["bin"] for r in packing.packed_documents(spark, scratch).collect()}
+    assert len(place) == 5 and place[1] != place[2] and place[3] != place[4]
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 3], [1, 2, 1, 4], [0, 0, 0, 0], 10) == [0, 1, 1, 0]
 
