@@ -1,7 +1,7 @@
 """Words of many texts at once, found and hashed in their UTF-8 bytes.
 
-A word is a run of ASCII letters, digits and characters beyond ASCII; A-Z count
-as a-z. Working on bytes with array operations costs a few nanoseconds a byte.
+A word is a run of ASCII letters, digits and characters beyond ASCII, or of anything
+but white space; A-Z count as a-z. Working on bytes with array operations costs a few nanoseconds a byte.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ import numpy as np
 
 from ridegrid.llm.corpus import mixed
 
+# Bytes that most slices of texts have at most.
+USUAL_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_IS_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+# Which bytes words are made of. Zero stands between texts.
+LETTERS_AND_DIGITS = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+NO_WHITE_SPACE = np.array([b not in b"\0 \t\n\v\f\r" for b in range(256)])
 # One random number a byte: a word's hash is a polynomial of them, modulo 2^64.
 _VALUE = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 
@@ -33,7 +37,6 @@ class Words:
         return np.searchsorted(self.first, word, side="right") - 1
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of the base, and those of its inverse."""
     both = []
@@ -44,12 +47,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def words(texts: Sequence[str]) -> Words:
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for texts of usual size, which a worker process keeps."""
+    return _powers(USUAL_BYTES)
+
+
+def words(texts: Sequence[str], made_of: np.ndarray = LETTERS_AND_DIGITS) -> Words:
     encoded = [t.encode("utf-8", "replace") for t in texts]
     data = np.frombuffer(b"\0" + b"\0".join(encoded) + b"\0", dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_WORD[data])) + 1
+    edges = np.flatnonzero(np.diff(made_of[data])) + 1
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << len(data).bit_length())
+    power, inverse = _usual_powers() if len(data) <= USUAL_BYTES else _powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUE[data] * power[: len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
