@@ -13,7 +13,7 @@ from ridegrid.session import shared_dir
 from ridegrid.sources.tables import table_path
 
 # Texts are worked on in slices of about this many characters, to bound memory.
-SLICE_CHARS = 2 << 20
+SLICE_CHARS = 1 << 20
 SLICE_TEXTS = 4096
 # Bits of the filter that is sent to every task before large rows are chosen by id: 4 MB, whatever the input.
 FILTER_BITS = 1 << 25
@@ -38,21 +38,24 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def chosen(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` whose id is in ``ids``, which has the same column and each id once.
+def likely_chosen(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` whose id is in ``ids``, and some others.
 
-    A filter of fixed size first drops most other rows where they are read, so that
-    their texts are not shuffled. The join after it is exact. The more ids there are,
-    the less the filter drops.
+    A filter of fixed size drops most other rows where they are read, so that their
+    texts are not shuffled. The more ids there are, the less it drops.
     """
     place = F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(FILTER_BITS)) + 1
     bit = F.bitmap_bit_position(place)
     filled = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = df.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(filled), "_bucket")
-    likely = likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*df.columns)
+    return likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*df.columns)
+
+
+def chosen(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` whose id is in ``ids``, which has the same column and each id once; its other columns are added."""
     # Spark would move a semi join below the filter; it leaves an inner join where it is.
-    return likely.join(ids, id_col)
+    return likely_chosen(df, ids, id_col).join(ids, id_col)
 
 
 def slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[slice]:
