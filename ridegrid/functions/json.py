@@ -24,10 +24,10 @@ def _parse_whole(text: Column, first: str) -> Column:
 
     Spark's parser stops after the first value. The text is therefore parsed as an
     array's first element with a mark after it: if anything else stands in the
-    text, the mark is not the second element.
+    text, the mark is not the second and last element.
     """
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
-    whole = F.try_variant_get(both, "$[1]", "string") == _MARK
+    whole = (F.try_variant_get(both, "$[1]", "string") == _MARK) & F.try_variant_get(both, "$[2]", "variant").isNull()
     begins = F.btrim(text, F.lit(" \t\r\n")).startswith(first)
     return F.when(begins & whole, F.try_variant_get(both, "$[0]", "variant"))
 

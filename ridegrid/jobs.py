@@ -18,12 +18,12 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.plans import feeds, kiosk, taxi, trips
+from ridegrid.plans import feeds, fleet, kiosk, taxi, trips
 from ridegrid.session import ensure_utc
 from ridegrid.sinks import messages as topic
 from ridegrid.sinks import tables as out
 from ridegrid.sources import tables, zones
-from ridegrid.streaming import feed, revenue
+from ridegrid.streaming import demand, feed, revenue
 
 log = logging.getLogger("ridegrid")
 
@@ -67,6 +67,24 @@ def replay_first(spark, args):
     topic.publish(msgs, "payload", args.dest, event_time="shifted_start")
 
 
+def publish_history(spark, args):
+    """Publish one JSON message per complete trip of the whole history, once for each topic."""
+    msgs = trips.history_messages(spark, args.tables)
+    topic.publish(msgs, "payload", args.dest, event_time="shifted_start", message_id="trip_id", batch="history")
+
+
+def demand_stream(spark, args):
+    """Trip starts per zone from a topic of trip messages, until stopped."""
+    z = zones.zones_table(tables.zone_shapes(spark, args.tables))
+    demand.start_demand_job(spark, args.source, z, args.dest, args.checkpoint, available_now=args.once).awaitTermination()
+
+
+def unify_trips(spark, args):
+    """The trips of both bike systems in one table, and those without a start time."""
+    fleet.unified_trips(spark, args.tables).write.parquet(f"{args.dest}/trips")
+    trips.bike_trip_rejects(spark, args.tables).write.parquet(f"{args.dest}/rejects")
+
+
 def sample(spark, args):
     """Log the 100 earliest trips."""
     for row in trips.sample_trips(spark, args.tables).orderBy("position").toLocalIterator():
@@ -105,6 +123,16 @@ def ingest_exports(spark, args):
     feeds.export_element_rejects(spark, args.tables).write.parquet(f"{args.dest}/element_rejects")
 
 
+def load_exports(spark, args):
+    """Typed trips of a folder of raw export files, and what was rejected."""
+    feeds.load_export_files(spark, args.source, args.dest)
+
+
+def load_lines(spark, args):
+    """Typed trips of a folder of raw JSON-lines files, and the rejected lines."""
+    feeds.load_line_files(spark, args.source, args.dest)
+
+
 def revenue_stream(spark, args):
     """Zone revenue panes from a message landing folder, until stopped."""
     z = zones.read_geojson(spark, args.zone_file) if args.zone_file else zones.zones_table(tables.zone_shapes(spark, args.tables))
@@ -133,16 +161,23 @@ JOBS = {
     "popular-station": popular,
     "replay": replay,
     "replay-first": replay_first,
+    "publish-history": publish_history,
+    "demand-stream": demand_stream,
+    "unify-trips": unify_trips,
     "sample": sample,
     "kiosk-replay": kiosk_replay,
     "ingest-trips": ingest_trips,
     "decode-messages": decode_messages,
     "ingest-lines": ingest_lines,
     "ingest-exports": ingest_exports,
+    "load-export-files": load_exports,
+    "load-line-files": load_lines,
     "revenue-stream": revenue_stream,
     "feed-stream": feed_stream,
     "daily-stream": daily_stream,
 }
+# Jobs that read a folder of raw files and no tables.
+FILE_JOBS = ("load-export-files", "load-line-files")
 
 
 def main(argv=None) -> None:
@@ -152,12 +187,15 @@ def main(argv=None) -> None:
     parser.add_argument("--zone-file", help="GeoJSON file of the zones; revenue-stream then needs no --tables")
     parser.add_argument("--dest", default=None, help="topic folder or output table")
     parser.add_argument("--as-of", type=_date, default=None, help="end of the replay week (YYYY-MM-DD)")
-    parser.add_argument("--source", help="landing folder of a stream")
+    parser.add_argument("--source", help="landing folder of a stream, or folder of raw files")
     parser.add_argument("--checkpoint", help="stream checkpoint folder (shared storage)")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--strict", action="store_true", help="fail on the first invalid record")
     args = parser.parse_args(argv)
-    if not args.tables and not (args.job == "revenue-stream" and args.zone_file):
+    if args.job in FILE_JOBS:
+        if not args.source or not args.dest:
+            parser.error("--source and --dest are required")
+    elif not args.tables and not (args.job == "revenue-stream" and args.zone_file):
         parser.error("--tables is required")
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"ridegrid-{args.job}").getOrCreate()

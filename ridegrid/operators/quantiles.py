@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
@@ -84,9 +84,12 @@ def nearest_rank(
     names: Sequence[str],
     accuracy: int = ACCURACY,
     gather_limit: int = GATHER_LIMIT,
+    ranks: Sequence[Column] | None = None,
 ) -> DataFrame:
     """One row per group: ``group`` columns, ``n`` and one column per quantile.
 
+    ``ranks`` gives other ranks in terms of ``n``, each next to its quantile's own at most.
+
     Null values are ignored. In the common case this is three passes over the
     values (sketch, counts, gather), shared by all quantiles.
     """
@@ -109,7 +112,8 @@ def nearest_rank(
         lo = F.col("_min") if q - eps <= 0 else F.col("_b")[2 * i]
         hi = F.col("_max") if q + eps >= 1 else F.col("_b")[2 * i + 1]
         # Decimal arithmetic: 0.95 * 20 must give rank 19, not 20.
-        r = F.ceil(F.lit(str(q)).cast("decimal(12,9)") * F.col("n")).cast("bigint")
+        r = ranks[i] if ranks else F.ceil(F.lit(str(q)).cast("decimal(12,9)") * F.col("n"))
+        r = r.cast("bigint")
         cols += [r.alias(f"r{i}"), lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
     brackets = sketch.select(*cols).cache()
     groups = brackets.count()
@@ -165,3 +169,10 @@ def nearest_rank(
         for i, name in enumerate(names)
     ]
     return out.select(*group, "n", *picks)
+
+
+def median(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group: ``group`` columns, ``n`` and the exact median, the mean of the middle two for an even ``n``."""
+    middle = [F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1]
+    found = nearest_rank(df, group, value, [0.5, 0.5], ["_lower", "_upper"], ranks=middle)
+    return found.select(*group, "n", ((F.col("_lower") + F.col("_upper")) / 2).alias(name))

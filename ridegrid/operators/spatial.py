@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.functions.json import once
+
 UNKNOWN_ZONE = "unknown"
 # Height of a band in degrees of latitude (about 110 m).
 BAND_HEIGHT = 0.001
@@ -140,9 +142,10 @@ def locate(
     probe = points.withColumn(key, F.when(x.isNotNull() & y.isNotNull(), band_of(y, band_height)))
     joined = probe.join(band_table, key, "left")
     hit = F.filter(F.col(zcol), lambda z: zone_contains(z, x, y))
-    first = F.get(hit, 0)
-    label = F.when(first.isNull(), F.lit(UNKNOWN_ZONE)).otherwise(first["name"])
-    joined = joined.withColumn(out, label)
+    # The test is made once for each point, although its result is used several times.
+    joined = joined.select("*", once(f"_hit_{out}", F.get(hit, 0)))
+    first = F.col(f"_hit_{out}")
+    joined = joined.withColumn(out, F.when(first.isNull(), F.lit(UNKNOWN_ZONE)).otherwise(first["name"]))
     if ord_out:
         joined = joined.withColumn(ord_out, first["ord"])
-    return joined.drop(key, zcol)
+    return joined.drop(key, zcol, f"_hit_{out}")

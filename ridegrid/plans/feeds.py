@@ -30,6 +30,11 @@ class InvalidFeedLine(RuntimeError):
     """Raised by strict ingestion on the first invalid line."""
 
 
+EXPORT_TRIP_COLUMNS = (
+    "tripduration", "starttime", "stoptime", "start_station_id", "start_station_name", "end_station_id", "end_station_name", "bikeid",
+)
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Valid feed lines as typed trips (``line_id, file_name`` and the trip columns)."""
     parsed = feeds.parse_lines(lines)
@@ -94,6 +99,36 @@ def export_element_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.export_element_rejects(tables.trip_exports(spark, folder))
 
 
+def trips_from_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed trips of a folder of JSON-array files, with their place in the file; equal elements of a file once."""
+    return feeds.element_trips(feeds.export_file_elements(spark, path)).select("export_id", "position", *EXPORT_TRIP_COLUMNS)
+
+
+def load_export_files(spark: SparkSession, path: str, table: str) -> None:
+    """Write the typed trips of a folder of export files to ``table``, and what was rejected beside them.
+
+    The tables are ``trips``, ``file_rejects`` (file_name, reason) and ``element_rejects``
+    (export_id, position, reason). Files are read once.
+    """
+    elements = feeds.export_file_elements(spark, path)
+    feeds.element_trips(elements).select("export_id", "position", *EXPORT_TRIP_COLUMNS).write.parquet(f"{table}/trips")
+    elements.where(F.col("reason").isNotNull()).select("file_name", "reason").write.parquet(f"{table}/file_rejects")
+    feeds.element_rejects(elements).write.parquet(f"{table}/element_rejects")
+
+
+def trips_from_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed trips of a folder of JSON-lines files, each with its file and line number."""
+    parsed = feeds.parse_lines(feeds.read_json_lines(spark, path))
+    return parsed.where(F.col("outcome") == "valid").select("file_name", "line_no", *TYPED_TRIP_COLUMNS)
+
+
+def load_line_files(spark: SparkSession, path: str, table: str) -> None:
+    """Write the typed trips of a folder of JSON-lines files to ``table/trips`` and all other lines to ``table/rejects``."""
+    trips_from_line_files(spark, path).write.parquet(f"{table}/trips")
+    rejects = line_rejects(feeds.read_json_lines(spark, path)).select("file_name", "line_no", "line", "reason")
+    rejects.write.parquet(f"{table}/rejects")
+
+
 def daily_trips_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     df = export_trips(spark, folder)
     return df.groupBy(times.day_label("starttime").alias("day")).agg(F.count(F.lit(1)).alias("trips"))

@@ -174,6 +174,12 @@ def replay_trips(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return df.select("trip_id", "shifted_start", replay_payload().alias("payload"))
 
 
+def history_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON message for each complete trip of the whole history, with its start shifted as in a replay."""
+    df = parsed_trips(spark, folder, *PAYLOAD_FIELDS, complete=True)
+    return df.select("trip_id", times.shift_years("start_ts", REPLAY_SHIFT_YEARS).alias("shifted_start"), replay_payload().alias("payload"))
+
+
 def replay_first_trips(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The first 100 replay-week trips by shifted start, unknown durations included."""
     df = replay_week(spark, folder, as_of, *PAYLOAD_FIELDS, complete=False)

@@ -7,10 +7,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.functions import times
+from ridegrid.operators import quantiles, spatial
 from ridegrid.operators import relational as rel
-from ridegrid.operators import spatial
 from ridegrid.plans import trips as trip_plans
-from ridegrid.sources import tables, zones
+from ridegrid.sources import messages, tables, zones
 
 
 # Largest located-position table joined to trips by broadcast.
@@ -86,35 +87,18 @@ def station_zones(spark: SparkSession, folder: str) -> DataFrame:
     return located.select("station_id", "latitude", "longitude", "borough")
 
 
-def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete trips counted from start zone to end zone.
+TRIP_ENDS = ("start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude")
+
+
+def with_trip_zones(df: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """``df`` with ``start_zone`` and ``end_zone`` in the place of the columns ``TRIP_ENDS``.
 
-    Stations are few and trips many, so each distinct station position is
-    located once and the trips join to the located positions on their start
-    and end coordinates.
+    Stations are few and trips many, so each distinct position is located once.
     """
-    df = rel.one_per_key(
-        trip_plans.trips(
-            spark,
-            folder,
-            "tripduration",
-            "start_station_latitude",
-            "start_station_longitude",
-            "end_station_latitude",
-            "end_station_longitude",
-        ).where(F.col("tripduration").isNotNull()),
-        "trip_id",
-    )
-    pairs = df.groupBy(
-        "start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    positions = (
-        pairs.select(F.col("start_station_latitude").alias("lat"), F.col("start_station_longitude").alias("lon"))
-        .union(pairs.select(F.col("end_station_latitude").alias("lat"), F.col("end_station_longitude").alias("lon")))
-        .distinct()
-    )
-    z = zones.zones_table(tables.zone_shapes(spark, folder))
-    located = spatial.locate(positions, "lon", "lat", z, out="zone").cache()
+    ends = df.select(*TRIP_ENDS).distinct()
+    positions = ends.select(F.col(TRIP_ENDS[0]).alias("lat"), F.col(TRIP_ENDS[1]).alias("lon"))
+    positions = positions.union(ends.select(*TRIP_ENDS[2:])).distinct()
+    located = spatial.locate(positions, "lon", "lat", zone_table, out="zone").cache()
     # One row per distinct station position: broadcast only below a checked size.
     small = located.count() <= POSITION_BROADCAST_LIMIT
     side = F.broadcast(located) if small else located
@@ -124,17 +108,65 @@ def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
         cond = [df[lat].eqNullSafe(zone[lat]), df[lon].eqNullSafe(zone[lon])]
         return df.join(zone, cond, "left").drop(zone[lat]).drop(zone[lon])
 
-    flows = with_zone(pairs, "start_station_latitude", "start_station_longitude", "start_zone")
-    flows = with_zone(flows, "end_station_latitude", "end_station_longitude", "end_zone")
+    df = with_zone(with_zone(df, *TRIP_ENDS[:2], "start_zone"), *TRIP_ENDS[2:], "end_zone")
+    return df.drop(*TRIP_ENDS)
+
+
+def _complete_trip_ends(spark: SparkSession, folder: str) -> DataFrame:
+    df = trip_plans.trips(spark, folder, "tripduration", *TRIP_ENDS)
+    return rel.one_per_key(df.where(F.col("tripduration").isNotNull()), "trip_id")
+
+
+def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete trips counted from start zone to end zone."""
+    pairs = _complete_trip_ends(spark, folder).groupBy(*TRIP_ENDS).agg(F.count(F.lit(1)).alias("trips"))
+    # Positions and flows are both taken from these few rows.
+    flows = with_trip_zones(pairs.cache(), zones.zones_table(tables.zone_shapes(spark, folder)))
     return flows.groupBy("start_zone", "end_zone").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
+def taxi_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Each taxi ride's zones and length: ``start_zone, end_zone, seconds``, from its first to its last message."""
+    point = ("latitude", "longitude")
+    df = messages.decode_unique(tables.taxi_messages(spark, folder), ("ride_id", *point))
+    df = df.where((F.col("outcome") == "valid") & F.col("ride_id").isNotNull())
+    ends = df.groupBy("ride_id").agg(
+        F.min(F.struct("event_ts", "message_id", *point)).alias("first"),
+        # Of several last messages, too, the lowest number counts.
+        F.max(F.struct("event_ts", -F.col("message_id"), *point)).alias("last"),
+    )
+    rides = ends.select(
+        F.col("first.latitude").alias("start_lat"), F.col("first.longitude").alias("start_lon"),
+        F.col("last.latitude").alias("end_lat"), F.col("last.longitude").alias("end_lon"),
+        times.seconds_between("last.event_ts", "first.event_ts").alias("seconds"),
+    )
+    index = spatial.prepare_index(zones.zones_table(tables.zone_shapes(spark, folder)))
+    rides = spatial.locate(rides, "start_lon", "start_lat", None, out="start_zone", index=index)
+    return spatial.locate(rides, "end_lon", "end_lat", None, out="end_zone", index=index).select("start_zone", "end_zone", "seconds")
+
+
+def bike_taxi_time_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Median travel times by bike and by taxi between zones, for pairs of zones that have both.
+
+    Trips and rides that start or end outside all named zones are left out.
+    """
+    pair = ["start_zone", "end_zone"]
+
+    def typical(trips: DataFrame, kind: str, count: str) -> DataFrame:
+        named = trips.where(" and ".join(f"{zone} is not null and {zone} <> '{spatial.UNKNOWN_ZONE}'" for zone in pair))
+        # The medians take several passes over the few columns that are left.
+        return quantiles.median(named.cache(), pair, "seconds", f"{kind}_median").withColumnRenamed("n", count)
+
+    ends = _complete_trip_ends(spark, folder).select(F.col("tripduration").alias("seconds"), *TRIP_ENDS)
+    bikes = typical(with_trip_zones(ends, zones.zones_table(tables.zone_shapes(spark, folder))), "bike", "bike_trips")
+    taxis = typical(taxi_rides(spark, folder), "taxi", "taxi_rides")
+    return bikes.join(taxis, pair).select(*pair, "bike_trips", "taxi_rides", "bike_median", "taxi_median")
+
+
 # --- overlaps --------------------------------------------------------------------
 
 # Grid cell (degrees) for pairing zones whose bounding boxes meet.
 PAIR_CELL_DEGREES = 0.01
-# Overlaps smaller than this (square degrees) are rounding noise of touching zones.
-MIN_OVERLAP_AREA = 1e-12
 
 
 def _x_at(edges: np.ndarray, y: float) -> np.ndarray:
@@ -232,5 +264,5 @@ def zone_overlap_areas(spark: SparkSession, folder: str) -> DataFrame:
         _pair_overlap, "ord_a int, ord_b int, overlap_area double"
     )
     areas = z.select(F.col("ord").alias("ord_b"), planar_area(F.col("polygons")).alias("area_b"))
-    out = overlaps.where(F.col("overlap_area") > MIN_OVERLAP_AREA).join(areas, "ord_b")
+    out = overlaps.where(F.col("overlap_area") > 0).join(areas, "ord_b")
     return out.select("ord_a", "ord_b", "overlap_area", (F.col("overlap_area") / F.col("area_b")).alias("share_of_b"))

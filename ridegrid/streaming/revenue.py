@@ -51,12 +51,13 @@ REQUIRED_REVENUE_COLUMNS = ("value", "window_start", "window_end")
 
 
 def message_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Messages landing as Parquet files of ``message_id, publish_time, attributes, data``."""
+    """Messages of a landing folder or of a topic that ``sinks.messages`` writes: ``message_id, publish_time, attributes, data``."""
     ensure_utc(spark)
     return (
         spark.readStream.schema(TAXI_MESSAGES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
+        .select(*TAXI_MESSAGES.fieldNames())
     )
 
 

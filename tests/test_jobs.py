@@ -21,7 +21,7 @@ def test_daily_counts_job_publishes_pairs(spark, scratch):
                                  trip(3, "2017-12-27T10:00:00")])
     dest = os.path.join(scratch, "topic")
     jobs.main(["daily-counts", "--tables", scratch, "--dest", dest, "--as-of", "2024-01-01"])
-    got = sorted(r["value"].decode() for r in spark.read.parquet(dest).collect())
+    got = sorted(r["data"].decode() for r in spark.read.parquet(dest).collect())
     assert got == ['["2017-12-26", 2]', '["2017-12-27", 1]']
 
 
@@ -31,7 +31,7 @@ def test_replay_job_carries_event_time(spark, scratch):
     jobs.main(["replay", "--tables", scratch, "--dest", dest, "--as-of", "2024-01-01"])
     (row,) = spark.read.parquet(dest).collect()
     assert row["attributes"]["ts"] == "2023-12-26T08:00:00.500000Z"
-    assert json.loads(row["value"])["starttime"] == "2017-12-26T08:00:00.5"
+    assert json.loads(row["data"])["starttime"] == "2017-12-26T08:00:00.5"
 
 
 def test_raw_feed_readers(spark, scratch):

@@ -154,4 +154,4 @@ def test_daily_counts_close_once_and_take_late_lines(spark, scratch):
     got = {r["day"]: r["trips"] for r in feed.daily_counts(spark, out).collect()}
     assert got == {"2024-06-10": 2, "2124-01-01": 1, "2024-06-12": 1, "2024-05-11": 1}
     sent = spark.read.parquet(f"{out}/messages").orderBy("batch").collect()
-    assert [json.loads(bytes(m["value"])) for m in sent] == [["2024-06-10", 1], ["2024-06-10", 2], ["2024-05-11", 1]]
+    assert [json.loads(bytes(m["data"])) for m in sent] == [["2024-06-10", 1], ["2024-06-10", 2], ["2024-05-11", 1]]
