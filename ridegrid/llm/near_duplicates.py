@@ -39,6 +39,9 @@ BAND_ROWS = 4
 LEAST_ESTIMATE = 0.6
 # Documents of a group that are compared at once, in one matrix: twice as many.
 BLOCK_DOCS = 512
+# Parts that a unit of time has in signatures, and points drawn at once for them.
+TIME_UNIT = 2.0**40
+DRAWN_AT_ONCE = 1 << 14
 
 SKETCH = "doc_id long, digest binary, bands array<long>, signature array<int>, bag array<int>"
 _TEXT_BITS = np.uint64(SLICE_TEXTS.bit_length() - 1)
@@ -76,30 +79,40 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     rate = np.maximum(low, 1.0)
     owner, weight = text[which], count[which]
-    state = mixed(shingle[which] + level.astype(np.uint64) + np.uint64(1))
-    time = -np.log(_uniform(state)) / rate
+    # Point k of a process comes from the k-th hash of its seed. Times are whole numbers, so sums do not depend on their order.
+    seed = mixed(shingle[which] + level.astype(np.uint64) + np.uint64(1))
+    time, drawn = np.zeros(len(which), dtype=np.int64), np.zeros(len(which), dtype=np.int64)
 
     total = np.maximum(np.bincount(text, weights=count, minlength=texts), 1)
-    until = registers * (np.log(registers) + 2) / total
+    until = registers * (np.log(registers) + 2) / total * TIME_UNIT
     filled = np.full((texts, registers), np.iinfo(np.uint64).max, dtype=np.uint64)
-    has = np.zeros(texts, dtype=bool)
-    has[text] = True
-    while True:
-        live = np.flatnonzero(time <= until[owner])
+    unfilled = np.zeros(texts, dtype=bool)
+    unfilled[text] = True
+    live = np.arange(len(which))
+    while len(live):
         while len(live):
-            point = mixed(state[live] ^ np.uint64(0x5BF03635))
-            inside = low[live] + _uniform(mixed(point)) * rate[live] <= weight[live]
-            seen, at = point[inside], live[inside]
+            # Few processes are left when texts are short; each then draws many points at once.
+            many = np.arange(1, max(1, DRAWN_AT_ONCE // len(live)) + 1)
+            state = mixed(seed[live][:, None] + (drawn[live][:, None] + many).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            gaps = -np.log(_uniform(state)) * (TIME_UNIT / rate[live])[:, None]
+            times = time[live][:, None] + np.cumsum(gaps.astype(np.int64), axis=1)
+            early = times <= until[owner[live]][:, None]
+            row, column = np.nonzero(early)
+            at, point = live[row], mixed(state[row, column] ^ np.uint64(0x5BF03635))
+            inside = low[at] + _uniform(mixed(point)) * rate[at] <= weight[at]
+            seen, when, at = point[inside], times[row, column][inside], at[inside]
             # Time first, then the point's own number, in one integer that sorts by time.
-            value = (time[at].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | (seen >> np.uint64(32))
+            value = (when.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | (seen >> np.uint64(32))
             np.minimum.at(filled, (owner[at], (seen % np.uint64(registers)).astype(np.int64)), value)
-            state[live] = mixed(state[live] + np.uint64(0x9E3779B97F4A7C15))
-            time[live] -= np.log(_uniform(state[live])) / rate[live]
-            live = live[time[live] <= until[owner[live]]]
-        short = has & (filled == np.iinfo(np.uint64).max).any(axis=1)
-        if not short.any():
-            return filled & np.uint64(0xFFFFFFFF)
-        until[short] *= 1.5
+            points = early.sum(axis=1)
+            some = points > 0
+            time[live[some]] = times[some, points[some] - 1]
+            drawn[live] += points
+            live = live[early[:, -1]]
+        unfilled &= (filled == np.iinfo(np.uint64).max).any(axis=1)
+        until[unfilled] *= 1.5
+        live = np.flatnonzero(unfilled[owner])
+    return filled & np.uint64(0xFFFFFFFF)
 
 
 def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

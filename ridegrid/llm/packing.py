@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.corpus import kept, table
 from ridegrid.llm.near_duplicates import near_duplicate_classes
-from ridegrid.llm.token_planes import pieces
+from ridegrid.llm.token_planes import token_counter
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 4096
@@ -104,8 +104,8 @@ def count_tokens(text: Column, tokenizer: str | None = None) -> Column:
 
     @F.pandas_udf("int")
     def count(texts: pd.Series) -> pd.Series:
-        known = pieces(shared.value)
-        return pd.Series([len(known.encode(t or "")) // 4 + 1 for t in texts], dtype="int32")
+        counter = token_counter(shared.value)
+        return pd.Series([counter.count(t or "") + 1 for t in texts], dtype="int32")
 
     return count(text)
 

@@ -11,7 +11,7 @@ decode alone, in any order, wherever a reader's tasks run.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +29,8 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 # Encoded pieces, and words, that a worker remembers at most; past that it starts afresh.
 KNOWN_PIECES = 800_000
+# Pieces, and words, whose number of ids a worker remembers at least.
+RECENT_COUNTS = 250_000
 
 CHUNKS = "part int, chunk int, first long, n_ids long, doc_ids array<long>, sizes array<int>, blocks array<array<binary>>"
 
@@ -57,7 +59,7 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece:
             ids = b""
-        elif piece.isprintable() and max(piece) < self.BEYOND_LATIN and "<|" not in piece:
+        elif self.is_plain(piece):
             ids = b"".join(map(self.word, self.PLAIN.findall(piece.lower())))
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
@@ -66,6 +68,9 @@ class Pieces(dict):
         self[piece] = ids
         return ids
 
+    def is_plain(self, piece: str) -> bool:
+        return piece.isprintable() and max(piece) < self.BEYOND_LATIN and "<|" not in piece
+
     def word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
@@ -85,6 +90,52 @@ def pieces(tokenizer_json: str) -> Pieces:
     return Pieces(tokenizer_json)
 
 
+class Recent(dict):
+    """Results of ``make``, kept for the arguments last asked for: ``size`` of them at least, twice as many at most."""
+
+    def __init__(self, make: Callable[[str], int], size: int):
+        self.make, self.size = make, size
+        self.older: dict[str, int] = {}
+
+    def __missing__(self, key: str) -> int:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class TokenCounter:
+    """Counts a text's ids as ``Pieces`` would encode them, in less time and memory than the ids take."""
+
+    def __init__(self, tokenizer_json: str):
+        self.encoder = Pieces(tokenizer_json)
+        self.words = Recent(self._word, RECENT_COUNTS)
+        self.pieces = Recent(self._piece, RECENT_COUNTS)
+
+    def _word(self, word: str) -> int:
+        return len(self.encoder.model.tokenize(word.translate(self.encoder.letters)))
+
+    def _piece(self, piece: str) -> int:
+        if not piece:
+            return 0
+        if self.encoder.is_plain(piece):
+            return sum(map(self.words.__getitem__, self.encoder.PLAIN.findall(piece.lower())))
+        return len(self.encoder.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def count(self, text: str) -> int:
+        return sum(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """One for each worker process, as with ``pieces``."""
+    return TokenCounter(tokenizer_json)
+
+
 def to_planes(ids: bytes) -> list[bytes]:
     """The byte planes of one block of 32-bit ids, lowest byte first, each compressed."""
     planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T
