@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.components import components
 from ridegrid.llm.corpus import SLICE_TEXTS, chosen, kept, mixed, slices, table
-from ridegrid.llm.near_duplicates import in_blocks
+from ridegrid.llm.near_duplicates import chained, in_blocks, overlaps
 from ridegrid.llm.words import NO_WHITE_SPACE, runs, words
 
 SHINGLE_WORDS = 5
@@ -181,24 +181,39 @@ def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.select(F.col("of_u").alias("u"), F.col("of_v").alias("v"))
 
 
-def _unfinished(common: DataFrame, members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) of sets that may be similar, share an entry of many groups, and are not of one component yet."""
+def _unfinished(common: DataFrame, members: DataFrame, found: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) of similar sets that share an entry of many groups and are not of one component in ``found`` yet.
+
+    Bitmaps first tell which sets may be similar; chains of those make up the groups whose sets
+    are then compared. A set gives one row in each block, however many others it resembles.
+    """
     classed = common.select("token", "group").join(members, "group").join(found, F.col("doc_id") == F.col("node"), "left")
     classed = classed.select("token", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     several = classed.groupBy("token").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     still_open = kept(classed.join(several.select("token"), "token"), "open-entries")
-    blocks = in_blocks(still_open, "token").join(sets.select("doc_id", "n", "bitmap"), "doc_id")
 
-    def close(rows: pd.DataFrame) -> pd.DataFrame:
+    def lookalikes(rows: pd.DataFrame) -> pd.DataFrame:
         bits, n = np.stack(rows["bitmap"]).view(np.uint64), rows["n"].to_numpy()
         differ = sum(np.bitwise_count(column[:, None] ^ column).astype(np.int32) for column in bits.T)
         least, most = np.minimum(n[:, None], n), np.maximum(n[:, None], n)
         near = (differ <= (least + most) * (100 - percent) // (100 + percent)) & (least * 100 >= most * percent)
         part, ids = rows["class"].to_numpy(), rows["doc_id"].to_numpy()
-        u, v = np.nonzero(near & (part[:, None] != part) & (ids[:, None] > ids))
-        return pd.DataFrame({"u": ids[u], "v": ids[v]})
+        near &= part[:, None] != part
+        some = near.any(axis=1)
+        return pd.DataFrame({"u": ids[some], "v": ids[chained(near)][some]})
 
-    return blocks.groupBy("token", "block").applyInPandas(close, "u long, v long").distinct()
+    def similar(rows: pd.DataFrame) -> pd.DataFrame:
+        first = chained(overlaps([np.asarray(x) for x in rows["shingles"]]) >= percent / 100)
+        ids = rows["doc_id"].to_numpy()
+        return pd.DataFrame({"u": ids, "v": ids[first]})[first != np.arange(len(ids))]
+
+    blocks = in_blocks(still_open, "token").join(sets.select("doc_id", "n", "bitmap"), "doc_id")
+    likely = kept(blocks.groupBy("token", "block").applyInPandas(lookalikes, "u long, v long").distinct(), "lookalikes")
+    groups = components(likely)
+    groups = groups.union(groups.select("component", "component")).distinct().toDF("doc_id", "group")
+    groups = kept(groups.join(still_open.select("doc_id", "class").distinct(), "doc_id"), "lookalike-groups")
+    full = kept(full_sets(chosen(docs, groups.select("doc_id"))), "lookalike-sets")
+    return in_blocks(groups, "group").join(full, "doc_id").groupBy("group", "block").applyInPandas(similar, "u long, v long")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -240,8 +255,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = kept(_expanded(pairs, members).union(within.where("u > v").select("u", "v")), "set-pairs")
 
     links = kept(verified(pairs, sets, given, percent), "links")
-    more = _unfinished(common, members, components(links), sets, percent)
-    found = components(links.union(kept(verified(more, sets, given, percent), "more-links")))
+    more = _unfinished(common, members, components(links), sets, given, percent)
+    found = components(links.union(kept(more, "more-links")))
 
     of_set = members.join(found, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("component_id"))
     of_doc = sets.select("doc_id", "n", "digest").join(of_set, "digest").select("doc_id", "n", "component_id").distinct()

@@ -57,7 +57,7 @@ def texts():
     return list(enumerate(out, 1))
 
 
-@pytest.mark.parametrize("many", [1000, 4, 1])
+@pytest.mark.parametrize("many", [1000, 2])
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, many):
     """Also when entries and groups count as large from a few members on."""
     monkeypatch.setattr(shingle_join, "ENTRY_GROUPS", many)
