@@ -2,13 +2,14 @@
 
 Found are e-mail and IP addresses, phone, card, social-security and bank account
 numbers, long hexadecimal secrets, and persons' names (after a title or as a known
-given name with a surname). A surrogate depends on a secret key and on the entity
+given name with a surname, and from then on the surname alone). A surrogate depends on a secret key and on the entity
 alone, whatever its format, so every mention of one entity gets the same
 surrogate in its own format. Digits stay digits and letters letters, in their
 case; card numbers keep their checksum's validity; names keep gender and script.
 
 Each distinct entity is compared with all others once: two entities never share a
-surrogate, and no surrogate is an entity that occurs in the texts.
+surrogate, and no surrogate is an entity that occurs in the texts. Given names are
+the exception: each stands for another of its group, which may occur as well.
 """
 
 from __future__ import annotations
@@ -22,16 +23,39 @@ from ridegrid.llm.corpus import kept, table
 
 # Common given names by script and gender; a name is replaced by another of its group.
 GIVEN_NAMES = {
-    ("latin", "f"): "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Margaret Emily Charlotte Sophie Camille Juliette Hannah Katharina Claudia Sabine Carmen Isabel Lucia Marta".split(),
-    ("latin", "m"): "James John Robert Michael William David Richard Thomas Charles Daniel Pierre Jacques Philippe Antoine Hans Klaus Stefan Matthias Carlos Miguel Javier Alejandro".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия".split(),
-    ("cyrillic", "m"): "Иван Александр Дмитрий Сергей Андрей Алексей Михаил Николай Владимир Павел".split(),
+    ("latin", "f"): (
+        "Alice Amanda Amy Andrea Angela Anna Barbara Camille Carmen Carol Caroline Catherine Charlotte Christine Claudia Deborah Diana "
+        "Donna Elena Elizabeth Emily Emma Hannah Helen Isabel Jane Jennifer Jessica Julia Juliette Karen Katharina Laura Linda Lisa Lucia "
+        "Margaret Maria Marta Mary Michelle Nancy Nicole Olivia Patricia Rachel Rebecca Sabine Sandra Sarah Sophie Susan Teresa Victoria"
+    ).split(),
+    ("latin", "m"): (
+        "Adam Alejandro Alexander Andrew Anthony Antoine Benjamin Brian Carlos Charles Christopher Daniel David Edward Eric Francisco "
+        "George Hans Henry Jacques James Jason Javier John Jonathan Joseph Juan Kevin Klaus Luis Martin Matthew Matthias Michael Miguel "
+        "Nicholas Patrick Paul Peter Philippe Pierre Richard Robert Samuel Simon Stefan Stephen Steven Thomas Timothy Walter William"
+    ).split(),
+    ("cyrillic", "f"): (
+        "Алина Анастасия Анна Валентина Вера Галина Дарья Екатерина Елена Ирина Ксения Людмила Марина Мария Надежда Наталья Нина Ольга "
+        "Светлана София Татьяна Юлия"
+    ).split(),
+    ("cyrillic", "m"): (
+        "Александр Алексей Андрей Антон Борис Василий Виктор Владимир Григорий Дмитрий Евгений Иван Игорь Константин Максим Михаил "
+        "Николай Олег Павел Пётр Сергей Юрий"
+    ).split(),
 }
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora".split()
 
-_NAMES = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+
+def _either(words: list[str]) -> str:
+    """A pattern for any of the words that rules out most texts by their first letter."""
+    rest = {w[0]: [x[1:] for x in words if x[0] == w[0]] for w in words}
+    return "|".join(f"{first}(?:{'|'.join(more)})" for first, more in rest.items())
+
+
+_GIVEN = [n for names in GIVEN_NAMES.values() for n in names]
+_NAMES = _either(_GIVEN)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_SURNAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}(?!\p{L})"
+# A part after an apostrophe or hyphen belongs to the name only with a capital: O'Brien, but Smith's.
+_SURNAME = r"\p{Lu}(?:\p{L}|['’-]\p{Lu})*\p{Ll}(?!\p{L})"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]{0,40}[0-9])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
@@ -41,7 +65,7 @@ KINDS = {
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
     "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_NAMES})(?= {_SURNAME})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_NAMES}|{'|'.join(TITLES)})\.? ){_SURNAME}",
+    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_either(_GIVEN + TITLES)})\.? ){_SURNAME}",
 }
 
 
@@ -58,17 +82,19 @@ ENTITY = (
     + r"|(?=\p{Lu})" + _any("account") + ")|" + NAME + ")"
 )
 
+# After this many attempts short numbers gain digits, since those of their length may be used up.
+CROWDED = 8
+
 _ONSETS, _VOWELS = "b d f g k l m n p r s t v z".split(), "a e i o u".split()
 _ONSETS_CYRILLIC, _VOWELS_CYRILLIC = "б в г д з к л м н п р с т".split(), "а е и о у".split()
 
 
 def kind_of(entity: Column) -> Column:
     """The kind of a found entity; the shapes of the kinds exclude each other."""
-    given = [n for names in GIVEN_NAMES.values() for n in names]
     found = F.when(entity.contains("@"), "email")
     for kind in ("secret", "ip", "account", "card", "social", "phone"):
         found = found.when(entity.rlike(f"^(?:{KINDS[kind]})$"), kind)
-    return found.when(entity.isin(given), "given").otherwise("surname")
+    return found.when(entity.isin(_GIVEN), "given").otherwise("surname")
 
 
 def standard(kind: Column, entity: Column) -> Column:
@@ -127,6 +153,11 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
     ending = F.substring_index(host, ".", -1)
     site = _same_shape(F.lit("abcdefgh"), lambda place: _draw(key, host, attempt, place))
     address = F.concat(_same_shape(local, draw), F.lit("@"), site, F.lit(".example."), F.when(ending.isin("com", "net", "org"), ending).otherwise("com"))
+
+    def more(n: Column, part) -> Column:
+        """``n`` further parts, so that a crowded kind never runs out of surrogates."""
+        return F.array_join(F.transform(F.array_repeat(F.lit(0), n.cast("int")), lambda _, i: part(i + 100)), "")
+
     octets = F.transform(F.split(entity, r"\."), lambda _, i: (draw(i) % 254 + 1).cast("string"))
 
     shaped = _same_shape(entity, draw)
@@ -135,10 +166,11 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
     card = F.concat(F.substring(shaped, F.lit(1), F.length(shaped) - 1), last.cast("string"))
     country = F.length(F.regexp_replace(entity, r"\D", "")) - 10
     prefix = F.when(country > 0, F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0)).otherwise("")
-    phone = F.concat(prefix, F.substring(shaped, F.length(prefix) + 1, F.length(shaped)))
+    phone = F.concat(prefix, F.substring(shaped, F.length(prefix) + 1, F.length(shaped)), more(F.floor(attempt / CROWDED), lambda i: (draw(i) % 10).cast("string")))
 
     def syllables(onsets: list[str], vowels: list[str]) -> Column:
-        return F.concat(*(_pick(x, draw(F.lit(i))) for i, x in enumerate([onsets, vowels] * 3)))
+        first = (_pick(x, draw(F.lit(i))) for i, x in enumerate([onsets, vowels] * 3))
+        return F.concat(*first, more(attempt, lambda i: F.concat(_pick(onsets, draw(i)), _pick(vowels, draw(i + 1000)))))
 
     cyrillic = F.concat(syllables(_ONSETS_CYRILLIC, _VOWELS_CYRILLIC), F.when(entity.rlike("[ая]$"), "нова").otherwise("нов"))
     surname = F.initcap(F.when(entity.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(F.concat(syllables(_ONSETS, _VOWELS), _pick(_ONSETS, draw(F.lit(6))))))
@@ -167,10 +199,11 @@ def _given_surrogates(key: str) -> dict[str, str]:
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) for a table of distinct entities, without collisions.
+    """(entity, kind, surrogate) for a table of distinct entities, without collisions.
 
     Where two entities draw the same surrogate, or one draws an entity of the
-    texts, all but the first draw again until every surrogate is free.
+    texts, all but the first draw again until every surrogate is free. Names grow
+    with each attempt and short numbers after some, so there is always room.
     """
     kind, entity = F.col("kind"), F.col("entity")
     forms = kept(entities.select("entity", kind_of(entity).alias("kind")).select("entity", "kind", standard(kind, entity).alias("same")), "entities")
@@ -186,34 +219,45 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
             break
         drawn = drawn.select("kind", "same", "entity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
     found = forms.join(drawn.select("kind", "same", "attempt"), ["kind", "same"])
-    return found.select("entity", surrogate(key, kind, entity, F.col("attempt")).alias("surrogate"))
+    return found.select("entity", "kind", surrogate(key, kind, entity, F.col("attempt")).alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """``docs`` with the personal data in their texts replaced; all other columns stay.
 
-    ``count_col`` adds the number of replacements. Null and empty texts, and texts
-    without personal data, stay as they are and are never shuffled.
+    A surname that a text gives in full once is replaced wherever it stands alone in
+    that text. ``count_col`` adds the number of replacements, those lone surnames not
+    counted. Null and empty texts, and texts without personal data, stay as they are
+    and are never shuffled.
     """
     text = F.col(text_col)
     # Without a digit or an @ there can only be names, which are quicker to find.
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ENTITY), 0)).otherwise(F.regexp_extract_all(text, F.lit(NAME), 0))
     found = F.coalesce(found, F.array().cast("array<string>"))
-    names = docs.columns
-    number = [] if count_col is None else [F.size("_found").alias(count_col)]
-    given = docs.withColumn("_found", found)
-    clean = given.where(F.size("_found") == 0).select(*names, *number)
-    personal = kept(given.where(F.size("_found") > 0), "personal-texts")
-
-    lists = personal.select("_found").distinct()
-    list_key = F.sha2(F.array_join("_found", "\n"), 256)
-    mentions = lists.select(list_key.alias("_key"), F.posexplode("_found").alias("pos", "entity"))
+    result = ["row.*"] if count_col is None else ["row.*", F.size("found").alias(count_col)]
+    given = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    clean = given.where(F.size("found") == 0).select(*result)
+    personal = kept(given.where(F.size("found") > 0), "personal-texts")
+
+    list_key = F.sha2(F.array_join("found", "\n"), 256)
+    mentions = personal.select("found").distinct().select(list_key.alias("key"), F.posexplode("found").alias("pos", "entity"))
     surrogates = kept(distinct_surrogates(mentions.select("entity").distinct(), key), "surrogate-table")
-    placed = mentions.join(surrogates, "entity").groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("pos", "surrogate"))).alias("_new"))
+    surname = F.when(F.col("kind") == "surname", F.struct("entity", "surrogate"))
+    placed = mentions.join(surrogates, "entity").groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "surrogate"))).alias("new"), F.collect_set(surname).alias("surnames")
+    )
+
+    def without_surnames(gap: Column) -> Column:
+        def one(rest: Column, name: Column) -> Column:
+            alone = F.concat(F.lit(r"(?<!\p{L})"), name["entity"], F.lit(r"(?!\p{L})"))
+            return F.when(rest.contains(name["entity"]), F.regexp_replace(rest, alone, name["surrogate"])).otherwise(rest)
+
+        return F.aggregate("surnames", gap, one)
 
-    new = F.transform(F.split(text, ENTITY, -1), lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("_new.surrogate"), i), F.lit(""))))
-    texts = personal.withColumn("_key", list_key).join(placed, "_key")
-    changed = texts.withColumn(text_col, F.array_join(new, "")).select(*names, *number)
+    gaps = F.split(F.col("row")[text_col], ENTITY, -1)
+    new = F.transform(gaps, lambda gap, i: F.concat(without_surnames(gap), F.coalesce(F.get(F.col("new.surrogate"), i), F.lit(""))))
+    texts = personal.withColumn("key", list_key).join(placed, "key")
+    changed = texts.withColumn("row", F.col("row").withField(text_col, F.array_join(new, ""))).select(*result)
     return clean.unionByName(changed)
 
 

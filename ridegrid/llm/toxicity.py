@@ -27,8 +27,10 @@ from ridegrid.llm.corpus import slices, table
 
 # Labelled documents of each class that the models are fitted on, at most.
 SAMPLE_PER_CLASS = 1500
-# Of these, the documents of each class whose lines the chain itself learns from.
+# Of these, the documents of each class whose lines the chain itself learns from,
+# besides those that it needs to see every sign in this many documents.
 CHAIN_PER_CLASS = 250
+SIGN_DOCUMENTS = 5
 TOXIC_FROM = 0.7
 BEGINNINGS = range(4, 10)
 LINE_WORDS = 64
@@ -39,6 +41,11 @@ SCORED = "score double, spans array<struct<start:int,end:int,probability:double>
 _WORD = re.compile(r"[^\W_]+")
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, each character in its old place (only one letter grows in lower case)."""
+    return text.replace("\u0130", "i").lower()
+
+
 def signs(word: str) -> list[str]:
     """What may mark a word as toxic: the word, and its beginnings (with a star)."""
     return [word, *(word[:n] + "*" for n in BEGINNINGS if n < len(word))]
@@ -113,6 +120,19 @@ def toxic_signs(documents: list[list[str]], toxic: np.ndarray) -> set[str]:
     return found
 
 
+def covering(documents: list[list[str]], toxic: np.ndarray, marks: set[str]) -> list[int]:
+    """The first documents of each class, and later ones with signs that too few of those before them hold."""
+    seen: Counter[str] = Counter()
+    chosen = []
+    for label in (0, 1):
+        for n, i in enumerate(np.flatnonzero(toxic == label)):
+            held = {s for w in set(documents[i]) for s in signs(w) if s in marks}
+            if n < CHAIN_PER_CLASS or any(seen[s] < SIGN_DOCUMENTS for s in held):
+                chosen.append(int(i))
+                seen.update(held)
+    return chosen
+
+
 def fit_chain(documents: list[list[str]], marks: set[str], steps: int = 80, rate: float = 0.25) -> Field:
     """Fit the field to lines of labelled words by gradient ascent on their likelihood."""
     lines = [d[i : i + LINE_WORDS] for d in documents for i in range(0, len(d), LINE_WORDS)]
@@ -123,11 +143,11 @@ def fit_chain(documents: list[list[str]], marks: set[str], steps: int = 80, rate
     pairs = np.array([(i, s) for i, w in enumerate(words) for s in of_word[w]], dtype=np.int64).reshape(-1, 2)
     label = np.zeros(len(words))
     label[pairs[:, 0]] = 1
-    inner = np.ones(len(words), dtype=bool)
-    inner[first[:-1][np.diff(first) > 0]] = False
-    to = np.flatnonzero(inner)
-    before, after = label[to - 1], label[to]
-    seen = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
+    # Every line starts as if a harmless word stood before it.
+    start = np.zeros(len(words), dtype=bool)
+    start[first[:-1][np.diff(first) > 0]] = True
+    before = np.where(start, 0.0, np.roll(label, 1))
+    seen = np.array([((1 - before) * label).sum(), (before * (1 - label)).sum(), (before * label).sum()])
 
     model = Field({})
     theta = np.concatenate([np.zeros(len(number)), [model.bias, model.enter, model.leave, model.stay]])
@@ -138,7 +158,7 @@ def fit_chain(documents: list[list[str]], marks: set[str], steps: int = 80, rate
         forward, backward = chain(odds, first, model)
         both = forward * backward
         miss = label - both / (1 + both)
-        r, s = forward[to - 1], odds[to] * backward[to]
+        r, s = np.where(start, 0.0, np.roll(forward, 1)), odds * backward
         parts = np.stack([np.exp(model.enter) * s, r * np.exp(model.leave), r * np.exp(model.stay) * s])
         expected = (parts / (1 + parts.sum(axis=0))).sum(axis=1)
         gradient = np.concatenate([np.bincount(pairs[:, 1], miss[pairs[:, 0]], minlength=len(number)), [miss.sum()], seen - expected])
@@ -177,13 +197,13 @@ class Scorer:
 
 def fit(texts: list[str], toxic: list[int], class_sizes: dict[int, int] | None = None) -> Field:
     """Fit both models. ``class_sizes`` gives the labels' true numbers where the sample has other shares."""
-    documents = [_WORD.findall((t or "").lower()) for t in texts]
+    documents = [_WORD.findall(lowered(t or "")) for t in texts]
     label = np.array(toxic, dtype=float)
     if not 0 < label.sum() < len(label):
         share = (label.sum() + 1) / (len(label) + 2)
         return Field({}, document=[float(np.log(share / (1 - share))), 0.0, 0.0])
-    few = [i for y in (0, 1) for i in np.flatnonzero(label == y)[:CHAIN_PER_CLASS]]
-    model = fit_chain([documents[i] for i in few], toxic_signs(documents, label))
+    marks = toxic_signs(documents, label)
+    model = fit_chain([documents[i] for i in covering(documents, label, marks)], marks)
     scorer = Scorer(model)
     x = scorer.evidence(scorer.probabilities(documents))
     sizes = class_sizes or Counter(toxic)
@@ -225,11 +245,11 @@ def toxicity(text: Column, model: Field, spark: SparkSession) -> Column:
         scorer, texts = Scorer(shared.value), column.fillna("").tolist()
         scores, spans = [], []
         for part in slices(texts, 8 << 20):
-            found = scorer.probabilities([_WORD.findall(t.lower()) for t in texts[part]])
+            found = scorer.probabilities([_WORD.findall(lowered(t)) for t in texts[part]])
             scores += scorer.scores(found).tolist()
             for text, p in zip(texts[part], found, strict=True):
                 toxic = p > 0.5
-                places = [m.span() for m in _WORD.finditer(text.lower())] if toxic.any() else []
+                places = [m.span() for m in _WORD.finditer(lowered(text))] if toxic.any() else []
                 spans.append([{"start": places[i][0], "end": places[i][1], "probability": float(p[i])} for i in np.flatnonzero(toxic)])
         return pd.DataFrame({"score": scores, "spans": spans})
 

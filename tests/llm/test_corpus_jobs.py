@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -134,6 +135,26 @@ def test_names_in_underscores_are_replaced_in_place(spark):
     assert first != "Mary" and last != "Smith" and got[1] == "in 1999 " + got[0]
 
 
+def test_surnames_alone_are_replaced_too(spark):
+    text = "John Smith came home. Later Smith left, and Sarah Miller's son wrote to Smithson. Miller read it."
+    given = spark.createDataFrame([(1, text, "a", "b"), (2, "plain", None, None)], "doc_id long, text string, found string, key string")
+    got = surrogates.replace_personal_data(given, "key").orderBy("doc_id").collect()
+    pattern = r"(\w+) (\w+) came home\. Later \2 left, and (\w+) (\w+)'s son wrote to Smithson\. \4 read it\."
+    assert not {"John", "Smith", "Sarah", "Miller"} & set(re.fullmatch(pattern, got[0]["text"]).groups())
+    assert (got[0]["found"], got[0]["key"], got[1]["text"]) == ("a", "b", "plain")
+
+
+def test_surrogates_never_run_out(spark, monkeypatch):
+    """More names and short numbers than the shortest surrogates can stand for."""
+    for letters in ("_ONSETS", "_VOWELS"):
+        monkeypatch.setattr(surrogates, letters, ["b"])
+    names = [f"N{a}{b}" for a in "abc" for b in "de"]
+    numbers = [f"+{n:04d}" for n in range(10_000)]
+    entities = spark.createDataFrame([(e,) for e in names + numbers], "entity string")
+    got = [r["surrogate"] for r in surrogates.distinct_surrogates(entities, "key").collect()]
+    assert len(set(got)) == len(got) == len(names + numbers) and not set(got) & set(names + numbers)
+
+
 def test_packing_places_every_token_once_without_conflicts(docs):
     size = packing.count_tokens(F.col("text"))
     rows = packing.pack(docs, size, F.col("source"), packing.copies(F.col("text")), capacity=512).collect()
@@ -232,3 +253,33 @@ def test_toxic_words_are_found_in_context():
     found = scorer.probabilities([toxicity._WORD.findall(t) for t in tests])
     scores = scorer.scores(found)
     assert scores[1] > 0.7 > 0.3 > scores[0] and scores[2] < 0.3 and found[1].argmax() == 50
+
+
+def test_every_toxic_sign_has_a_weight():
+    """The made-up rude word "zorvex" occurs only in toxic documents behind those that the chain reads first."""
+    n = toxicity.CHAIN_PER_CLASS
+    texts = [prose(i, 40) for i in range(2 * n + 140)]
+    label = [0] * n + [1] * (n + 140)
+    rude = ["grubnik" if i < 2 * n + 100 else "zorvex" for i in range(len(texts))]
+    texts = [t[: 5 * (i % 30)] + f" {r} " + t[5 * (i % 30) :] if y else t for i, (t, r, y) in enumerate(zip(texts, rude, label))]
+    scorer = toxicity.Scorer(toxicity.fit(texts, label))
+    found = scorer.probabilities([prose(9001, 30).split() + [w] for w in ("zorvex", "harmless")])
+    assert found[0][-1] > 0.5 > found[1][-1]
+
+
+def test_toxic_spans_point_into_the_given_text(spark):
+    model = toxicity.Field({"grubnik": 9.0}, document=[-3.0, 6.0, 0.0])
+    text = "\u0130\u0130 said Grubnik"
+    row = spark.createDataFrame([(text,)], "text string").select(toxicity.toxicity(F.col("text"), model, spark).alias("s")).first()["s"]
+    assert [text[x["start"] : x["end"]] for x in row["spans"]] == ["Grubnik"] and row["score"] > 0.5
+
+
+def test_forward_backward_equals_a_sum_over_all_labellings():
+    model, odds = toxicity.Field({}, enter=-1.0, leave=0.3, stay=0.7), np.array([0.2, 3.0, 0.5, 1.5])
+    forward, backward = toxicity.chain(odds, np.array([0, 4]), model)
+    step = {(0, 0): 1.0, (0, 1): np.exp(-1.0), (1, 0): np.exp(0.3), (1, 1): np.exp(0.7)}
+    total, toxic = 0.0, np.zeros(4)  # a harmless word stands before the first
+    for labels in itertools.product((0, 1), repeat=4):
+        weight = np.prod([o if y else 1.0 for o, y in zip(odds, labels)]) * np.prod([step[p] for p in zip((0, *labels), labels)])
+        total, toxic = total + weight, toxic + weight * np.array(labels)
+    assert np.allclose(forward * backward / (1 + forward * backward), toxic / total)
