@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder)
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is not there."""
+    fs, folder = _path(spark, path)
+    return [found.getPath().getName() for found in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def write_folder(df: DataFrame, parent: str, name: str) -> bool:
     """Write ``df`` as the folder ``name`` of ``parent``, unless that is there already; tell whether it was written."""
     spark = df.sparkSession
