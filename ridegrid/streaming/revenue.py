@@ -160,6 +160,13 @@ _TOTAL_SCHEMA = "borough string, window_start timestamp_ntz, window_end timestam
 _STATE_SCHEMA = "total double"
 
 
+def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per zone and window of each Arrow batch, where the messages are read."""
+    for rows in batches:
+        sums = rows.groupby(["borough", "window_start", "window_end"], dropna=False, as_index=False)
+        yield sums.agg({"publish_time": "max", "meter_increment": "sum"})
+
+
 def _accumulate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add this batch's increments of one zone and window to its running total."""
     if state.hasTimedOut:
@@ -197,7 +204,10 @@ def start_running_totals_job(
     index = (index[0].cache(), index[1])
     rows = counted(decoded_stream(message_stream(spark, source_dir, files_per_trigger)), index)
     keyed = rows.select("borough", *_window_columns(), "publish_time", "meter_increment")
-    totals = keyed.groupBy("borough", "window_start").applyInPandasWithState(
+    # A busy zone's messages are summed in many tasks before its one state takes them. The
+    # schema is passed on whole because it marks the column that the watermark follows.
+    sums = keyed.mapInPandas(_partial_sums, keyed.schema)
+    totals = sums.groupBy("borough", "window_start").applyInPandasWithState(
         _accumulate, _TOTAL_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(running_totals_writer(updates_dir)).option(
