@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,16 +92,14 @@ def global_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq", p
     )
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     sizes = ordered.groupBy(part.alias("p")).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(sizes, key=lambda r: r["p"]):
-        offsets[int(row["p"])] = running
-        running += int(row["count"])
-    if not offsets:
+    if not sizes:
         return ordered.drop("_mid").withColumn(seq_col, F.lit(None).cast("bigint")).limit(0)
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    counts = {int(row["p"]): int(row["count"]) for row in sizes}
+    before = [0, *accumulate(counts.get(p, 0) for p in range(max(counts)))]
+    # An array finds an offset by its place, so a row costs the same whatever the number of partitions.
+    offset = F.get(F.lit(before).cast("array<bigint>"), part.cast("int"))
     position = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return ordered.withColumn(seq_col, (offset_map[part] + position + 1).cast("bigint")).drop("_mid")
+    return ordered.withColumn(seq_col, (offset + position + 1).cast("bigint")).drop("_mid")
 
 
 def most_frequent(value: Column) -> Column:
