@@ -138,7 +138,7 @@ def revenue_stream(spark, args):
     z = zones.read_geojson(spark, args.zone_file) if args.zone_file else zones.zones_table(tables.zone_shapes(spark, args.tables))
     q = revenue.start_revenue_job(
         spark, args.source, z, f"{args.dest}/revenue", f"{args.dest}/ride_sketches", f"{args.dest}/rejects",
-        args.checkpoint, available_now=args.once,
+        args.checkpoint, available_now=args.once, compact_every=revenue.BATCHES_PER_COMPACTION,
     )
     q.awaitTermination()
 

@@ -32,13 +32,25 @@ def names(spark: SparkSession, path: str) -> list[str]:
 
 def write_folder(df: DataFrame, parent: str, name: str) -> bool:
     """Write ``df`` as the folder ``name`` of ``parent``, unless that is there already; tell whether it was written."""
-    spark = df.sparkSession
+    return write_parts({"": df}, parent, name)
+
+
+def write_parts(parts: dict[str, DataFrame], parent: str, name: str) -> bool:
+    """As ``write_folder``, for several tables that appear together, each as a subfolder of its name."""
+    spark = next(iter(parts.values())).sparkSession
     final = f"{parent.rstrip('/')}/{name}"
     if exists(spark, final):
         return False
     hidden = f"{parent.rstrip('/')}/_unfinished-{uuid.uuid4().hex}"
-    df.write.parquet(hidden)
+    for part, df in parts.items():
+        df.write.parquet(f"{hidden}/{part}" if part else hidden)
     fs, written = _path(spark, hidden)
     if not fs.rename(written, _path(spark, final)[1]):
         raise OSError(f"{hidden} could not be renamed to {final}")
     return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Call this only for folders that the same run has written."""
+    fs, folder = _path(spark, path)
+    fs.delete(folder, True)

@@ -11,43 +11,44 @@ Two jobs:
 
 * ``start_revenue_job`` writes, per micro-batch: *discarding panes* (each
   zone and window's increments that arrived in this batch) to the revenue
-  table, per-pane ride sketches, and the quarantined invalid messages. A
-  key's panes sum to its total; the table's content merged per key is the
-  final revenue.
-* ``start_running_totals_job`` keeps a running sum per zone and window in
-  Spark's state store (``applyInPandasWithState``) and emits the updated total
-  of every key that received data, tagged with the batch number. State expires
-  once the publish-time watermark passes the window end plus the lateness.
-
-Redelivered copies are dropped by message id within a publish-time horizon
-(copies repeat the original's publish time), with bounded state.
+  table, per-pane ride sketches, the quarantined invalid messages, and the
+  valid ones that came too late for their window. A key's panes sum to its
+  total; the table's content merged per key is the final revenue.
+* ``start_running_totals_job`` emits, per micro-batch, the new total of every
+  zone and window that received data, tagged with the batch number.
+
+Every message is counted once or set aside with its reason, however far behind
+the newest one it lands: there is no watermark that could drop it (see
+``streaming.copies``). Totals so far come from the compacted revenue table, so a
+batch costs the same however many came before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ridegrid.functions import times
 from ridegrid.operators import sketches, spatial
 from ridegrid.plans.taxi import ALLOWED_LATENESS_SECONDS, REVENUE_WINDOW_SECONDS, on_time
 from ridegrid.session import ensure_utc
+from ridegrid.sinks import folders
+from ridegrid.sinks.panes import PaneTable
 from ridegrid.sinks.tables import read_batches, require_not_null, write_batch
 from ridegrid.sources import messages
 from ridegrid.sources.schemas import TAXI_MESSAGES
+from ridegrid.streaming.copies import first_copies, remember
 
-# Redelivered copies arrive within this publish-time horizon of the original.
-REDELIVERY_HORIZON = "10 minutes"
 EARLY_PANE_INTERVAL = "5 seconds"
+# Batches between two compactions of a table that a running job keeps small.
+BATCHES_PER_COMPACTION = 60
 REVENUE_COLUMNS = ("borough", "value", "window_start", "window_end")
 # Body fields the revenue jobs read.
 STREAM_FIELDS = ("ride_id", "latitude", "longitude", "meter_increment")
 REQUIRED_REVENUE_COLUMNS = ("value", "window_start", "window_end")
+LATE_COLUMNS = ("message_id", "publish_time", "borough", "meter_increment")
+_LATE = "message_id bigint, publish_time timestamp, borough string, meter_increment double, window_start timestamp_ntz, window_end timestamp_ntz"
 
 
 def message_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -61,18 +62,17 @@ def message_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     )
 
 
-def decoded_stream(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies, then decode (event time, body fields, outcome)."""
-    unique = stream.withWatermark("publish_time", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["message_id"])
-    return messages.decode(unique, STREAM_FIELDS)
+def decoded_once(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """A micro-batch's new messages, each once, decoded (event time, body fields, outcome)."""
+    return messages.decode(first_copies(batch, batch_id, seen_dir), STREAM_FIELDS)
 
 
-def counted(decoded: DataFrame, index: tuple[DataFrame, bool], lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """Valid, on-time messages with zone and window (batch or micro-batch frame)."""
+def in_windows(decoded: DataFrame, index: tuple[DataFrame, bool]) -> DataFrame:
+    """The valid messages with zone and window ``w``, and whether they were published in time for it."""
     valid = decoded.where(F.col("outcome") == "valid")
     located = spatial.locate(valid, "longitude", "latitude", None, index=index)
     windowed = located.withColumn("w", times.epoch_window("event_ts", REVENUE_WINDOW_SECONDS))
-    return windowed.where(on_time(lateness))
+    return windowed.withColumn("on_time", on_time(ALLOWED_LATENESS_SECONDS))
 
 
 def _window_columns() -> list:
@@ -82,27 +82,37 @@ def _window_columns() -> list:
     ]
 
 
-def revenue_batch_writer(index: tuple[DataFrame, bool], table_dir: str, sketch_dir: str, rejects_dir: str):
-    """``foreachBatch`` function writing panes, ride sketches and rejects of a batch."""
+def _panes(rows: DataFrame) -> DataFrame:
+    panes = rows.where("on_time").groupBy("borough", "w").agg(F.sum("meter_increment").alias("value"))
+    return require_not_null(panes.select("borough", "value", *_window_columns()), REQUIRED_REVENUE_COLUMNS, "revenue")
+
+
+def revenue_batch_writer(
+    index: tuple[DataFrame, bool], table: PaneTable, sketch_dir: str, rejects_dir: str, compact_every: int | None = None
+):
+    """``foreachBatch`` function writing panes, ride sketches, rejects and late messages of a batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        seen_dir = f"{table.folder}/seen"
+        decoded = decoded_once(batch, batch_id, seen_dir).persist()
+        rows = in_windows(decoded, index).persist()
         try:
-            rejects = batch.where(F.col("outcome") != "valid").select(
+            rejects = decoded.where(F.col("outcome") != "valid").select(
                 "message_id", "publish_time", "data", messages.reject_reason(F.col("outcome")).alias("reason")
             )
             write_batch(rejects, rejects_dir, batch_id)
-            rows = counted(batch, index).persist()
-            panes = rows.groupBy("borough", "w").agg(F.sum("meter_increment").alias("value"))
-            panes = panes.select("borough", "value", *_window_columns())
-            write_batch(require_not_null(panes, REQUIRED_REVENUE_COLUMNS, "revenue"), table_dir, batch_id)
-            rides = rows.where(F.col("ride_id").isNotNull()).groupBy("borough", "w").agg(
+            write_batch(rows.where("not on_time").select(*LATE_COLUMNS, *_window_columns()), f"{table.folder}/late", batch_id)
+            rides = rows.where("on_time and ride_id is not null").groupBy("borough", "w").agg(
                 sketches.distinct_sketch(F.col("ride_id")).alias("rides_sketch")
             )
             write_batch(rides.select("borough", *_window_columns(), "rides_sketch"), sketch_dir, batch_id)
-            rows.unpersist()
+            table.append(_panes(rows), batch_id)
+            remember(decoded, batch_id, seen_dir)
         finally:
-            batch.unpersist()
+            rows.unpersist()
+            decoded.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     return write
 
@@ -117,33 +127,39 @@ def start_revenue_job(
     checkpoint_dir: str,
     available_now: bool = False,
     files_per_trigger: int = 1,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the revenue stream: early discarding panes about every 5 s.
 
     ``available_now`` processes what has landed and stops (for scheduled runs
-    and tests); otherwise panes fire every ``EARLY_PANE_INTERVAL``.
+    and tests); otherwise panes fire every ``EARLY_PANE_INTERVAL``. With
+    ``compact_every``, the panes are merged after that many batches each time;
+    ``merged_revenue`` stays the same, but ``revenue_panes`` loses merged panes.
     """
     index = spatial.prepare_index(zones)
     index = (index[0].cache(), index[1])
-    stream = decoded_stream(message_stream(spark, source_dir, files_per_trigger))
-    writer = stream.writeStream.foreachBatch(revenue_batch_writer(index, table_dir, sketch_dir, rejects_dir)).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    write = revenue_batch_writer(index, PaneTable(spark, table_dir), sketch_dir, rejects_dir, compact_every)
+    stream = message_stream(spark, source_dir, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EARLY_PANE_INTERVAL)
     return writer.start()
 
 
 def revenue_panes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every pane appended so far (``borough, value, window_start, window_end, batch``)."""
-    return read_batches(spark, table_dir)
+    """Every pane whose batch is kept (``borough, value, window_start, window_end, batch``)."""
+    return read_batches(spark, f"{table_dir}/panes").select(*REVENUE_COLUMNS, "batch")
 
 
 def merged_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
     """The revenue table with panes merged per zone and window."""
-    panes = revenue_panes(spark, table_dir)
-    return panes.groupBy("borough", "window_start", "window_end").agg(F.sum("value").alias("value")).select(
-        *REVENUE_COLUMNS
-    )
+    return PaneTable(spark, table_dir).rows()
+
+
+def late_messages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The valid messages published too late to count for their window."""
+    if not folders.names(spark, f"{table_dir}/late"):
+        return spark.createDataFrame([], _LATE)
+    return spark.read.schema(_LATE).parquet(f"{table_dir}/late")
 
 
 def ride_estimates(spark: SparkSession, sketch_dir: str) -> DataFrame:
@@ -156,36 +172,25 @@ def ride_estimates(spark: SparkSession, sketch_dir: str) -> DataFrame:
 
 # --- running totals --------------------------------------------------------------
 
-_TOTAL_SCHEMA = "borough string, window_start timestamp_ntz, window_end timestamp_ntz, value double"
-_STATE_SCHEMA = "total double"
 
+def running_totals_writer(index: tuple[DataFrame, bool], table: PaneTable, updates_dir: str):
+    """``foreachBatch`` function writing the new totals of the zones and windows in a batch."""
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per zone and window of each Arrow batch, where the messages are read."""
-    for rows in batches:
-        sums = rows.groupby(["borough", "window_start", "window_end"], dropna=False, as_index=False)
-        yield sums.agg({"publish_time": "max", "meter_increment": "sum"})
-
-
-def _accumulate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add this batch's increments of one zone and window to its running total."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    total = state.get[0] if state.exists else 0.0
-    window_end = None
-    for pdf in batches:
-        total += float(pdf["meter_increment"].sum())
-        window_end = pdf["window_end"].iloc[0]
-    state.update((total,))
-    end_ms = int(pd.Timestamp(window_end).value // 1_000_000)
-    state.setTimeoutTimestamp(end_ms + ALLOWED_LATENESS_SECONDS * 1000)
-    yield pd.DataFrame({"borough": [key[0]], "window_start": [key[1]], "window_end": [window_end], "value": [total]})
-
-
-def running_totals_writer(updates_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("borough", "value", "window_start", "window_end"), updates_dir, batch_id)
+        seen_dir = f"{table.folder}/seen"
+        decoded = decoded_once(batch, batch_id, seen_dir).drop("attributes", "data", "body").persist()
+        try:
+            panes = _panes(in_windows(decoded, index)).persist()
+            table.append(panes, batch_id)
+            same = F.col("t.borough").eqNullSafe(F.col("p.borough")) & (F.col("t.window_start") == F.col("p.window_start"))
+            totals = table.rows().alias("t").join(panes.alias("p"), same, "left_semi")
+            write_batch(totals.select(*REVENUE_COLUMNS), f"{updates_dir}/updates", batch_id)
+            remember(decoded, batch_id, seen_dir)
+        finally:
+            panes.unpersist()
+            decoded.unpersist()
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
 
     return write
 
@@ -202,20 +207,12 @@ def start_running_totals_job(
     """Start the accumulating revenue stream: one running total per updated key and batch."""
     index = spatial.prepare_index(zones)
     index = (index[0].cache(), index[1])
-    rows = counted(decoded_stream(message_stream(spark, source_dir, files_per_trigger)), index)
-    keyed = rows.select("borough", *_window_columns(), "publish_time", "meter_increment")
-    # A busy zone's messages are summed in many tasks before its one state takes them. The
-    # schema is passed on whole because it marks the column that the watermark follows.
-    sums = keyed.mapInPandas(_partial_sums, keyed.schema)
-    totals = sums.groupBy("borough", "window_start").applyInPandasWithState(
-        _accumulate, _TOTAL_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(running_totals_writer(updates_dir)).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    write = running_totals_writer(index, PaneTable(spark, f"{updates_dir}/table"), updates_dir)
+    stream = message_stream(spark, source_dir, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EARLY_PANE_INTERVAL)
     return writer.start()
 
 
 def running_total_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    return read_batches(spark, updates_dir).select("batch", "borough", "value", "window_start", "window_end")
+    return read_batches(spark, f"{updates_dir}/updates").select("batch", "borough", "value", "window_start", "window_end")

@@ -83,6 +83,27 @@ def test_revenue_panes_restart_and_totals(spark, revenue_setup):
     assert rides[("inner", dt.datetime(2024, 6, 10, 0, 0))] == 2.0
 
 
+def test_messages_far_behind_count_once_and_late_ones_are_kept(spark, revenue_setup):
+    """A message that lands hours after newer ones counts, also in running totals; its copy doesn't."""
+    z, d = revenue_setup
+    straggler = message(20, "2024-06-10T00:02:30Z", at(151), body(32))
+    newer = message(21, "2024-06-10T09:00:00Z", at(9 * 3600), body(7))
+    for wave in [*WAVES, [newer], [straggler], [straggler, newer], [message(22, "2024-06-10T09:01:00Z", at(9 * 3600 + 60), body(1))]]:
+        _land(spark, d["land"], wave)
+    _run(revenue.start_revenue_job(spark, d["land"], z, d["table"], d["sketch"], d["rejects"], d["ckpt"],
+                                   available_now=True, compact_every=3))
+    _run(revenue.start_running_totals_job(spark, d["land"], z, d["updates"], d["ckpt2"], available_now=True))
+    want = {0: 47.0, 5: 10.0, 10: 100.0, 540: 8.0}
+    start = dt.datetime(2024, 6, 10)
+    merged = revenue.merged_revenue(spark, d["table"]).collect()
+    assert {(r["window_start"] - start).seconds // 60: r["value"] for r in merged} == want
+    last = {}
+    for r in revenue.running_total_updates(spark, d["updates"]).orderBy("batch").collect():
+        last[(r["window_start"] - start).seconds // 60] = r["value"]
+    assert last == want
+    assert [r["message_id"] for r in revenue.late_messages(spark, d["table"]).collect()] == [8]
+
+
 def test_running_totals_laws(spark, revenue_setup):
     z, d = revenue_setup
     for wave in WAVES:
