@@ -53,14 +53,3 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_days(spark: SparkSession, path: str, days, day_col: str = "wday") -> DataFrame:
-    """The ``day_col=<day>`` folders of a table written with ``by=[day_col]``.
-
-    Only the named folders are listed and read, so the cost follows the days
-    asked for, not the age of the table.
-    """
-    paths = [f"{path}/{day_col}={d}" for d in days]
-    df = spark.read.option("basePath", path).parquet(*paths)
-    return df.withColumn("batch", F.col("batch").cast("bigint")).withColumn(day_col, F.col(day_col).cast("date"))

@@ -2,9 +2,10 @@
 
 Feed files land in a folder in the order they are written; each row is one
 line (``line_id, file_name, written_at, line_no, line``). Every valid line
-counts, however late its file arrives, so the windowed results here are kept
-as per-batch partial results (panes, partial sums, mergeable sketches) that
-merge to exact totals, rather than as windows closed by a watermark.
+counts, however late its file arrives, so no watermark closes a window. Panes and
+sketches are kept by batch and merge to exact totals. Rankings and averages come from
+running totals: a batch reads the last totals of the days it touches, adds its own
+and writes the new ones, so it costs the same however many batches came before.
 ``start_daily_count_job`` publishes a day's count when the day closes, and again,
 corrected, whenever later lines change it.
 
@@ -17,7 +18,7 @@ batch replaces its own partition):
 * ``peak``     - peak-hour station counts per 2-hour window, and after each
   batch the current top-10 ranking of every window the batch touched, computed
   from running counts and published as one message per window;
-* ``duration`` - partial duration sums per 10-minute window, and the updated
+* ``duration`` - running duration sums per 10-minute window, and the updated
   average of every touched window published as a JSON message;
 * ``starts``   - per-day partial counts, start-text sketches and distinct
   start texts for the daily estimate.
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,8 +38,9 @@ from ridegrid.operators import sketches
 from ridegrid.plans.feeds import TYPED_TRIP_COLUMNS
 from ridegrid.plans.trips import DURATION_WINDOW_SECONDS, PEAK_RANKING_SIZE, STATION_WINDOW_SECONDS, daily_count_messages
 from ridegrid.session import ensure_utc
+from ridegrid.sinks import folders
 from ridegrid.sinks import messages as topic
-from ridegrid.sinks.tables import read_batches, read_days, write_batch
+from ridegrid.sinks.tables import read_batches, write_batch
 from ridegrid.sources import feeds
 from ridegrid.sources.schemas import TRIP_LINES
 
@@ -60,24 +62,6 @@ def _windowed(df: DataFrame, seconds: int) -> DataFrame:
     ).withColumn("window_end", F.col("w.end"))
 
 
-def _write_partials(df: DataFrame, path: str, batch_id: int) -> list:
-    """Write a batch's partial results by window day; return the days written."""
-    df = df.withColumn("wday", F.to_date("window_start"))
-    write_batch(df, path, batch_id, by=["wday"])
-    # One row per touched day: a handful of dates per micro-batch.
-    return [r["wday"] for r in df.select("wday").distinct().collect()]
-
-
-def _touched_running(spark: SparkSession, path: str, batch_id: int, days: list, touched: DataFrame,
-                     keys: list[str], sums: list[str]) -> DataFrame:
-    """Running sums over batches <= ``batch_id`` for the windows in ``touched``,
-    reading only the day folders this batch wrote to."""
-    parts = read_days(spark, path, days).where(F.col("batch") <= batch_id)
-    # The touched windows are few; Spark broadcasts them when its size estimate allows.
-    parts = parts.join(touched, "window_start", "left_semi")
-    return parts.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
-
-
 class FeedWriter:
     """``foreachBatch`` function maintaining the selected feed outputs under ``out_dir``."""
 
@@ -87,12 +71,12 @@ class FeedWriter:
         unknown = self.outputs - set(FEED_OUTPUTS)
         if unknown:
             raise ValueError(f"unknown feed outputs: {sorted(unknown)}")
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = feeds.parse_lines(batch).persist()
         try:
             valid = parsed.where(F.col("outcome") == "valid")
@@ -121,28 +105,51 @@ class FeedWriter:
                     event_time="window_start",
                 )
             if "peak" in self.outputs:
-                self._peak(spark, valid, batch_id)
+                self._peak(valid, batch_id)
             if "duration" in self.outputs:
-                self._duration(spark, valid, batch_id)
+                self._duration(valid, batch_id)
             if "starts" in self.outputs:
                 self._starts(valid, batch_id)
         finally:
             parsed.unpersist()
 
-    def _peak(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
+    def _add_to_totals(self, name: str, counts: DataFrame, batch_id: int, sums: list[str]) -> DataFrame:
+        """Add a batch's sums to the totals of its days; the new totals, persisted, marked where ``touched``.
+
+        The totals before are kept, as a batch that is repeated starts from them. Older ones
+        are removed if this writer wrote them.
+        """
+        spark, path = counts.sparkSession, self.path(name)
+        keys = ["wday", *(c for c in counts.columns if c not in sums)]
+        counts = counts.withColumn("wday", F.to_date("window_start")).withColumn("touched", F.lit(True))
+        before, old = [], []
+        # A micro-batch touches a handful of days.
+        for row in counts.select("wday").distinct().collect():
+            day = f"{path}/wday={row['wday']}"
+            stored = sorted(int(n[6:]) for n in folders.names(spark, day) if n.startswith("batch="))
+            earlier = [f"{day}/batch={b}" for b in stored if b < batch_id]
+            before += earlier[-1:]
+            old += earlier[:-1]
+            self._made.add(f"{day}/batch={batch_id}")
+        if before:
+            totals = spark.read.schema(counts.drop("touched").schema).option("basePath", path).parquet(*before)
+            counts = counts.unionByName(totals.drop("batch").withColumn("touched", F.lit(False)))
+        window = Window.partitionBy("window_start")
+        totals = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("touched").alias("touched"))
+        totals = totals.withColumn("touched", F.max("touched").over(window)).persist()
+        write_batch(totals.drop("touched"), path, batch_id, by=["wday"])
+        for folder in self._made.intersection(old):
+            folders.remove(spark, folder)
+            self._made.remove(folder)
+        return totals
+
+    def _peak(self, valid: DataFrame, batch_id: int) -> None:
         peak = _windowed(valid.where(times.in_peak_hours("starttime")), STATION_WINDOW_SECONDS)
         counts = peak.groupBy("window_start", "window_end", F.col("start_station_name").alias("station")).agg(
             F.count(F.lit(1)).alias("trips")
         )
-        days = _write_partials(counts, self.path("peak_counts"), batch_id)
-        if not days:
-            return
-        touched = counts.select("window_start").distinct()
-        running = _touched_running(
-            spark, self.path("peak_counts"), batch_id, days, touched, ["window_start", "window_end", "station"],
-            ["trips"],
-        )
-        ranked = rel.rank_top(running, "trips", "station", PEAK_RANKING_SIZE, by=["window_start"])
+        totals = self._add_to_totals("peak_totals", counts, batch_id, ["trips"])
+        ranked = rel.rank_top(totals.where("touched"), "trips", "station", PEAK_RANKING_SIZE, by=["window_start"])
         ranked = ranked.select("window_start", "window_end", "rank", "station", "trips").persist()
         write_batch(ranked, self.path("peak_rankings"), batch_id)
         msgs = ranked.groupBy("window_start").agg(
@@ -152,28 +159,23 @@ class FeedWriter:
         )
         topic.publish_batch(msgs, "message", self.path("peak_topic"), batch_id, event_time="window_start")
         ranked.unpersist()
+        totals.unpersist()
 
-    def _duration(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
+    def _duration(self, valid: DataFrame, batch_id: int) -> None:
         rows = _windowed(valid.where(F.col("tripduration").isNotNull()), DURATION_WINDOW_SECONDS)
-        partial = rows.groupBy("window_start", "window_end").agg(
+        sums = rows.groupBy("window_start", "window_end").agg(
             F.count(F.lit(1)).alias("trips"), F.sum("tripduration").alias("total")
         )
-        days = _write_partials(partial, self.path("duration_parts"), batch_id)
-        if not days:
-            return
-        touched = partial.select("window_start")
-        running = _touched_running(
-            spark, self.path("duration_parts"), batch_id, days, touched, ["window_start", "window_end"],
-            ["trips", "total"],
-        )
+        totals = self._add_to_totals("duration_totals", sums, batch_id, ["trips", "total"])
         body = F.to_json(
             F.struct(
                 F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss").alias("window_start"),
                 (F.col("total") / F.col("trips")).alias("average_duration"),
             )
         )
-        msgs = running.select("window_start", body.alias("message"))
+        msgs = totals.where("touched").select("window_start", body.alias("message"))
         topic.publish_batch(msgs, "message", self.path("duration_topic"), batch_id, event_time="window_start")
+        totals.unpersist()
 
     def _starts(self, valid: DataFrame, batch_id: int) -> None:
         rows = valid.where(F.col("tripduration").isNotNull()).withColumn("day", times.day_label("starttime"))
@@ -220,11 +222,10 @@ def final_peak_rankings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def duration_profile(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, f"{out_dir}/duration_parts")
-    out = parts.groupBy("window_start", "window_end").agg(F.sum("trips").alias("trips"), F.sum("total").alias("total"))
-    return out.select(
-        "window_start", "window_end", "trips", (F.col("total") / F.col("trips")).alias("average_duration")
-    )
+    totals = read_batches(spark, f"{out_dir}/duration_totals")
+    last = F.max_by(F.struct("trips", "total"), "batch").alias("last")
+    out = totals.groupBy("window_start", "window_end").agg(last).select("window_start", "window_end", "last.*")
+    return out.select("window_start", "window_end", "trips", (F.col("total") / F.col("trips")).alias("average_duration"))
 
 
 def daily_start_estimates(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -151,6 +151,8 @@ def test_feed_job_panes_rankings_and_loads(spark, scratch):
     assert ranks == [(1, "B", 3), (2, "A", 1)]
     loaded = sorted(r["line_id"] for r in feed.loaded_trips(spark, out).collect())
     assert loaded == [1, 2, 3, 4, 5, 7]
+    # Each day keeps its last totals and those before.
+    assert sorted(os.listdir(os.path.join(out, "duration_totals", "wday=2024-06-10"))) == ["batch=0", "batch=1"]
     prof = {r["window_start"].hour * 60 + r["window_start"].minute: r["trips"] for r in feed.duration_profile(spark, out).collect()}
     assert prof == {430: 1, 440: 1, 720: 1, 450: 1, 460: 1}
     est = {r["day"]: (r["trips"], r["distinct_starts"]) for r in feed.daily_start_estimates(spark, out).collect()}
@@ -176,3 +178,19 @@ def test_daily_counts_close_once_and_take_late_lines(spark, scratch):
     assert got == {"2024-06-10": 2, "2124-01-01": 1, "2024-06-12": 1, "2024-05-11": 1}
     sent = spark.read.parquet(f"{out}/messages").orderBy("batch").collect()
     assert [json.loads(bytes(m["data"])) for m in sent] == [["2024-06-10", 1], ["2024-06-10", 2], ["2024-05-11", 1]]
+
+
+def test_running_totals_of_many_batches_keep_two_folders(spark, scratch):
+    """The third batch of one run merges with the second and removes the first; a repeated one changes nothing."""
+    out = os.path.join(scratch, "out")
+    writer = feed.FeedWriter(out, ["peak", "duration"])
+    for batch_id in (0, 1, 2, 2):
+        name = "AB"[batch_id % 2]
+        lines = [_line(10 * batch_id + i, "2024-06-10T07:10:00", duration=100 * (batch_id + 1), name=name) for i in range(2)]
+        writer(spark.createDataFrame([tuple(r[f.name] for f in schemas.TRIP_LINES.fields) for r in lines], schemas.TRIP_LINES), batch_id)
+    (prof,) = feed.duration_profile(spark, out).collect()
+    assert (prof["trips"], prof["average_duration"]) == (6, 200.0)
+    ranks = feed.final_peak_rankings(spark, out).orderBy("rank").collect()
+    assert [(r["station"], r["trips"]) for r in ranks] == [("A", 4), ("B", 2)]
+    for name in ("peak_totals", "duration_totals"):
+        assert sorted(os.listdir(os.path.join(out, name, "wday=2024-06-10"))) == ["batch=1", "batch=2"]
