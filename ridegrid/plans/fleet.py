@@ -1,4 +1,4 @@
-"""Where bikes stand and how both bike systems' trips fit in one table."""
+"""Where bikes stand, how many are out, when riders start, and both bike systems' trips in one table."""
 
 from __future__ import annotations
 
@@ -59,6 +59,71 @@ def station_stock_needs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fleet_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the most trips under way at one moment, the first such moment, and the day's mean.
+
+    Only trips with a readable start and a later stop count, from the day they start
+    to the day they stop. The number under way is a running sum over all time, taken in three steps:
+    days, minutes of a day, moments of a minute. So no task sorts more than one minute's
+    moments, however many trips there are.
+    """
+    df = rel.one_per_key(trips(spark, folder, "starttime", "stoptime"), "trip_id")
+    df = df.select(times.parse_wallclock("starttime").alias("start"), times.parse_wallclock("stoptime").alias("stop"))
+    change = [F.struct(F.col(at).alias("at"), F.lit(n).alias("n")) for at, n in (("start", 1), ("stop", -1))]
+    events = df.where(F.col("stop") > F.col("start")).select(F.inline(F.array(*change)))
+    moments = events.groupBy("at").agg(F.sum("n").alias("n"))
+    # A day also begins with a moment, at which those under way are carried over.
+    midnights = moments.select(F.to_date("at").cast("timestamp_ntz").alias("at"), F.lit(0).cast("bigint").alias("n")).distinct()
+    moments = moments.unionByName(midnights).groupBy("at").agg(F.sum("n").alias("n"))
+    moments = moments.select("at", "n", F.to_date("at").alias("day"), F.date_trunc("minute", "at").cast("timestamp_ntz").alias("minute"))
+
+    within = Window.partitionBy("minute").orderBy("at")
+    so_far = moments.withColumn("under_way", F.sum("n").over(within))
+    day_end = (F.col("day") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz")
+    peak = F.max(F.struct("under_way", -F.unix_micros(F.col("at").cast("timestamp")))).alias("peak")
+    minutes = so_far.groupBy("day", "minute").agg(
+        peak, F.sum("n").alias("n"), F.sum(F.col("n") * times.seconds_between(day_end, "at")).alias("trip_seconds")
+    )
+    earlier = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    minutes = minutes.withColumn("peak", F.struct((F.col("peak.under_way") + before).alias("trips"), F.col("peak.col2").alias("minus_at")))
+    days = minutes.groupBy("day").agg(F.max("peak").alias("peak"), F.sum("n").alias("n"), F.sum("trip_seconds").alias("trip_seconds"))
+    # One row for each day of the calendar is left, which one task can sum up.
+    carried = F.coalesce(F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return days.withColumn("carried", carried).select(
+        "day",
+        (F.col("peak.trips") + F.col("carried")).alias("peak_trips"),
+        F.timestamp_micros(-F.col("peak.minus_at")).cast("timestamp_ntz").alias("peak_time"),
+        (F.col("carried") + F.col("trip_seconds") / 86400).alias("mean_trips"),
+    )
+
+
+def daily_peak_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The two hours with the most trip starts in each half of a day, as planners' fixed peak hours may miss them.
+
+    A frame begins on a 10-minute mark and stays within its half; of equal ones the earliest wins.
+    """
+    df = parsed_trips(spark, folder, "tripduration")
+    mark = F.floor((F.hour("start_ts") * 60 + F.minute("start_ts")) / 10).cast("int")
+    marks = df.groupBy(F.to_date("start_ts").alias("day"), mark.alias("mark")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count("tripduration").alias("timed"), F.sum("tripduration").alias("seconds")
+    )
+    # Ten minutes of trips belong to the up to twelve frames that begin in the two hours before, within the half.
+    noon = F.when(F.col("mark") < 72, 0).otherwise(72)
+    frames = F.sequence(F.greatest(F.col("mark") - 11, noon), F.least(F.col("mark"), noon + 60))
+    sums = marks.withColumn("frame", F.explode(frames)).groupBy("day", "frame").agg(
+        *[F.sum(c).alias(c) for c in ("trips", "timed", "seconds")]
+    )
+    half = F.when(F.col("frame") < 72, "morning").otherwise("evening").alias("half")
+    best = sums.groupBy("day", half).agg(F.max(F.struct("trips", -F.col("frame"), "timed", "seconds")).alias("best"))
+    best = best.select("day", "half", F.col("best.trips").alias("trips"), (-F.col("best.col2")).alias("frame"), "best.timed", "best.seconds")
+    start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("frame") * 10)
+    return best.select(
+        "day", "half", start.alias("frame_start"), (start + F.expr("INTERVAL 2 HOURS")).alias("frame_end"), "trips",
+        F.when(F.col("timed") > 0, F.col("seconds") / F.col("timed")).alias("average_duration"),
+    )
+
+
 def _rider_type(kind: str) -> Column:
     return F.lower(F.regexp_replace(kind, r"(?U)^\s+|\s+\z", ""))
 

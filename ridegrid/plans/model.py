@@ -8,6 +8,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.functions.geo import haversine_km
 from ridegrid.functions import times
 from ridegrid.plans.trips import parsed_trips
 
@@ -15,14 +16,6 @@ from ridegrid.plans.trips import parsed_trips
 MODEL_CUTOFF = _dt.datetime(2017, 10, 1)
 MAX_TRAIN_SECONDS = 86_400
 DISTANCE_BINS = 40
-EARTH_RADIUS_KM = 6371.0088
-
-
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
-    a = F.sin(dlat / 2) ** 2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(dlon / 2) ** 2
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
 def _features(df: DataFrame) -> DataFrame:

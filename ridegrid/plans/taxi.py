@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import times
+from ridegrid.functions.geo import haversine_km
 from ridegrid.operators import quantiles
 from ridegrid.operators import spatial
 from ridegrid.sources import messages, tables, zones
@@ -304,6 +305,31 @@ def ride_meter_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def zone_traffic_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast taxis move in each zone, in 5-minute windows, from the straight lines between a ride's points.
+
+    A line belongs to the zone and window of its earlier point. The meter plays no part, so
+    messages without a fare count too.
+    """
+    points = decoded_messages(spark, folder, ("ride_id", *POSITION)).dropna(subset=["event_ts", "ride_id", *POSITION])
+    following = F.lead(F.struct("event_ts", *POSITION)).over(Window.partitionBy("ride_id").orderBy("event_ts", "message_id"))
+    legs = points.withColumn("next", following).where(F.col("next").isNotNull())
+    legs = legs.select(
+        "ride_id", "event_ts", *POSITION,
+        haversine_km(F.col("latitude"), F.col("longitude"), F.col("next.latitude"), F.col("next.longitude")).alias("km"),
+        times.seconds_between("next.event_ts", "event_ts").alias("seconds"),
+    )
+    located = revenue_windows(spatial.locate(legs, "longitude", "latitude", zone_table(spark, folder)))
+    sums = [F.sum(c).alias(c) for c in ("km", "seconds")]
+    # Summing by ride first counts rides without keeping their ids for each zone.
+    rides = located.groupBy("borough", "w", "ride_id").agg(F.count(F.lit(1)).alias("legs"), *sums)
+    totals = rides.groupBy("borough", "w").agg(F.sum("legs").alias("legs"), F.count(F.lit(1)).alias("rides"), *sums)
+    return totals.select(
+        "borough", times.utc_wallclock("w.start").alias("window_start"), times.utc_wallclock("w.end").alias("window_end"),
+        "legs", "rides", F.when(F.col("seconds") > 0, F.col("km") * 3600 / F.col("seconds")).alias("speed_kmh"),
+    )
+
+
 def zone_revenue_by_hour_of_week(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median revenue of each zone in each hour of the week; hour 0 is Monday 00:00 UTC.
 
