@@ -143,6 +143,13 @@ def revenue_stream(spark, args):
     q.awaitTermination()
 
 
+def surge_stream(spark, args):
+    """Each zone's revenue beside what it usually earns at that hour, until stopped."""
+    z = zones.zones_table(tables.zone_shapes(spark, args.tables))
+    usual = taxi.zone_revenue_by_hour_of_week(spark, args.tables)
+    revenue.start_surge_job(spark, args.source, z, usual, args.dest, args.checkpoint, available_now=args.once).awaitTermination()
+
+
 def feed_stream(spark, args):
     """Feed-derived tables and topics from a feed landing folder, until stopped."""
     q = feed.start_feed_job(spark, args.source, args.dest, args.checkpoint, available_now=args.once)
@@ -173,6 +180,7 @@ JOBS = {
     "load-export-files": load_exports,
     "load-line-files": load_lines,
     "revenue-stream": revenue_stream,
+    "surge-stream": surge_stream,
     "feed-stream": feed_stream,
     "daily-stream": daily_stream,
 }

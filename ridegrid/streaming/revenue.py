@@ -7,7 +7,7 @@ lateness (300 s). That rule is applied as a filter on each message's own
 publish time, so it is exact whatever the batching, and no per-window state
 is needed to enforce it.
 
-Two jobs:
+Three jobs:
 
 * ``start_revenue_job`` writes, per micro-batch: *discarding panes* (each
   zone and window's increments that arrived in this batch) to the revenue
@@ -16,6 +16,8 @@ Two jobs:
   total; the table's content merged per key is the final revenue.
 * ``start_running_totals_job`` emits, per micro-batch, the new total of every
   zone and window that received data, tagged with the batch number.
+* ``start_surge_job`` compares such totals, hour by hour, with what each zone
+  usually earns.
 
 Every message is counted once or set aside with its reason, however far behind
 the newest one it lands: there is no watermark that could drop it (see
@@ -25,6 +27,8 @@ batch costs the same however many came before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -173,8 +177,18 @@ def ride_estimates(spark: SparkSession, sketch_dir: str) -> DataFrame:
 # --- running totals --------------------------------------------------------------
 
 
-def running_totals_writer(index: tuple[DataFrame, bool], table: PaneTable, updates_dir: str):
-    """``foreachBatch`` function writing the new totals of the zones and windows in a batch."""
+def _changed(totals: DataFrame, panes: DataFrame, key: str) -> DataFrame:
+    """The rows of ``totals`` whose zone and ``key`` are among those of a batch's ``panes``."""
+    same = F.col("t.borough").eqNullSafe(F.col("p.borough")) & (F.col(f"t.{key}") == F.col(f"p.{key}"))
+    return totals.alias("t").join(panes.alias("p"), same, "left_semi")
+
+
+def totals_writer(index: tuple[DataFrame, bool], out_dir: str, report: Callable[[DataFrame, DataFrame], DataFrame]):
+    """``foreachBatch`` function that adds a batch to a revenue table of its own and writes a report on it.
+
+    ``report`` takes the table's rows and the batch's panes. ``out_dir`` gets the folders
+    ``table`` and ``updates``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen_dir = f"{table.folder}/seen"
@@ -182,19 +196,30 @@ def running_totals_writer(index: tuple[DataFrame, bool], table: PaneTable, updat
         try:
             panes = _panes(in_windows(decoded, index)).persist()
             table.append(panes, batch_id)
-            same = F.col("t.borough").eqNullSafe(F.col("p.borough")) & (F.col("t.window_start") == F.col("p.window_start"))
-            totals = table.rows().alias("t").join(panes.alias("p"), same, "left_semi")
-            write_batch(totals.select(*REVENUE_COLUMNS), f"{updates_dir}/updates", batch_id)
+            write_batch(report(table.rows(), panes), f"{out_dir}/updates", batch_id)
             remember(decoded, batch_id, seen_dir)
-        finally:
             panes.unpersist()
+        finally:
             decoded.unpersist()
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
 
+    table = PaneTable(index[0].sparkSession, f"{out_dir}/table")
     return write
 
 
+def _start_totals_job(
+    spark: SparkSession, source_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str, report: Callable,
+    available_now: bool, files_per_trigger: int,
+) -> StreamingQuery:
+    index = spatial.prepare_index(zones)
+    index = (index[0].cache(), index[1])
+    stream = message_stream(spark, source_dir, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(totals_writer(index, out_dir, report)).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EARLY_PANE_INTERVAL)
+    return writer.start()
+
+
 def start_running_totals_job(
     spark: SparkSession,
     source_dir: str,
@@ -205,14 +230,58 @@ def start_running_totals_job(
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the accumulating revenue stream: one running total per updated key and batch."""
-    index = spatial.prepare_index(zones)
-    index = (index[0].cache(), index[1])
-    write = running_totals_writer(index, PaneTable(spark, f"{updates_dir}/table"), updates_dir)
-    stream = message_stream(spark, source_dir, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EARLY_PANE_INTERVAL)
-    return writer.start()
+
+    def report(totals: DataFrame, panes: DataFrame) -> DataFrame:
+        return _changed(totals, panes, "window_start").select(*REVENUE_COLUMNS)
+
+    return _start_totals_job(spark, source_dir, zones, updates_dir, checkpoint_dir, report, available_now, files_per_trigger)
 
 
 def running_total_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
     return read_batches(spark, f"{updates_dir}/updates").select("batch", "borough", "value", "window_start", "window_end")
+
+
+# --- surges ----------------------------------------------------------------------
+
+
+def compared(totals: DataFrame, usual: DataFrame) -> DataFrame:
+    """Revenue per zone and hour beside what the zone usually earns in that hour of the week."""
+    hours = totals.groupBy("borough", F.date_trunc("hour", "window_start").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.sum("value").alias("revenue")
+    )
+    hour_of_week = F.weekday("hour_start") * 24 + F.hour("hour_start")
+    same = F.col("h.borough").eqNullSafe(F.col("u.borough")) & (hour_of_week == F.col("u.hour_of_week"))
+    joined = hours.alias("h").join(usual.alias("u"), same, "left")
+    ratio = F.when(F.col("median_revenue") != 0, F.col("revenue") / F.col("median_revenue"))
+    return joined.select("h.borough", "hour_start", "revenue", F.col("median_revenue").alias("usual_revenue"), ratio.alias("ratio"))
+
+
+def start_surge_job(
+    spark: SparkSession,
+    source_dir: str,
+    zones: DataFrame,
+    usual: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """Compare each zone's revenue with the usual, hour by hour, while it comes in.
+
+    ``usual`` is what ``plans.taxi.zone_revenue_by_hour_of_week`` gives, one row per zone
+    and hour of the week. It is computed once, when the job starts. Every batch writes the
+    comparisons of the hours it changed, those still open included.
+    """
+    usual = usual.select("borough", "hour_of_week", "median_revenue").cache()
+
+    def report(totals: DataFrame, panes: DataFrame) -> DataFrame:
+        hours = panes.select("borough", F.date_trunc("hour", "window_start").cast("timestamp_ntz").alias("hour_start"))
+        return _changed(compared(totals, usual), hours, "hour_start")
+
+    return _start_totals_job(spark, source_dir, zones, out_dir, checkpoint_dir, report, available_now, files_per_trigger)
+
+
+def revenue_surges(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest comparison of every zone and hour."""
+    row = F.max_by(F.struct("revenue", "usual_revenue", "ratio"), "batch").alias("row")
+    return read_batches(spark, f"{out_dir}/updates").groupBy("borough", "hour_start").agg(row).select("borough", "hour_start", "row.*")
