@@ -1,10 +1,9 @@
 """Training examples from conversations: one for each assistant turn, with all earlier turns as its context.
 
-Written out, the contexts of a conversation of n turns hold about n^2 / 2 turns,
-so a very long conversation would swamp the job. The examples therefore share
-their context: each turn is formatted and stored once, and an example is the
-formatted text up to the end of its reply, of which only the reply is trained on.
-``expanded`` writes examples out in full where a trainer wants them so.
+An example is the formatted text of a conversation up to the end of one reply, and only
+that reply is trained on. The examples of a conversation of n turns therefore hold about
+n^2 / 2 turns. They are written out one by one from the conversation's turns, which cross
+the network once, so a task holds one conversation and one example at a time.
 
 A formatted turn is ``<|role|>``, a new line, the text, ``</s>`` and a new line.
 Control strings inside a text get a backslash after their first character;
@@ -17,9 +16,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.functions.json import once
+
 END = "</s>\n"
 # What may follow the first character of a control string: <s>, </s>, <|...|>, [INST], [/INST], <<SYS>>, <</SYS>>.
 _REST = r"(?=/?s>|\||/?INST\]|/?SYS>>)"
@@ -33,64 +34,74 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _REST, "$1$2")
 
 
+def _formatted(turn: Column) -> Column:
+    return F.concat(F.lit("<|"), F.url_encode(turn["role"]), F.lit("|>\n"), escaped(turn["text"]), F.lit(END))
+
+
 def examples(conversations: DataFrame) -> DataFrame:
-    """Formatted turns (conv_id, position, formatted, example, context_chars, loss_start, loss_end).
+    """Examples in full (conv_id, position, example, text, loss_start, loss_end, whole).
 
     ``conversations`` has conv_id, turn, role and text. Turns go by ``turn``, those
     without one first; ties go by role and text, and repeated rows stay. Null roles
-    and texts are empty. ``example`` numbers the assistant turns of a conversation
-    from 1 and is null for other turns. An example's text is that of all turns up
-    to its own; ``context_chars`` of it stand before the turn, and ``loss_start`` to
-    ``loss_end`` is the reply within ``formatted``.
+    and texts are empty. ``text`` holds the first ``position`` turns, and ``loss_start`` to
+    ``loss_end`` is the reply in it. ``example`` numbers a conversation's examples from 1.
+    If a conversation does not end with a reply, a row without ``example`` and loss holds
+    all of it. ``whole`` marks the rows that hold their whole conversation.
     """
-    role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", "position")
-    ordered = turns.withColumn("position", F.monotonically_increasing_id())
-    header = F.concat(F.lit("<|"), F.url_encode("role"), F.lit("|>\n"))
-    ordered = ordered.select(
-        "conv_id",
-        F.row_number().over(order).alias("position"),
-        (F.col("role") == "assistant").alias("reply"),
-        F.length(header).alias("loss_start"),
-        F.concat(header, escaped(F.col("text")), F.lit(END)).alias("formatted"),
+    role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
+    turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns"))
+    turns = turns.select(
+        "conv_id", F.transform("turns", lambda t: t["role"] == "assistant").alias("replies"), F.transform("turns", _formatted).alias("formatted")
     )
-    sofar = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    size = F.length("formatted")
-    return ordered.select(
+    n = F.size("formatted")
+    ends = F.filter(F.sequence(F.lit(1), n), lambda i: F.get("replies", i - 1) | (i == n))
+    found = turns.select("*", F.posexplode(ends).alias("before", "position"))
+    is_reply, last = F.get("replies", F.col("position") - 1), F.get("formatted", F.col("position") - 1)
+    found = found.select(
         "conv_id",
         "position",
-        "formatted",
-        F.when(F.col("reply"), F.count_if("reply").over(sofar)).alias("example"),
-        (F.sum(size).over(sofar) - size).alias("context_chars"),
-        F.when(F.col("reply"), F.col("loss_start")).alias("loss_start"),
-        F.when(F.col("reply"), size - len(END)).alias("loss_end"),
+        F.when(is_reply, F.col("before") + 1).alias("example"),
+        once("text", F.array_join(F.slice("formatted", 1, F.col("position")), "")),
+        F.when(is_reply, F.length(last) - F.instr(last, "|>\n") - 2).alias("from_end"),
+        (F.col("position") == n).alias("whole"),
     )
+    size = F.length("text")
+    return found.select(
+        "conv_id", "position", "example", "text", (size - F.col("from_end")).alias("loss_start"),
+        F.when(F.col("example").isNotNull(), size - len(END)).alias("loss_end"), "whole",
+    )
+
+
+_REPLY = "substring(text, loss_start + 1, loss_end - loss_start)"
 
 
 def expanded(found: DataFrame) -> DataFrame:
-    """Examples in full: conv_id, example, context and reply. For conversations of ordinary length."""
-    before = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    head = F.expr("left(formatted, loss_start)")
-    full = found.select(
-        "conv_id",
-        "example",
-        F.concat(F.array_join(F.collect_list("formatted").over(before), ""), head).alias("context"),
-        F.expr("substring(formatted, loss_start + 1, loss_end - loss_start)").alias("reply"),
-    )
-    return full.where(F.col("example").isNotNull())
+    """Examples cut in two: conv_id, example, context and reply."""
+    full = found.where(F.col("example").isNotNull())
+    return full.select("conv_id", "example", F.expr("left(text, loss_start)").alias("context"), F.expr(_REPLY).alias("reply"))
 
 
 def read_turns(found: DataFrame) -> DataFrame:
-    """Role and text of every formatted turn, and the text under its loss mask, all as first given."""
-    body = F.expr(f"substring(formatted, instr(formatted, '|>\\n') + 3, length(formatted) - instr(formatted, '|>\\n') - {2 + len(END)})")
-    return found.select(
+    """Role and text of every turn, and the text that is trained on, all as first given.
+
+    Turns are read from the text of the whole conversation, trained text from under the loss
+    mask of each example.
+    """
+    # No text holds an END of its own, as that would be escaped.
+    pieces = F.filter(F.split("text", END), lambda piece: piece != "")
+    nothing = F.lit(None).cast("string")
+    turns = F.when(F.col("whole"), F.transform(pieces, lambda piece, i: F.struct((i + 1).alias("position"), piece.alias("piece"), nothing.alias("trained"))))
+    trained = F.struct("position", nothing.alias("piece"), unescaped(F.expr(_REPLY)).alias("trained"))
+    read = F.concat(F.coalesce(turns, F.array()), F.when(F.col("example").isNotNull(), F.array(trained)).otherwise(F.array()))
+    rows = found.select("conv_id", F.explode(read).alias("r")).groupBy("conv_id", "r.position")
+    rows = rows.agg(F.max("r.piece").alias("piece"), F.max("r.trained").alias("trained"))
+    return rows.select(
         "conv_id",
         "position",
-        F.url_decode(F.regexp_extract("formatted", r"^<\|([^|]*)\|>", 1)).alias("role"),
-        unescaped(body).alias("text"),
-        unescaped(F.expr("substring(formatted, loss_start + 1, loss_end - loss_start)")).alias("trained"),
-        F.length("formatted").alias("chars"),
+        F.url_decode(F.regexp_extract("piece", r"^<\|([^|]*)\|>", 1)).alias("role"),
+        unescaped(F.expr("substring(piece, instr(piece, '|>\\n') + 3)")).alias("text"),
+        "trained",
+        (F.length("piece") + len(END)).alias("chars"),
     )
 
 

@@ -231,6 +231,21 @@ def test_chat_examples_read_back_as_given(spark):
     assert digest[1]["loss_sha256"] == hashlib.sha256((said + "b").encode()).hexdigest() and digest[2]["loss_chars"] == 0
 
 
+def test_every_reply_has_an_example_with_all_turns_before_it(spark):
+    """The turns are made up for the test; one says what ends a turn."""
+    rows = [(1, 3, "assistant", "d</s>\n"), (1, 0, "user", "a"), (1, 1, "assistant", ""), (1, 2, "user", "c"), (1, 4, "user", "e"), (2, 0, "assistant", "x")]
+    found = chat_examples.examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    first = "<|user|>\na</s>\n<|assistant|>\n</s>\n"
+    second = first + "<|user|>\nc</s>\n<|assistant|>\nd<\\/s>\n</s>\n"
+    got = [(r["example"], r["text"], r["whole"], r["text"][r["loss_start"] : r["loss_end"]] if r["example"] else None) for r in found.orderBy("conv_id", "position").collect()]
+    assert got == [
+        (1, first, False, ""), (2, second, False, "d<\\/s>\n"), (None, second + "<|user|>\ne</s>\n", True, None),
+        (1, "<|assistant|>\nx</s>\n", True, "x"),
+    ]
+    turns = chat_examples.read_turns(found).orderBy("conv_id", "position").collect()
+    assert [(r["text"], r["trained"]) for r in turns] == [("a", None), ("", ""), ("c", None), ("d</s>\n", "d</s>\n"), ("e", None), ("x", "x")]
+
+
 def test_web_records_refer_to_their_response(spark):
     page = "<html lang=en><title>T</title><script>x</script><p>a &amp; b<p>c"
     row = spark.createDataFrame([("1", "http://a.example/", page), ("2", None, None)], "k string, u string, h string")
