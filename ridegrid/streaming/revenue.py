@@ -104,8 +104,10 @@ def revenue_batch_writer(
             rejects = decoded.where(F.col("outcome") != "valid").select(
                 "message_id", "publish_time", "data", messages.reject_reason(F.col("outcome")).alias("reason")
             )
-            write_batch(rejects, rejects_dir, batch_id)
-            write_batch(rows.where("not on_time").select(*LATE_COLUMNS, *_window_columns()), f"{table.folder}/late", batch_id)
+            late = rows.where("not on_time").select(*LATE_COLUMNS, *_window_columns())
+            # Both are few among many messages: gathered, they fill one file rather than one for each task.
+            write_batch(rejects.hint("rebalance"), rejects_dir, batch_id)
+            write_batch(late.hint("rebalance"), f"{table.folder}/late", batch_id)
             rides = rows.where("on_time and ride_id is not null").groupBy("borough", "w").agg(
                 sketches.distinct_sketch(F.col("ride_id")).alias("rides_sketch")
             )

@@ -104,6 +104,17 @@ def test_messages_far_behind_count_once_and_late_ones_are_kept(spark, revenue_se
     assert [r["message_id"] for r in revenue.late_messages(spark, d["table"]).collect()] == [8]
 
 
+def test_rejects_and_late_messages_of_a_batch_share_a_file(spark, revenue_setup):
+    z, d = revenue_setup
+    bad = [message(100 + i, "bad", at(480), body(1)) for i in range(40)]
+    late = [message(200 + i, "2024-06-10T00:04:30Z", at(600), body(1)) for i in range(40)]
+    _land(spark, d["land"], bad + late)
+    _run(revenue.start_revenue_job(spark, d["land"], z, d["table"], d["sketch"], d["rejects"], d["ckpt"], available_now=True))
+    for folder in (d["rejects"], os.path.join(d["table"], "late")):
+        assert spark.read.parquet(folder).count() == 40
+        assert len([f for f in os.listdir(os.path.join(folder, "batch=0")) if f.endswith(".parquet")]) == 1
+
+
 def test_running_totals_laws(spark, revenue_setup):
     z, d = revenue_setup
     for wave in WAVES:
