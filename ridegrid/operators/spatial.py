@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.json import once
+from ridegrid.session import in_memory
 
 UNKNOWN_ZONE = "unknown"
 # Height of a band in degrees of latitude (about 110 m).
@@ -111,7 +112,7 @@ def index_size(index: DataFrame) -> int:
 def prepare_index(zones: DataFrame, band_height: float = BAND_HEIGHT) -> tuple[DataFrame, bool]:
     """Band table (cached: it is built once and probed by every lookup) and
     whether it is small enough to broadcast."""
-    index = band_index(zones, band_height).cache()
+    index = in_memory(band_index(zones, band_height))
     return index, index_size(index) <= BROADCAST_EDGE_LIMIT
 
 

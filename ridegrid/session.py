@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FITTING_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -18,6 +20,21 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def in_memory(df: DataFrame) -> DataFrame:
+    """Persist ``df`` in as many partitions as its size asks for.
+
+    Spark otherwise keeps one for each shuffle partition, however small, and every
+    later read of the frame runs that many tasks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_FITTING_CACHES)
+    conf.set(_FITTING_CACHES, "true")
+    try:
+        return df.persist()
+    finally:
+        conf.set(_FITTING_CACHES, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -8,8 +8,10 @@ pane is written exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ())
     )
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, and fail if any of them does.
+
+    A small write mostly waits for planning and for the file system.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All batches written by ``write_batch`` (with the ``batch`` column)."""
     reader = spark.read

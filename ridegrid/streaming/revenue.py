@@ -36,10 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ridegrid.functions import times
 from ridegrid.operators import sketches, spatial
 from ridegrid.plans.taxi import ALLOWED_LATENESS_SECONDS, REVENUE_WINDOW_SECONDS, on_time
-from ridegrid.session import ensure_utc
+from ridegrid.session import ensure_utc, in_memory
 from ridegrid.sinks import folders
 from ridegrid.sinks.panes import PaneTable
-from ridegrid.sinks.tables import read_batches, require_not_null, write_batch
+from ridegrid.sinks.tables import read_batches, require_not_null, side_by_side, write_batch
 from ridegrid.sources import messages
 from ridegrid.sources.schemas import TAXI_MESSAGES
 from ridegrid.streaming.copies import first_copies, remember
@@ -51,6 +51,7 @@ REVENUE_COLUMNS = ("borough", "value", "window_start", "window_end")
 # Body fields the revenue jobs read.
 STREAM_FIELDS = ("ride_id", "latitude", "longitude", "meter_increment")
 REQUIRED_REVENUE_COLUMNS = ("value", "window_start", "window_end")
+LOCATED_COLUMNS = ("message_id", "publish_time", "event_ts", "meter_increment", "outcome", "borough")
 LATE_COLUMNS = ("message_id", "publish_time", "borough", "meter_increment")
 _LATE = "message_id bigint, publish_time timestamp, borough string, meter_increment double, window_start timestamp_ntz, window_end timestamp_ntz"
 
@@ -66,16 +67,21 @@ def message_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     )
 
 
-def decoded_once(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """A micro-batch's new messages, each once, decoded (event time, body fields, outcome)."""
-    return messages.decode(first_copies(batch, batch_id, seen_dir), STREAM_FIELDS)
+def located_once(batch: DataFrame, batch_id: int, seen_dir: str, index: tuple[DataFrame, bool], *more) -> DataFrame:
+    """A micro-batch's new messages, each once: event time, increment, outcome, zone and the columns ``more``.
+
+    They are kept in memory for the writes of the batch, without their raw form.
+    """
+    decoded = messages.decode(first_copies(batch, batch_id, seen_dir), STREAM_FIELDS)
+    located = in_memory(spatial.locate(decoded, "longitude", "latitude", None, index=index).select(*LOCATED_COLUMNS, *more))
+    located.count()  # Several writes read it at the same time: none should have to make it.
+    return located
 
 
-def in_windows(decoded: DataFrame, index: tuple[DataFrame, bool]) -> DataFrame:
-    """The valid messages with zone and window ``w``, and whether they were published in time for it."""
-    valid = decoded.where(F.col("outcome") == "valid")
-    located = spatial.locate(valid, "longitude", "latitude", None, index=index)
-    windowed = located.withColumn("w", times.epoch_window("event_ts", REVENUE_WINDOW_SECONDS))
+def in_windows(located: DataFrame) -> DataFrame:
+    """The valid messages with their window ``w``, and whether they were published in time for it."""
+    valid = located.where(F.col("outcome") == "valid")
+    windowed = valid.withColumn("w", times.epoch_window("event_ts", REVENUE_WINDOW_SECONDS))
     return windowed.withColumn("on_time", on_time(ALLOWED_LATENESS_SECONDS))
 
 
@@ -98,25 +104,28 @@ def revenue_batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen_dir = f"{table.folder}/seen"
-        decoded = decoded_once(batch, batch_id, seen_dir).persist()
-        rows = in_windows(decoded, index).persist()
+        rejected_data = F.when(F.col("outcome") != "valid", F.col("data")).alias("data")
+        located = located_once(batch, batch_id, seen_dir, index, "ride_id", rejected_data)
+        rows = in_windows(located)
         try:
-            rejects = decoded.where(F.col("outcome") != "valid").select(
+            rejects = located.where(F.col("outcome") != "valid").select(
                 "message_id", "publish_time", "data", messages.reject_reason(F.col("outcome")).alias("reason")
             )
             late = rows.where("not on_time").select(*LATE_COLUMNS, *_window_columns())
-            # Both are few among many messages: gathered, they fill one file rather than one for each task.
-            write_batch(rejects.hint("rebalance"), rejects_dir, batch_id)
-            write_batch(late.hint("rebalance"), f"{table.folder}/late", batch_id)
             rides = rows.where("on_time and ride_id is not null").groupBy("borough", "w").agg(
                 sketches.distinct_sketch(F.col("ride_id")).alias("rides_sketch")
             )
-            write_batch(rides.select("borough", *_window_columns(), "rides_sketch"), sketch_dir, batch_id)
-            table.append(_panes(rows), batch_id)
-            remember(decoded, batch_id, seen_dir)
+            side_by_side(
+                batch.sparkSession,
+                # Both are few among many messages: gathered, they fill one file rather than one for each task.
+                lambda: write_batch(rejects.hint("rebalance"), rejects_dir, batch_id),
+                lambda: write_batch(late.hint("rebalance"), f"{table.folder}/late", batch_id),
+                lambda: write_batch(rides.select("borough", *_window_columns(), "rides_sketch"), sketch_dir, batch_id),
+                lambda: table.append(_panes(rows), batch_id),
+                lambda: remember(located, batch_id, seen_dir),
+            )
         finally:
-            rows.unpersist()
-            decoded.unpersist()
+            located.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
 
@@ -143,7 +152,6 @@ def start_revenue_job(
     ``merged_revenue`` stays the same, but ``revenue_panes`` loses merged panes.
     """
     index = spatial.prepare_index(zones)
-    index = (index[0].cache(), index[1])
     write = revenue_batch_writer(index, PaneTable(spark, table_dir), sketch_dir, rejects_dir, compact_every)
     stream = message_stream(spark, source_dir, files_per_trigger)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
@@ -194,15 +202,18 @@ def totals_writer(index: tuple[DataFrame, bool], out_dir: str, report: Callable[
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen_dir = f"{table.folder}/seen"
-        decoded = decoded_once(batch, batch_id, seen_dir).drop("attributes", "data", "body").persist()
-        try:
-            panes = _panes(in_windows(decoded, index)).persist()
+        located = located_once(batch, batch_id, seen_dir, index)
+        panes = in_memory(_panes(in_windows(located)))
+
+        def add_and_report() -> None:
             table.append(panes, batch_id)
             write_batch(report(table.rows(), panes), f"{out_dir}/updates", batch_id)
-            remember(decoded, batch_id, seen_dir)
-            panes.unpersist()
+
+        try:
+            side_by_side(batch.sparkSession, add_and_report, lambda: remember(located, batch_id, seen_dir))
         finally:
-            decoded.unpersist()
+            panes.unpersist()
+            located.unpersist()
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
 
@@ -215,7 +226,6 @@ def _start_totals_job(
     available_now: bool, files_per_trigger: int,
 ) -> StreamingQuery:
     index = spatial.prepare_index(zones)
-    index = (index[0].cache(), index[1])
     stream = message_stream(spark, source_dir, files_per_trigger)
     writer = stream.writeStream.foreachBatch(totals_writer(index, out_dir, report)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EARLY_PANE_INTERVAL)
@@ -274,7 +284,7 @@ def start_surge_job(
     and hour of the week. It is computed once, when the job starts. Every batch writes the
     comparisons of the hours it changed, those still open included.
     """
-    usual = usual.select("borough", "hour_of_week", "median_revenue").cache()
+    usual = in_memory(usual.select("borough", "hour_of_week", "median_revenue"))
 
     def report(totals: DataFrame, panes: DataFrame) -> DataFrame:
         hours = panes.select("borough", F.date_trunc("hour", "window_start").cast("timestamp_ntz").alias("hour_start"))
