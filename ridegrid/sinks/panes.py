@@ -64,11 +64,11 @@ class PaneTable:
     def _new_panes(self, versions: dict[int, int], batches: list[int]) -> DataFrame:
         """The panes of ``batches``, without copies of each other or of compacted ones."""
         panes = self._read(_PANES, [f"{self.folder}/panes/batch={b}" for b in batches])
+        named = panes.where(F.col("pane_id").isNotNull())
+        first, last = named.agg(F.min("window_start"), F.max("window_start")).first()
         # Panes without an id are never copies: their batch keeps them apart.
         unnamed = F.when(F.col("pane_id").isNull(), F.col("number")).alias("unnamed")
         panes = panes.select("pane_id", *KEYS, "value", unnamed).distinct()
-        named = panes.where(F.col("pane_id").isNotNull())
-        first, last = named.agg(F.min("window_start"), F.max("window_start")).first()
         if first is None:
             return panes
         # A copy has its original's window, so only ids of the windows at hand are read.
@@ -76,9 +76,11 @@ class PaneTable:
         return panes.join(known.select("pane_id"), "pane_id", "left_anti")
 
     def _totals(self, versions: dict[int, int], new: DataFrame) -> DataFrame:
-        version = max(versions)
-        stored = self._read(_TOTALS, [f"{self.folder}/compactions/{version}-{versions[version]}/totals"] if version else [])
-        return stored.unionByName(new.select(*KEYS, "value")).groupBy(*KEYS).agg(F.sum("value").alias("value"))
+        version, rows = max(versions), new.select(*KEYS, "value")
+        if version:
+            stored = self._read(_TOTALS, [f"{self.folder}/compactions/{version}-{versions[version]}/totals"])
+            rows = stored.unionByName(rows)
+        return rows.groupBy(*KEYS).agg(F.sum("value").alias("value"))
 
     def append(self, panes: DataFrame, batch: int) -> bool:
         """Add panes (``borough, value, window_start, window_end`` and perhaps ``pane_id``) as a batch.

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from ridegrid.operators import spatial
+from ridegrid.sinks.panes import PaneTable
 from ridegrid.sinks.tables import side_by_side
 from ridegrid.sources import schemas, tables, zones
 from ridegrid.streaming import revenue
@@ -36,6 +37,17 @@ def test_what_a_small_batch_keeps_is_not_dealt_over_all_shuffle_partitions(spark
     located.unpersist()
 
 
+def test_totals_before_the_first_compaction_come_from_panes_alone(spark, scratch):
+    start = dt.datetime(2024, 6, 10)
+    table = PaneTable(spark, os.path.join(scratch, "table"))
+    for batch in range(2):
+        pane = [("inner", 2.0, start, start + dt.timedelta(minutes=5))]
+        table.append(spark.createDataFrame(pane, "borough string, value double, window_start timestamp_ntz, window_end timestamp_ntz"), batch)
+    rows = table.rows()
+    assert "Union" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in rows.collect()] == [("inner", 4.0, start, start + dt.timedelta(minutes=5))]
+
+
 def test_a_failed_write_fails_its_batch_after_the_others_ended(spark):
     done = []
 
