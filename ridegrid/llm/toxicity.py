@@ -175,15 +175,22 @@ class Scorer:
         self.field = field
         self.known: dict[str, float] = {}
 
-    def probabilities(self, documents: list[list[str]]) -> list[np.ndarray]:
-        """Each word's probability of being toxic."""
+    def odds(self, words: list[str]) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        for word in set().union(*documents) - self.known.keys():
+        for word in set(words) - self.known.keys():
             self.known[word] = self.field.odds(word)
-        first = np.cumsum([0, *map(len, documents)])
-        odds = np.fromiter((self.known[w] for d in documents for w in d), float, first[-1])
-        forward, backward = chain(odds, first, self.field)
+        return np.fromiter((self.known[w] for w in words), float, len(words))
+
+    def probabilities(self, documents: Iterable[list[str]]) -> list[np.ndarray]:
+        """Each word's probability of being toxic.
+
+        Of the documents' words only the odds are kept, which take an eighth of their
+        memory, so pass a generator where the words are not needed again.
+        """
+        odds = [self.odds(words) for words in documents]
+        first = np.cumsum([0, *map(len, odds)])
+        forward, backward = chain(np.concatenate(odds), first, self.field)
         both = forward * backward
         return np.split(both / (1 + both), first[1:-1])
 
@@ -245,7 +252,7 @@ def toxicity(text: Column, model: Field, spark: SparkSession) -> Column:
         scorer, texts = Scorer(shared.value), column.fillna("").tolist()
         scores, spans = [], []
         for part in slices(texts, 8 << 20):
-            found = scorer.probabilities([_WORD.findall(lowered(t)) for t in texts[part]])
+            found = scorer.probabilities(_WORD.findall(lowered(t)) for t in texts[part])
             scores += scorer.scores(found).tolist()
             for text, p in zip(texts[part], found, strict=True):
                 toxic = p > 0.5

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -270,6 +271,30 @@ def test_toxic_words_are_found_in_context():
     assert scores[1] > 0.7 > 0.3 > scores[0] and scores[2] < 0.3 and found[1].argmax() == 50
 
 
+def test_scoring_holds_the_words_of_one_document_at_a_time():
+    class Words(list):
+        """A list that can be watched."""
+
+        __hash__ = object.__hash__
+        __eq__ = object.__eq__
+
+    alive, most = weakref.WeakSet(), []
+
+    def documents():
+        for n in range(20):
+            words = Words(["grubnik", "and", "others"][: n % 4])
+            alive.add(words)
+            most.append(len(alive))
+            yield words
+            del words
+
+    scorer = toxicity.Scorer(toxicity.Field({"grubnik": 9.0}))
+    found = scorer.probabilities(documents())
+    assert [len(p) for p in found] == [n % 4 for n in range(20)]
+    assert all(p[0] > 0.5 > p[1:].max(initial=0) for p in found if len(p))
+    assert max(most) <= 2
+
+
 def test_every_toxic_sign_has_a_weight():
     """The made-up rude word "zorvex" occurs only in toxic documents behind those that the chain reads first."""
     n = toxicity.CHAIN_PER_CLASS
