@@ -174,13 +174,17 @@ class Scorer:
     def __init__(self, field: Field):
         self.field = field
         self.known: dict[str, float] = {}
+        # Words without a sign, which are most, all have the same odds; a word with one begins like it.
+        self.beginnings = {s[: BEGINNINGS.start] for s in field.weights}
+        self.harmless = field.odds("")
 
     def odds(self, words: list[str]) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = self.field.odds(word)
-        return np.fromiter((self.known[w] for w in words), float, len(words))
+        for word in set(words).difference(self.known):
+            if word[: BEGINNINGS.start] in self.beginnings:
+                self.known[word] = self.field.odds(word)
+        return np.fromiter((self.known.get(w, self.harmless) for w in words), float, len(words))
 
     def probabilities(self, documents: Iterable[list[str]]) -> list[np.ndarray]:
         """Each word's probability of being toxic.

@@ -295,6 +295,13 @@ def test_scoring_holds_the_words_of_one_document_at_a_time():
     assert max(most) <= 2
 
 
+def test_scoring_remembers_only_words_that_may_be_toxic():
+    scorer = toxicity.Scorer(toxicity.Field({"grubnik": 9.0, "zorv*": 8.0, "ab": 7.0}))
+    words = ["ab", "abc", "zorv", "zorvex", "grub", "grubnik", *(f"w{i}" for i in range(500))]
+    assert scorer.odds(words).tolist() == [scorer.field.odds(w) for w in words]
+    assert len(scorer.known) < 10
+
+
 def test_every_toxic_sign_has_a_weight():
     """The made-up rude word "zorvex" occurs only in toxic documents behind those that the chain reads first."""
     n = toxicity.CHAIN_PER_CLASS
