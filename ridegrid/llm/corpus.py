@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.session import shared_dir
+from ridegrid.session import shared_dir, small_batches
 from ridegrid.sources.tables import table_path
 
 # Texts are worked on in slices of about this many characters, to bound memory.
@@ -20,6 +20,8 @@ FILTER_BITS = 1 << 25
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of texts or vectors; from then on the session hands rows to Python in small batches."""
+    small_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

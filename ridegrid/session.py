@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = "4m"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FITTING_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -20,6 +22,16 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few megabytes.
+
+    Spark's own limit is far larger. Python holds a batch of texts several times over
+    (as received, as strings, and what is made of them), in every task of a machine.
+    """
+    if spark.conf.get(_BATCH_BYTES) != BATCH_BYTES:
+        spark.conf.set(_BATCH_BYTES, BATCH_BYTES)
+
+
 def in_memory(df: DataFrame) -> DataFrame:
     """Persist ``df`` in as many partitions as its size asks for.
 

@@ -9,6 +9,7 @@ import weakref
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from ridegrid.llm import (
     chat_examples, contamination, near_duplicates, packing, phrase_fingerprint,
     repeated_passages, surrogates, token_planes, toxicity, web_records,
 )
-from ridegrid.llm.corpus import new_folder
+from ridegrid.llm.corpus import new_folder, table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -109,6 +110,17 @@ def test_repeated_bytes_go_and_nothing_else(docs):
     assert repeated_passages.without_repeats(empty(docs)).count() == 0
 
 
+def test_python_gets_texts_in_small_batches(spark, scratch):
+    spark.range(3000).selectExpr("id AS doc_id", "repeat('text ', 2000) AS text").coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    found = [r["size"] for r in table(spark, scratch, "documents").mapInPandas(sizes, "size long").collect()]
+    assert sum(found) == 30_000_000 and max(found) < 5_000_000
+
+
 def test_surrogates_keep_identity_and_shape(spark, docs):
     texts = [
         "John Smith, or Mr. Smith: +1 (017) 555-7713 or 017-555-7713.", "a.b1@mail.example.com A.B1@MAIL.EXAMPLE.COM 10.1.2.3",
