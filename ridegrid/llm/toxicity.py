@@ -46,6 +46,12 @@ def lowered(text: str) -> str:
     return text.replace("\u0130", "i").lower()
 
 
+def split_words(texts: list[str]) -> list[list[str]]:
+    """Each text's words in lower case. A word is kept in memory once, however often it occurs."""
+    one: dict[str, str] = {}
+    return [[one.setdefault(m[0], m[0]) for m in _WORD.finditer(lowered(t or ""))] for t in texts]
+
+
 def signs(word: str) -> list[str]:
     """What may mark a word as toxic: the word, and its beginnings (with a star)."""
     return [word, *(word[:n] + "*" for n in BEGINNINGS if n < len(word))]
@@ -99,13 +105,18 @@ def toxic_signs(documents: list[list[str]], toxic: np.ndarray) -> set[str]:
     that was copied into many toxic documents would count.
     """
     inside: Counter[str] = Counter()
-    places: set[tuple[str, str]] = set()
+    number: dict[str, int] = {"": 0}
+    places = []
     for words in (d for d, y in zip(documents, toxic, strict=True) if y):
         inside.update({s for w in set(words) for s in signs(w)})
-        places.update(zip(["", *words], words))
+        numbers = np.array([0, *(number.setdefault(w, len(number)) for w in words)])
+        places.append(numbers[:-1] << 32 | numbers[1:])
     tested = len(inside)
     inside = Counter({s: n for s, n in inside.items() if n > 3})
-    follows = Counter(s for _, w in places for s in signs(w) if s in inside)
+    different = np.bincount(np.unique(np.concatenate(places)) & 0xFFFFFFFF, minlength=len(number)).tolist()
+    follows: Counter[str] = Counter()
+    for word, n in zip(number, different, strict=True):
+        follows.update({s: n for s in signs(word) if s in inside})
     inside = Counter({s: min(n, follows[s]) for s, n in inside.items()})
     outside: Counter[str] = Counter()
     for words in (set(d) for d, y in zip(documents, toxic, strict=True) if not y):
@@ -208,7 +219,7 @@ class Scorer:
 
 def fit(texts: list[str], toxic: list[int], class_sizes: dict[int, int] | None = None) -> Field:
     """Fit both models. ``class_sizes`` gives the labels' true numbers where the sample has other shares."""
-    documents = [_WORD.findall(lowered(t or "")) for t in texts]
+    documents = split_words(texts)
     label = np.array(toxic, dtype=float)
     if not 0 < label.sum() < len(label):
         share = (label.sum() + 1) / (len(label) + 2)

@@ -326,6 +326,16 @@ def test_scoring_remembers_only_words_that_may_be_toxic():
     assert len(scorer.known) < 10
 
 
+def test_fitting_keeps_repeated_words_once():
+    rare = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rare * 10) + (" grubnik" if i % 2 else "") for i in range(100)]
+    tracemalloc.start()
+    documents = toxicity.split_words(texts)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert [len(d) for d in documents[:2]] == [3000, 3001] and size < 12 * 3001 * len(texts)
+
+
 def test_every_toxic_sign_has_a_weight():
     """The made-up rude word "zorvex" occurs only in toxic documents behind those that the chain reads first."""
     n = toxicity.CHAIN_PER_CLASS
