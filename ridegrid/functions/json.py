@@ -26,10 +26,15 @@ def _parse_whole(text: Column, first: str) -> Column:
     array's first element with a mark after it: if anything else stands in the
     text, the mark is not the second and last element.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
-    whole = (F.try_variant_get(both, "$[1]", "string") == _MARK) & F.try_variant_get(both, "$[2]", "variant").isNull()
     begins = F.btrim(text, F.lit(" \t\r\n")).startswith(first)
-    return F.when(begins & whole, F.try_variant_get(both, "$[0]", "variant"))
+    both = F.when(begins, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))))
+
+    def only(v: Column) -> Column:
+        whole = (F.try_variant_get(v, "$[1]", "string") == _MARK) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+
+    # As a lambda's argument the text is parsed once, although the result is looked at three times.
+    return F.get(F.transform(F.array(both), only), 0)
 
 
 def parse_object(text) -> Column:

@@ -14,11 +14,15 @@ own band row. The point side joins to the band table on the band number: one
 row per point, no fan-out, no regrouping, so the same plan works on a stream.
 The band table is broadcast when its measured size allows it; otherwise the
 join shuffles on the band number and adaptive execution splits hot bands.
+
+Most points are far from any edge. A band row therefore also lists its *gaps*, the
+ranges of x that no edge of the band reaches into. All points of a gap lie in the same
+zone, found when the index is built, so only points beside an edge are tested.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.json import once
@@ -29,6 +33,7 @@ UNKNOWN_ZONE = "unknown"
 BAND_HEIGHT = 0.001
 # Largest band table (total edge entries) that is broadcast to every task.
 BROADCAST_EDGE_LIMIT = 2_000_000
+_ENDLESS = float("inf")
 
 
 def zone_edges(zones: DataFrame) -> DataFrame:
@@ -60,8 +65,10 @@ def band_of(y: Column, band_height: float = BAND_HEIGHT) -> Column:
 
 
 def band_index(zones: DataFrame, band_height: float = BAND_HEIGHT) -> DataFrame:
-    """``band, zones`` where ``zones`` is the ``ord``-sorted list of
-    ``struct<ord, name, edges>`` of the zones with edges in that band."""
+    """``band, zones, gaps`` where ``zones`` is the ``ord``-sorted list of
+    ``struct<ord, name, edges>`` of the zones with edges in that band, and ``gaps``
+    that of ``struct<lo, hi, zone>``: between ``lo`` and ``hi`` every point of the band
+    is in ``zone`` (``struct<ord, name>``, null for none)."""
     edges = zone_edges(zones)
     lo = band_of(F.least("y1", "y2"), band_height)
     hi = band_of(F.greatest("y1", "y2"), band_height)
@@ -69,9 +76,23 @@ def band_index(zones: DataFrame, band_height: float = BAND_HEIGHT) -> DataFrame:
     per_zone = banded.groupBy("band", "ord", "name").agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")
     )
-    return per_zone.groupBy("band").agg(
+    bands = per_zone.groupBy("band").agg(
         F.array_sort(F.collect_list(F.struct("ord", "name", "edges"))).alias("zones")
     )
+    y = (F.col("band") + 0.5) * F.lit(band_height)
+    x = F.when(F.col("lo") == -_ENDLESS, F.col("hi") - 1).when(F.col("hi") == _ENDLESS, F.col("lo") + 1).otherwise((F.col("lo") + F.col("hi")) / 2)
+    known = _gaps(banded).join(bands, "band").select("band", F.struct("lo", "hi", _first_zone("zones", x, y).alias("zone")).alias("gap"))
+    gaps = known.groupBy("band").agg(F.array_sort(F.collect_list("gap")).alias("gaps"))
+    return bands.join(gaps, "band")
+
+
+def _gaps(banded: DataFrame) -> DataFrame:
+    """``band, lo, hi``: the ranges of x between the edges of each band, and those on both sides of them all."""
+    edges = banded.select("band", F.least("x1", "x2").alias("x"), F.greatest("x1", "x2").alias("to"))
+    ends = edges.groupBy("band").agg(F.lit(_ENDLESS).alias("x"), F.lit(_ENDLESS).alias("to"))
+    before = Window.partitionBy("band").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("to").over(before), F.lit(-_ENDLESS))
+    return edges.union(ends.select("band", "x", "to")).select("band", reached.alias("lo"), F.col("x").alias("hi")).where("lo < hi")
 
 
 def _edge_side(e: Column, x: Column, y: Column) -> Column:
@@ -101,6 +122,12 @@ def zone_contains(zone: Column, x: Column, y: Column) -> Column:
     return ((crossings % 2) == 1) & ~on_boundary
 
 
+def _first_zone(zones: str, x: Column, y: Column) -> Column:
+    """``struct<ord, name>`` of the first zone of a band's list that contains (x, y), else null."""
+    hit = F.filter(zones, lambda z: zone_contains(z, x, y))
+    return F.get(F.transform(hit, lambda z: F.struct(z["ord"].alias("ord"), z["name"].alias("name"))), 0)
+
+
 def index_size(index: DataFrame) -> int:
     """Total edge entries of a band table (one small aggregate)."""
     row = index.select(
@@ -137,16 +164,17 @@ def locate(
     if small:
         band_table = F.broadcast(band_table)
     key = f"_band_{out}"
-    zcol = f"_zones_{out}"
-    band_table = band_table.select(F.col("band").alias(key), F.col("zones").alias(zcol))
+    zcol, gcol = f"_zones_{out}", f"_gaps_{out}"
+    band_table = band_table.select(F.col("band").alias(key), F.col("zones").alias(zcol), F.col("gaps").alias(gcol))
     x, y = F.col(lon), F.col(lat)
     probe = points.withColumn(key, F.when(x.isNotNull() & y.isNotNull(), band_of(y, band_height)))
     joined = probe.join(band_table, key, "left")
-    hit = F.filter(F.col(zcol), lambda z: zone_contains(z, x, y))
-    # The test is made once for each point, although its result is used several times.
-    joined = joined.select("*", once(f"_hit_{out}", F.get(hit, 0)))
+    # Each test is made once for each point, although its result is used several times.
+    joined = joined.select("*", once(f"_gap_{out}", F.get(F.filter(gcol, lambda g: (x > g["lo"]) & (x < g["hi"])), 0)))
+    gap = F.col(f"_gap_{out}")
+    joined = joined.select("*", once(f"_hit_{out}", F.when(gap.isNotNull(), gap["zone"]).otherwise(_first_zone(zcol, x, y))))
     first = F.col(f"_hit_{out}")
     joined = joined.withColumn(out, F.when(first.isNull(), F.lit(UNKNOWN_ZONE)).otherwise(first["name"]))
     if ord_out:
         joined = joined.withColumn(ord_out, first["ord"])
-    return joined.drop(key, zcol, f"_hit_{out}")
+    return joined.drop(key, zcol, gcol, f"_gap_{out}", f"_hit_{out}")

@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ridegrid.operators import spatial
 from ridegrid.sources import tables, zones
@@ -104,3 +105,12 @@ def test_index_size_is_measured(zone_frame):
     index, small = spatial.prepare_index(zone_frame)
     assert small
     assert spatial.index_size(index) > 0
+
+
+def test_points_away_from_edges_need_no_edge(spark, zone_frame):
+    index, _ = spatial.prepare_index(zone_frame)
+    without = index.withColumn("zones", F.filter("zones", lambda z: F.lit(False)))
+    cases = {1: ((8, 8), "alpha"), 2: ((16, 16), "unknown"), 3: ((58, 50), "delta"), 4: ((75, 75), None), 5: ((-900, 8), "unknown"), 6: ((900, 8), "unknown")}
+    points = spark.createDataFrame([(i, gx(x), gy(y)) for i, ((x, y), _) in cases.items()], "id int, lon double, lat double")
+    got = {r["id"]: r["borough"] for r in spatial.locate(points, "lon", "lat", None, index=(without, True)).collect()}
+    assert got == {i: want for i, (_, want) in cases.items()}
