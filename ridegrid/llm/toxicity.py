@@ -7,16 +7,17 @@ sign speaks for toxicity and how toxic words follow one another. Forward-backwar
 passes give each word's probability in its context. A logistic model turns a
 document's probabilities into one score.
 
-The models are fitted on the driver, on a bounded sample of labelled documents.
+The models are fitted in one task, on a bounded sample of labelled documents.
 Scoring runs where the documents are read and shuffles nothing.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -249,9 +250,17 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class) for y in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    return fit([r["text"] for r in rows], [r["toxic"] for r in rows], {0: 1, 1: 1} | sizes)
+    sizes = {0: 1, 1: 1} | sizes
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values("doc_id", kind="stable")
+        model = fit(rows["text"].fillna("").tolist(), rows["toxic"].astype(int).tolist(), sizes)
+        yield pd.DataFrame({"model": [json.dumps(asdict(model))]})
+
+    # Texts and words of the sample take hundreds of megabytes, which the driver would hold on to.
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic")
+    models = rows.repartition(1).mapInPandas(fitted, "model string").collect()
+    return Field(**json.loads(models[0]["model"])) if models else fit([], [], sizes)
 
 
 def toxicity(text: Column, model: Field, spark: SparkSession) -> Column:

@@ -364,3 +364,14 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         weight = np.prod([o if y else 1.0 for o, y in zip(odds, labels)]) * np.prod([step[p] for p in zip((0, *labels), labels)])
         total, toxic = total + weight, toxic + weight * np.array(labels)
     assert np.allclose(forward * backward / (1 + forward * backward), toxic / total)
+
+
+def test_toxicity_model_is_not_fitted_on_the_driver(spark, monkeypatch):
+    # Made-up texts; "grubnik" stands for a toxic word.
+    rows = [(i, prose(i, 30) + (" grubnik" if i % 2 else ""), i % 2) for i in range(60)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    want, here, fit = toxicity.fit([r[1] for r in rows], [r[2] for r in rows]), [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda *given: here.append(1) or fit(*given))
+    got = toxicity.train(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    assert not here
+    assert got.weights.keys() == want.weights.keys() and got.document == pytest.approx(want.document)
